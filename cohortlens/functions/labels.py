@@ -41,7 +41,7 @@ def member_file_risk_level(file_name: Column) -> Column:
 
 def member_file_date(file_name: Column) -> Column:
     raw = F.when(file_name.rlike(_MEMBER_FILE), F.regexp_extract(file_name, _MEMBER_FILE, 3))
-    return F.try_to_date(raw, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(raw, "yyyy-MM-dd")
 
 
 def strip_space(c: Column) -> Column:
