@@ -90,33 +90,48 @@ def topup_candidates(txn: DataFrame, portfolio: DataFrame, crm_account: DataFram
     return _qualify(cand, portfolio, crm_account, navs, min_created, min_nav, lookback_days, nav_lag_days)
 
 
-def weekly_topup_candidates(txn: DataFrame, portfolio: DataFrame, crm_account: DataFrame, nav: DataFrame,
-                            start=DEFAULT_FIRST_MONDAY, end=DEFAULT_LAST_MONDAY, min_created=DEFAULT_MIN_CREATED,
-                            min_nav=DEFAULT_MIN_NAV) -> DataFrame:
-    """``topup_candidates`` for every Monday R in ``[start, end]``, each on the ledger as of R.
+WEEK_KEYS = ["portfolio_id", "bank_number", "report_date"]
 
-    Instead of joining the ledger to every report date (which multiplies it by
-    the number of Mondays), each flow is bucketed by the Monday whose one-week
-    look-back covers it: ``b = Monday on or before txn_dt + 7``.  Per
-    (portfolio, bank number, bucket) a partial aggregate keeps the week's net
-    flow, the Monday-only net flow and deposit flag, and the first and latest
-    deposit dates.  Running windows over the buckets of a group then give, for
-    R = b: net deposits up to R (all earlier weeks plus Monday R itself, read
-    from the next bucket with a 7-day range frame), whether R itself has a
-    deposit, and the first deposit so far.  The window input is one row per
-    group and week, however many rows a portfolio has.
+
+def ledger_weeks(flows: DataFrame) -> DataFrame:
+    """Reduce exact Deposit/Withdrawal rows to one row per (portfolio, bank number, report Monday).
+
+    A flow on day d belongs to bucket ``b = Monday on or before d + 7``: the
+    report date whose one-week look-back covers d.  Per bucket: the week's net
+    flow, the net flow and deposit flag of its first day (a Monday, which is
+    the report date one week earlier), and the first and latest deposit dates.
+    All columns combine by sum, min or max, so buckets of separate deliveries
+    can be merged by aggregating again (see ``combine_weeks``).
     """
-    rows = _exact_flows(txn, end)
     d = F.col("txn_dt")
     on_monday = F.dayofweek(d) == MONDAY
-    bucketed = rows.select("portfolio_id", "bank_number", "is_dep", "amount", d,
-                           F.date_add(week_start(d), 7).alias("report_date"), on_monday.alias("_mon"))
-    weeks = bucketed.groupBy("portfolio_id", "bank_number", "report_date").agg(
+    bucketed = flows.select("portfolio_id", "bank_number", "is_dep", "amount", d,
+                            F.date_add(week_start(d), 7).alias("report_date"), on_monday.alias("_mon"))
+    return bucketed.groupBy(*WEEK_KEYS).agg(
         F.sum("amount").alias("_net_week"),
         F.sum(F.when(F.col("_mon"), F.col("amount"))).alias("_net_mon"),
         F.max(F.when(F.col("is_dep"), d)).alias("latest_deposit_dt"),
         F.min(F.when(F.col("is_dep"), d)).alias("_first_in_week"),
         F.max(F.when(F.col("is_dep") & F.col("_mon"), 1)).alias("_dep_mon"))
+
+
+def combine_weeks(weeks: DataFrame) -> DataFrame:
+    """Merge bucket rows of the same key (from separate deliveries of disjoint transactions)."""
+    return weeks.groupBy(*WEEK_KEYS).agg(
+        F.sum("_net_week").alias("_net_week"), F.sum("_net_mon").alias("_net_mon"),
+        F.max("latest_deposit_dt").alias("latest_deposit_dt"), F.min("_first_in_week").alias("_first_in_week"),
+        F.max("_dep_mon").alias("_dep_mon"))
+
+
+def candidates_from_weeks(weeks: DataFrame, start, end) -> DataFrame:
+    """Repeat-depositor groups for every Monday R in ``[start, end]`` from the weekly buckets.
+
+    Running windows over a group's buckets give, for R = b: net deposits up to
+    R (all earlier weeks plus Monday R itself, read from the next bucket with a
+    7-day range frame), whether R itself has a deposit, and the first deposit
+    so far.  The window input is one row per group and week, however many
+    transactions a portfolio has.
+    """
     order = F.unix_date(F.col("report_date"))
     group = Window.partitionBy("portfolio_id", "bank_number").orderBy(order)
     so_far = group.rangeBetween(Window.unboundedPreceding, 0)
@@ -129,14 +144,41 @@ def weekly_topup_candidates(txn: DataFrame, portfolio: DataFrame, crm_account: D
         F.max("_dep_mon").over(next_bucket).alias("_dep_on_r"))
     net = F.when(F.col("_net_before").isNull() & F.col("_net_on_r").isNull(), None).otherwise(
         F.coalesce(F.col("_net_before"), F.lit(0)) + F.coalesce(F.col("_net_on_r"), F.lit(0)))
-    cand = running.where(F.col("latest_deposit_dt").isNotNull() & F.col("_dep_on_r").isNull()
-                         & (F.col("_first") < F.col("latest_deposit_dt"))
-                         & F.col("report_date").between(date_lit(start), date_lit(end))) \
-                  .select("portfolio_id", "bank_number", "report_date", "latest_deposit_dt", net.alias("net_deposit"))
-    lag = DEFAULT_NAV_LAG_DAYS
-    navs = nav.where(F.col("dt").between(F.date_sub(date_lit(start), lag), F.date_sub(date_lit(end), lag))
-                     & (F.dayofweek("dt") == ((MONDAY - 1 - lag) % 7) + 1))
-    return _qualify(cand, portfolio, crm_account, navs, min_created, min_nav, DEFAULT_LOOKBACK_DAYS, lag)
+    return (running.where(F.col("latest_deposit_dt").isNotNull() & F.col("_dep_on_r").isNull()
+                          & (F.col("_first") < F.col("latest_deposit_dt"))
+                          & F.col("report_date").between(date_lit(start), date_lit(end)))
+                   .select("portfolio_id", "bank_number", "report_date", "latest_deposit_dt",
+                           net.alias("net_deposit")))
+
+
+def saturday_navs(nav: DataFrame, start, end, nav_lag_days: int = DEFAULT_NAV_LAG_DAYS) -> DataFrame:
+    """NAV rows that can be R - nav_lag_days for a Monday R in the range (filters reach the scan)."""
+    dow = ((MONDAY - 1 - nav_lag_days) % 7) + 1
+    return nav.where(F.col("dt").between(F.date_sub(date_lit(start), nav_lag_days),
+                                         F.date_sub(date_lit(end), nav_lag_days))
+                     & (F.dayofweek("dt") == dow))
+
+
+def qualify_candidates(cands: DataFrame, portfolio: DataFrame, crm_account: DataFrame, nav: DataFrame,
+                       min_created=DEFAULT_MIN_CREATED, min_nav=DEFAULT_MIN_NAV) -> DataFrame:
+    """Attach portfolio, account and the NAV two days before each report date; drop groups that fail."""
+    return _qualify(cands, portfolio, crm_account, nav, min_created, min_nav, DEFAULT_LOOKBACK_DAYS,
+                    DEFAULT_NAV_LAG_DAYS)
+
+
+def weekly_topup_candidates(txn: DataFrame, portfolio: DataFrame, crm_account: DataFrame, nav: DataFrame,
+                            start=DEFAULT_FIRST_MONDAY, end=DEFAULT_LAST_MONDAY, min_created=DEFAULT_MIN_CREATED,
+                            min_nav=DEFAULT_MIN_NAV) -> DataFrame:
+    """``topup_candidates`` for every Monday R in ``[start, end]``, each on the ledger as of R.
+
+    Instead of joining the ledger to every report date (which multiplies it by
+    the number of Mondays), flows are reduced to weekly buckets by a partial
+    aggregate (``ledger_weeks``) and the per-date conditions are read off
+    running windows over those buckets (``candidates_from_weeks``).
+    """
+    weeks = ledger_weeks(_exact_flows(txn, end))
+    cands = candidates_from_weeks(weeks, start, end)
+    return qualify_candidates(cands, portfolio, crm_account, saturday_navs(nav, start, end), min_created, min_nav)
 
 
 def deposit_check(candidates: DataFrame, tolerance=DEFAULT_TOLERANCE) -> DataFrame:
