@@ -91,6 +91,7 @@ def topup_candidates(txn: DataFrame, portfolio: DataFrame, crm_account: DataFram
 
 
 WEEK_KEYS = ["portfolio_id", "bank_number", "report_date"]
+WEEK_MONEY = "decimal(28,2)"
 
 
 def ledger_weeks(flows: DataFrame) -> DataFrame:
@@ -108,8 +109,8 @@ def ledger_weeks(flows: DataFrame) -> DataFrame:
     bucketed = flows.select("portfolio_id", "bank_number", "is_dep", "amount", d,
                             F.date_add(week_start(d), 7).alias("report_date"), on_monday.alias("_mon"))
     return bucketed.groupBy(*WEEK_KEYS).agg(
-        F.sum("amount").alias("_net_week"),
-        F.sum(F.when(F.col("_mon"), F.col("amount"))).alias("_net_mon"),
+        F.sum("amount").cast(WEEK_MONEY).alias("_net_week"),
+        F.sum(F.when(F.col("_mon"), F.col("amount"))).cast(WEEK_MONEY).alias("_net_mon"),
         F.max(F.when(F.col("is_dep"), d)).alias("latest_deposit_dt"),
         F.min(F.when(F.col("is_dep"), d)).alias("_first_in_week"),
         F.max(F.when(F.col("is_dep") & F.col("_mon"), 1)).alias("_dep_mon"))
@@ -118,7 +119,8 @@ def ledger_weeks(flows: DataFrame) -> DataFrame:
 def combine_weeks(weeks: DataFrame) -> DataFrame:
     """Merge bucket rows of the same key (from separate deliveries of disjoint transactions)."""
     return weeks.groupBy(*WEEK_KEYS).agg(
-        F.sum("_net_week").alias("_net_week"), F.sum("_net_mon").alias("_net_mon"),
+        F.sum("_net_week").cast(WEEK_MONEY).alias("_net_week"),
+        F.sum("_net_mon").cast(WEEK_MONEY).alias("_net_mon"),
         F.max("latest_deposit_dt").alias("latest_deposit_dt"), F.min("_first_in_week").alias("_first_in_week"),
         F.max("_dep_mon").alias("_dep_mon"))
 
@@ -366,45 +368,47 @@ MWR_SCHEMA = T.StructType([T.StructField("portfolio_id", T.StringType()), T.Stru
                            T.StructField("flows", T.LongType())])
 
 
-def irr_roots(v0: float, v1: float, years: float, amounts: np.ndarray, ages: np.ndarray,
-              low: float = -0.99, high: float = 10.0, grid: int = 4000) -> list[float]:
-    """All sign-change roots r in (low, high) of V0 (1+r)^years + sum a_i (1+r)^age_i - V1."""
-    x = np.geomspace(1 + low, 1 + high, grid)[1:-1]
-
-    def f(g):
-        g = np.asarray(g, dtype=float)
-        total = v0 * g ** years - v1
-        if len(amounts):
-            total = total + (amounts[None, :] * g[:, None] ** ages[None, :]).sum(axis=1)
-        return total
-
-    y = f(x)
-    roots = list(x[y == 0] - 1)
-    idx = np.nonzero(np.sign(y[:-1]) * np.sign(y[1:]) < 0)[0]
-    if len(idx):
-        lo, hi = x[idx].copy(), x[idx + 1].copy()
-        flo = y[idx]
-        for _ in range(80):
-            mid = (lo + hi) / 2
-            fm = f(mid)
-            left = np.sign(fm) == np.sign(flo)
-            lo = np.where(left, mid, lo)
-            flo = np.where(left, fm, flo)
-            hi = np.where(left, hi, mid)
-        roots.extend(((lo + hi) / 2 - 1).tolist())
-    return roots
-
-
-def _mwr_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    v0, v1 = float(pdf["v0"].iloc[0]), float(pdf["v1"].iloc[0])
-    years = float(pdf["years"].iloc[0])
-    flows = pdf[pdf["amount"].notna()]
-    amounts = flows["amount"].astype(float).to_numpy()
-    ages = flows["age"].astype(float).to_numpy()
-    roots = irr_roots(v0, v1, years, amounts, ages)
-    mwr = min(roots, key=abs) if roots else None
-    n = int(flows["n"].sum()) if len(flows) else 0
-    return pd.DataFrame({"portfolio_id": [pdf["portfolio_id"].iloc[0]], "mwr": [mwr], "flows": [n]})
+def _irr_solver(low: float = -0.99, high: float = 10.0, grid: int = 4000):
+    """Build the per-portfolio solver as a closure, so Spark ships it to Python workers by value."""
+    def roots_of(v0: float, v1: float, years: float, amounts: np.ndarray, ages: np.ndarray) -> list[float]:
+        """All sign-change roots r in (low, high) of V0 (1+r)^years + sum a_i (1+r)^age_i - V1."""
+        x = np.geomspace(1 + low, 1 + high, grid)[1:-1]
+
+        def f(g):
+            g = np.asarray(g, dtype=float)
+            total = v0 * g ** years - v1
+            if len(amounts):
+                total = total + (amounts[None, :] * g[:, None] ** ages[None, :]).sum(axis=1)
+            return total
+
+        y = f(x)
+        found = list(x[y == 0] - 1)
+        idx = np.nonzero(np.sign(y[:-1]) * np.sign(y[1:]) < 0)[0]
+        if len(idx):
+            lo, hi, flo = x[idx].copy(), x[idx + 1].copy(), y[idx]
+            for _ in range(80):
+                mid = (lo + hi) / 2
+                fm = f(mid)
+                left = np.sign(fm) == np.sign(flo)
+                lo, flo, hi = np.where(left, mid, lo), np.where(left, fm, flo), np.where(left, hi, mid)
+            found.extend(((lo + hi) / 2 - 1).tolist())
+        return found
+
+    def per_portfolio(pdf: pd.DataFrame) -> pd.DataFrame:
+        v0, v1 = float(pdf["v0"].iloc[0]), float(pdf["v1"].iloc[0])
+        flows = pdf[pdf["amount"].notna()]
+        found = roots_of(v0, v1, float(pdf["years"].iloc[0]), flows["amount"].astype(float).to_numpy(),
+                         flows["age"].astype(float).to_numpy())
+        mwr = min(found, key=abs) if found else None
+        n = int(flows["n"].sum()) if len(flows) else 0
+        return pd.DataFrame({"portfolio_id": [pdf["portfolio_id"].iloc[0]], "mwr": [mwr], "flows": [n]})
+
+    return roots_of, per_portfolio
+
+
+def irr_roots(v0: float, v1: float, years: float, amounts, ages) -> list[float]:
+    """Sign-change roots in (-0.99, 10) of the money-weighted return equation (see ``money_weighted_return``)."""
+    return _irr_solver()[0](v0, v1, years, np.asarray(amounts, dtype=float), np.asarray(ages, dtype=float))
 
 
 def money_weighted_return(txn: DataFrame, nav: DataFrame, start="2023-01-01", end="2023-12-31") -> DataFrame:
@@ -427,7 +431,7 @@ def money_weighted_return(txn: DataFrame, nav: DataFrame, start="2023-01-01", en
         "portfolio_id", F.col("v0").cast("double").alias("v0"), F.col("v1").cast("double").alias("v1"),
         (F.datediff(e, s) / 365.0).alias("years"), F.col("amount").cast("double").alias("amount"),
         (F.datediff(e, F.col("txn_dt")) / 365.0).alias("age"), "n")
-    return grouped.groupBy("portfolio_id").applyInPandas(_mwr_group, MWR_SCHEMA)
+    return grouped.groupBy("portfolio_id").applyInPandas(_irr_solver()[1], MWR_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

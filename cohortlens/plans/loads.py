@@ -111,3 +111,17 @@ def txn_ingest_job(spark: SparkSession, txn_raw: DataFrame, target: str) -> Data
     merge_into(spark, q, f"{target}_quarantine", ["txn_id", "reason"], ["month"], order_desc=["loaded_ts"],
                update_wins_ties=True)
     return spark.read.parquet(target).select(*cols)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the tables the loads must end with.
+# ---------------------------------------------------------------------------
+
+TWR_LOAD_SQL = """
+SELECT DISTINCT portfolio_id, dt, CASE WHEN isnan(twr) THEN NULL ELSE twr END AS twr, loaded_ts
+FROM twr WHERE portfolio_id IS NOT NULL AND dt IS NOT NULL"""
+
+NAV_UPSERT_SQL = """
+SELECT portfolio_id, dt, arg_max(nav, loaded_ts) AS nav, max(loaded_ts) AS loaded_ts FROM nav GROUP BY 1, 2"""
+
+PORTFOLIO_DIM_REFRESH_SQL = "SELECT DISTINCT * FROM portfolio"

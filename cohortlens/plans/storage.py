@@ -42,11 +42,24 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Nothing is written for an empty frame into a missing table, so a table
+    folder always holds data files once it exists.
+    """
+    if not path_exists(df.sparkSession, path) and df.isEmpty():
+        return
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
+def append_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Append rows to a partitioned table; an empty frame writes nothing."""
+    if df.isEmpty():
+        return
+    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Eager checkpoint into the shared checkpoint folder; cuts the lineage to the source files."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -80,26 +93,36 @@ def merge_into(spark: SparkSession, updates: DataFrame, target: str, keys: list[
 
 
 def replace_rows(spark: SparkSession, new_rows: DataFrame, target: str, scope: DataFrame, scope_keys: list[str],
-                 partition_cols: list[str]) -> None:
-    """Replace, inside the touched partitions, every target row whose ``scope_keys`` appear in ``scope``.
+                 partition_cols: list[str], scope_from: tuple[str, str] | None = None) -> None:
+    """Replace every target row in ``scope`` by ``new_rows``, rewriting only the partitions involved.
 
-    Rows of the scope that no longer exist in ``new_rows`` disappear, so stale
-    results do not survive a recomputation.
+    A target row is in scope when its ``scope_keys`` appear in ``scope`` and,
+    with ``scope_from = (column, from_column)``, its ``column`` is on or after
+    the scope row's ``from_column``.  Rows in scope that are missing from
+    ``new_rows`` disappear, so stale results do not survive a recomputation.
     """
     cols = new_rows.columns
-    if path_exists(spark, target):
-        current = spark.read.parquet(target).select(*cols)
-        old_scope = current.join(scope, scope_keys, "left_semi")
-        touched = new_rows.select(*partition_cols).unionByName(old_scope.select(*partition_cols)).distinct()
-        keep = (current.join(touched, partition_cols, "left_semi").join(scope, scope_keys, "left_anti"))
-        merged = keep.unionByName(new_rows)
-        # A partition whose rows all vanished is overwritten with an empty file set.
-        merged = materialise(merged)
-        emptied = touched.join(merged.select(*partition_cols).distinct(), partition_cols, "left_anti").collect()
-        overwrite_partitions(merged, target, partition_cols)
-        data_cols = [c for c in cols if c not in partition_cols]
-        for row in emptied:
-            sub = "/".join(f"{c}={row[c]}" for c in partition_cols)
-            new_rows.select(*data_cols).limit(0).write.mode("overwrite").parquet(f"{target}/{sub}")
-    else:
+    if not path_exists(spark, target):
         overwrite_partitions(new_rows, target, partition_cols)
+        return
+    current = spark.read.parquet(target).select(*cols)
+    if scope_from:
+        column, from_column = scope_from
+        sc = scope.select(*scope_keys, F.col(from_column).alias("_from"))
+        tagged = current.join(sc, scope_keys, "left")
+        in_scope = F.col("_from").isNotNull() & (F.col(column) >= F.col("_from"))
+    else:
+        sc = scope.select(*scope_keys).distinct().select("*", F.lit(True).alias("_from"))
+        tagged = current.join(sc, scope_keys, "left")
+        in_scope = F.col("_from").isNotNull()
+    old_parts = tagged.where(in_scope).select(*partition_cols)
+    touched = new_rows.select(*partition_cols).unionByName(old_parts).distinct()
+    keep = tagged.where(~in_scope).drop("_from").select(*cols).join(touched, partition_cols, "left_semi")
+    merged = materialise(keep.unionByName(new_rows))
+    emptied = touched.join(merged.select(*partition_cols).distinct(), partition_cols, "left_anti").collect()
+    overwrite_partitions(merged, target, partition_cols)
+    # A partition whose rows all vanished is overwritten with an empty file set.
+    data_cols = [c for c in cols if c not in partition_cols]
+    for row in emptied:
+        sub = "/".join(f"{c}={row[c]}" for c in partition_cols)
+        new_rows.select(*data_cols).limit(0).write.mode("overwrite").parquet(f"{target}/{sub}")

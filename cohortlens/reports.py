@@ -27,6 +27,10 @@ from .sources.tables import Tables
 PERIOD_START, PERIOD_END = "2022-12-30", "2023-12-29"
 TOPUP_REPORT_DATE = "2023-06-12"
 
+# Reference SQL of the two reports above, at their default dates.
+PERIOD_RETURN_SQL = returns.PERIOD_RETURN_SQL_TEMPLATE.format(start=PERIOD_START, end=PERIOD_END)
+TOPUP_CANDIDATES_SQL = deposits.TOPUP_CANDIDATES_SQL_TEMPLATE.format(report_date=TOPUP_REPORT_DATE)
+
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
@@ -174,12 +178,7 @@ def weekly_topup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     checks = deposits.weekly_topup_check(t.raw("txn"), t.portfolio(), t.crm_account(), t.nav())
     out = reporting.write_weekly_reports(checks, work_path(spark, "weekly_topup_check"))
-    return out.select(*[c for c in deposits_check_columns()])
-
-
-def deposits_check_columns() -> list[str]:
-    return ["report_date", "portfolio_id", "bank_number", "account_id", "created_dt", "net_deposit",
-            "declared_assets", "nav", "latest_deposit_dt", "check_flag"]
+    return out.select(*checks.columns)
 
 
 def deposit_cohort_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,13 @@ from pyspark.sql import types as T
 
 MEMBER_ID_COLUMN = "0"
 
+
+def source_file_name():
+    """Name of the file a row was read from, as written (the metadata column is URI-encoded)."""
+    encoded = F.col("_metadata.file_name")
+    return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+
+
 SNAPSHOT_RECORD_SCHEMA = T.StructType([
     T.StructField("portfolio_id", T.StringType()),
     T.StructField("payload", T.StringType()),
@@ -28,7 +35,7 @@ def read_member_list_files(spark: SparkSession, folder: str) -> DataFrame:
     df = (spark.read.schema(schema).option("header", True).option("pathGlobFilter", "*.csv")
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(folder))
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col(f"`{MEMBER_ID_COLUMN}`").alias("external_id"))
+    return df.select(source_file_name().alias("file_name"), F.col(f"`{MEMBER_ID_COLUMN}`").alias("external_id"))
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -80,4 +87,4 @@ def read_snapshot_files(spark: SparkSession, folder: str, snapshot_dt=None) -> D
         pattern = f"allocation_{str(snapshot_dt)[:10].replace('-', '')}_*.json.gz"
     df = (spark.read.schema(SNAPSHOT_RECORD_SCHEMA).option("multiLine", True).option("mode", "FAILFAST")
                .option("pathGlobFilter", pattern).json(folder))
-    return df.select(F.col("_metadata.file_name").alias("file_name"), "portfolio_id", "payload")
+    return df.select(source_file_name().alias("file_name"), "portfolio_id", "payload")
