@@ -68,10 +68,18 @@ def membership_run(spark: SparkSession, member_dir: str, out_dir: str) -> DataFr
     return spark.read.parquet(target).select("strategy", "risk_level", "dt", "external_id")
 
 
-def write_cohort_slices(slices: DataFrame, path: str) -> None:
-    """Write every cell's contributing rows, one folder per strategy, risk level and date."""
-    keys = ["strategy", "risk_level", "dt"]
-    slices.repartition(*keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
+def write_cohort_slices(slices: DataFrame, path: str, keys=("strategy", "risk_level", "dt"),
+                       tasks: int | None = None) -> None:
+    """Write every cell's contributing rows, partitioned by ``keys`` (by default one folder per cell).
+
+    With one folder per cell the write is bound by file creation, not bytes;
+    callers with many small cells can pass coarser ``keys`` (e.g. ``("dt",)``),
+    the cell columns staying in the rows.  The shuffle gets an explicit task
+    count (kept by adaptive execution) so partitions are written in parallel.
+    """
+    keys = list(keys)
+    n = tasks or max(slices.sparkSession.sparkContext.defaultParallelism * 4, 1)
+    slices.repartition(n, *keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
 
 
 def cohort_matrix(cells: DataFrame, value: str, strategies=STRATEGIES, risk_levels=RISK_LEVELS) -> DataFrame:
@@ -83,17 +91,18 @@ def cohort_matrix(cells: DataFrame, value: str, strategies=STRATEGIES, risk_leve
 
 def dynamic_cohort_run(spark: SparkSession, member_dir: str, daily_return: DataFrame, nav: DataFrame,
                        portfolio: DataFrame, out_dir: str, start=dynamic.DEFAULT_START, end=dynamic.DEFAULT_END,
-                       min_nav=dynamic.DEFAULT_MIN_NAV) -> DataFrame:
+                       min_nav=dynamic.DEFAULT_MIN_NAV, slice_keys=("dt",)) -> DataFrame:
     """Dynamic-cohort means from a folder of member lists.
 
-    Writes the contributing rows of every cohort-day (partitioned by cell) and
-    the return and count matrices as CSVs with headers; returns the long result
-    read back from its table.
+    The member lists are parsed once into the membership table (by date), the
+    contributing rows of every cohort-day are written partitioned by
+    ``slice_keys``, the return and count matrices go to CSVs with headers, and
+    the long result is returned read back from its table.
     """
-    membership = dynamic.membership_load(read_member_list_files(spark, member_dir))
+    membership = membership_run(spark, member_dir, os.path.join(out_dir, "membership_load"))
     slices = dynamic.cohort_slices(membership, daily_return, nav, portfolio, start, end, min_nav)
     slices_path = os.path.join(out_dir, "slices")
-    write_cohort_slices(slices, slices_path)
+    write_cohort_slices(slices, slices_path, slice_keys)
     slices = spark.read.parquet(slices_path)
     result = dynamic.dynamic_cohort_returns(spark, membership, daily_return, nav, portfolio, start, end, min_nav,
                                             slices=slices)
