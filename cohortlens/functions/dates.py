@@ -84,3 +84,13 @@ def mondays(start, end) -> list[_dt.date]:
         out.append(first)
         first += _dt.timedelta(days=7)
     return out
+
+
+def to_day(value: Column) -> Column:
+    """Text, timestamp or date -> date, reading only the leading ``yyyy-MM-dd`` of text values."""
+    return F.to_date(F.substring(value.cast("string"), 1, 10))
+
+
+def iso_day(value: Column) -> Column:
+    """Date -> ISO text ``yyyy-MM-dd``."""
+    return F.date_format(value, "yyyy-MM-dd")
