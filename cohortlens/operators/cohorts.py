@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import date_lit, month_start
 from ..functions.labels import label_risk_level, label_strategy
+from ..session import ensure_checkpoint_dir
 from .returns import BUSINESS_DAY_RETURNS_CTE, business_day_returns, portfolio_monthly_returns
 
 DEFAULT_CUTOFF = "2022-07-01"
@@ -63,6 +64,16 @@ def cohort_eligibility(roster: DataFrame, portfolio: DataFrame, twr: DataFrame,
     return per_member.where(F.col("first_dt") <= date_lit(cutoff))
 
 
+def eligible_once(roster: DataFrame, portfolio: DataFrame, twr: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """The eligible roster, materialised once (``checkpoint``) because several branches of a report use it.
+
+    It is roster-sized; without this each branch would rescan the return feed
+    to find first observations.
+    """
+    ensure_checkpoint_dir(roster.sparkSession)
+    return cohort_eligibility(roster, portfolio, twr, cutoff).checkpoint(eager=True)
+
+
 def cohort_portfolios(eligible: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Distinct (cohort, portfolio_id) pairs of eligible members: each portfolio once per cohort."""
     return eligible.select("cohort", "external_id").join(id_links(portfolio), "external_id") \
@@ -81,7 +92,7 @@ def member_returns(eligible: DataFrame, portfolio: DataFrame, twr: DataFrame,
 def fixed_cohort_returns(roster: DataFrame, portfolio: DataFrame, twr: DataFrame,
                          cutoff=DEFAULT_CUTOFF, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Equal-weighted mean business-day return per cohort and folded date."""
-    eligible = cohort_eligibility(roster, portfolio, twr, cutoff)
+    eligible = eligible_once(roster, portfolio, twr, cutoff)
     return _cohort_means(member_returns(eligible, portfolio, twr, start, end))
 
 
@@ -100,7 +111,7 @@ def cohort_report(roster: DataFrame, portfolio: DataFrame, twr: DataFrame,
     eligible roster was already computed (or read back from its file).
     """
     if eligible is None:
-        eligible = cohort_eligibility(roster, portfolio, twr, cutoff)
+        eligible = eligible_once(roster, portfolio, twr, cutoff)
     means = _cohort_means(member_returns(eligible, portfolio, twr, start, end))
     sizes = eligible.groupBy("cohort").agg(F.count(F.lit(1)).alias("member_count"))
     joined = means.join(sizes, "cohort")
@@ -111,7 +122,7 @@ def cohort_report(roster: DataFrame, portfolio: DataFrame, twr: DataFrame,
 def cohort_return_dispersion(roster, portfolio, twr, cutoff=DEFAULT_CUTOFF,
                              start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Member count, range and sample standard deviation of member returns per cohort and date."""
-    eligible = cohort_eligibility(roster, portfolio, twr, cutoff)
+    eligible = eligible_once(roster, portfolio, twr, cutoff)
     r = F.col("business_day_return")
     return member_returns(eligible, portfolio, twr, start, end).groupBy("cohort", "dt").agg(
         F.count(F.lit(1)).alias("members"), F.min(r).alias("min_return"),
@@ -141,7 +152,7 @@ def asset_weighted_cohort_returns(roster, portfolio, twr, nav, cutoff=DEFAULT_CU
     rows of each portfolio (return rows sort first on equal dates), not a range
     join, so it costs one shuffle by portfolio.
     """
-    eligible = cohort_eligibility(roster, portfolio, twr, cutoff)
+    eligible = eligible_once(roster, portfolio, twr, cutoff)
     pairs = cohort_portfolios(eligible, portfolio)
     pids = pairs.select("portfolio_id").distinct()
     bdr = business_day_returns(twr.join(pids, "portfolio_id", "left_semi"), start, end)
