@@ -45,14 +45,22 @@ def membership_load(member_list: DataFrame) -> DataFrame:
     Rows whose file name does not parse, and null or empty ids, are left out;
     ids are kept exactly as listed.
     """
-    parsed = parse_member_rows(member_list)
+    return membership_from_parsed(parse_member_rows(member_list))
+
+
+def membership_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``membership_load`` for rows already passed through ``parse_member_rows``."""
     ok = parsed.where(_parsed() & F.col("external_id").isNotNull() & (F.col("external_id") != ""))
     return ok.select("strategy", "risk_level", "dt", "external_id").distinct()
 
 
 def membership_quarantine(member_list: DataFrame) -> DataFrame:
     """Rows whose file name does not parse, with the reason."""
-    parsed = parse_member_rows(member_list)
+    return quarantine_from_parsed(parse_member_rows(member_list))
+
+
+def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``membership_quarantine`` for rows already passed through ``parse_member_rows``."""
     return parsed.where(~_parsed()).select("file_name", "external_id",
                                            F.lit("unparsable file name").alias("reason"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..functions.labels import RISK_LEVELS, STRATEGIES
 from ..operators import allocations, cohorts, dynamic
 from ..sources.files import pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv, unpack_roster, write_csv
-from .storage import overwrite_partitions
+from .storage import materialise, overwrite_partitions
 
 COHORT_REPORT_SCHEMA = T.StructType([
     T.StructField("dt", T.DateType()), T.StructField("risk_level", T.IntegerType()),
@@ -61,10 +61,12 @@ def membership_run(spark: SparkSession, member_dir: str, out_dir: str) -> DataFr
 
     Rows whose file name does not parse go to ``out_dir/quarantine``.
     """
-    rows = read_member_list_files(spark, member_dir)
-    dynamic.membership_quarantine(rows).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    # Many small files: list and parse them once, then derive both outputs from the checkpoint.
+    parsed = dynamic.parse_member_rows(read_member_list_files(spark, member_dir))
+    parsed = materialise(parsed.coalesce(max(spark.sparkContext.defaultParallelism, 1)))
+    dynamic.quarantine_from_parsed(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     target = os.path.join(out_dir, "membership")
-    overwrite_partitions(dynamic.membership_load(rows), target, ["dt"])
+    overwrite_partitions(dynamic.membership_from_parsed(parsed), target, ["dt"], cluster=True)
     return spark.read.parquet(target).select("strategy", "risk_level", "dt", "external_id")
 
 
@@ -120,14 +122,14 @@ def snapshot_load_run(spark: SparkSession, snapshot_dir: str, out_dir: str, snap
     allocations.snapshot_quarantine(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     summary = allocations.snapshot_summary(allocations.latest_records(allocations.valid_records(parsed)))
     target = os.path.join(out_dir, "snapshots")
-    overwrite_partitions(summary, target, ["snapshot_dt"])
+    overwrite_partitions(summary, target, ["snapshot_dt"], cluster=True)
     return spark.read.parquet(target).select("snapshot_dt", "portfolio_id", "file_name", "root_name",
                                              "root_value", "lines")
 
 
 def write_weekly_reports(checks: DataFrame, target: str) -> DataFrame:
     """One report per report date (partition ``report_date``); a rerun replaces only the dates it covers."""
-    overwrite_partitions(checks.repartition("report_date"), target, ["report_date"])
+    overwrite_partitions(checks, target, ["report_date"], cluster=True)
     return checks.sparkSession.read.parquet(target)
 
 

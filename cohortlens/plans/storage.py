@@ -41,14 +41,20 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], cluster: bool = False) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
-    Nothing is written for an empty frame into a missing table, so a table
-    folder always holds data files once it exists.
+    ``cluster`` first shuffles rows by the partition columns so each partition
+    is written by one task as one file -- right for many small partitions
+    (dates, report dates), wrong for a few huge ones.  Nothing is written for
+    an empty frame into a missing table, so a table folder always holds data
+    files once it exists.
     """
     if not path_exists(df.sparkSession, path) and df.isEmpty():
         return
+    if cluster:
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism * 4, 1)
+        df = df.repartition(tasks, *partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
