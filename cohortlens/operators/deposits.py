@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import MONDAY, date_lit, month_start, quarter_start, week_start
+from ..functions import predicates
 from ..functions.labels import canonical_txn_type, is_txn_type
 
 MONEY = "decimal(18,2)"
@@ -60,7 +61,7 @@ def _qualify(groups: DataFrame, portfolio: DataFrame, crm_account: DataFrame, na
     navs = (nav.select(F.col("portfolio_id").alias("_nav_pid"), F.col("dt").alias("_nav_dt"), "nav")
                .dropDuplicates(["_nav_pid", "_nav_dt"]))
     out = (groups.join(pf, "portfolio_id")
-                 .where(F.col("created_dt") < F.date_sub(R, lookback_days))
+                 .where(predicates.seasoned(F.col("created_dt"), R, lookback_days))
                  .join(accounts, "account_id")
                  .join(navs, (F.col("portfolio_id") == F.col("_nav_pid"))
                        & (F.col("_nav_dt") == F.date_sub(R, nav_lag_days))))
@@ -189,11 +190,11 @@ def deposit_check(candidates: DataFrame, tolerance=DEFAULT_TOLERANCE) -> DataFra
     Missing declared assets count as 0; equality and a missing net amount pass.
     Compared in decimal, so cents are exact.
     """
-    declared = F.coalesce(F.col("declared_assets"), F.lit(0).cast(MONEY)).cast(MONEY)
-    flag = F.when(F.col("net_deposit") > declared + F.lit(tolerance), 0).otherwise(1)
+    declared = predicates.assets_or_zero(F.col("declared_assets"))
+    flag = predicates.check_flag(F.col("net_deposit"), declared, tolerance)
     return candidates.select("report_date", "portfolio_id", "bank_number", "account_id", "created_dt",
                              "net_deposit", declared.alias("declared_assets"), "nav", "latest_deposit_dt",
-                             flag.cast("int").alias("check_flag"))
+                             flag.alias("check_flag"))
 
 
 def weekly_topup_check(txn, portfolio, crm_account, nav, start=DEFAULT_FIRST_MONDAY, end=DEFAULT_LAST_MONDAY,
@@ -318,7 +319,7 @@ def declared_assets_breach(txn: DataFrame, portfolio: DataFrame, crm_account: Da
     per_pf = rows.groupBy("portfolio_id").agg(F.sum("amount").alias("_net"))
     per_acct = (per_pf.join(portfolio.select("portfolio_id", "account_id"), "portfolio_id")
                       .groupBy("account_id").agg(F.sum("_net").alias("_net"), F.count(F.lit(1)).alias("portfolios")))
-    declared = F.coalesce(F.col("declared_assets"), F.lit(0).cast(MONEY)).cast(MONEY)
+    declared = predicates.assets_or_zero(F.col("declared_assets"))
     out = per_acct.join(crm_account.select("account_id", "declared_assets"), "account_id")
     out = out.select("account_id", F.col("_net").cast(MONEY).alias("net_deposit"),
                      declared.alias("declared_assets"), "portfolios")

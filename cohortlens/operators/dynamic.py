@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_lit, day_count
 from ..functions.labels import (RISK_LEVELS, STRATEGIES, member_file_date, member_file_risk_level,
                                 member_file_strategy)
+from ..functions.predicates import min_nav as min_nav_ok
 from .cohorts import id_links
 
 DEFAULT_START = "2022-07-01"
@@ -99,7 +100,7 @@ def cohort_slices(membership: DataFrame, daily_return: DataFrame, nav: DataFrame
     listed = cells.join(id_links(portfolio), "external_id").select(
         "strategy", "risk_level", "dt", "portfolio_id", "external_id")
     rets = daily_return.where(F.col("dt").between(s, e)).dropDuplicates(["portfolio_id", "dt"])
-    navs = (nav.where(F.col("dt").between(s, e) & (F.col("nav") >= F.lit(min_nav)))
+    navs = (nav.where(F.col("dt").between(s, e) & min_nav_ok(F.col("nav"), min_nav, inclusive=True))
                .select("portfolio_id", "dt", "nav").dropDuplicates(["portfolio_id", "dt"]))
     rows = listed.join(rets, ["portfolio_id", "dt"]).join(navs, ["portfolio_id", "dt"])
     return rows.select("strategy", "risk_level", "dt", "portfolio_id", "external_id", "daily_return", "nav")

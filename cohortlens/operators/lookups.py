@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import predicates
 from ..functions.dates import date_lit
 from .returns import _ids_filter
 
@@ -80,11 +81,12 @@ def eligible_returns(twr: DataFrame, nav: DataFrame, portfolio: DataFrame, min_n
                      min_age_days: int = 7) -> DataFrame:
     """Return rows with a value, a same-day NAV above ``min_nav`` and an invested, seasoned portfolio."""
     rows = twr.where(F.col("twr").isNotNull()).select("portfolio_id", "dt", "twr").dropDuplicates(["portfolio_id", "dt"])
-    navs = nav.where(F.col("nav") > F.lit(min_nav)).select("portfolio_id", "dt", "nav").dropDuplicates(["portfolio_id", "dt"])
+    navs = (nav.where(predicates.min_nav(F.col("nav"), min_nav, inclusive=False))
+               .select("portfolio_id", "dt", "nav").dropDuplicates(["portfolio_id", "dt"]))
     pf = portfolio.where(F.col("state") == state).select("portfolio_id", "bank_number", "state", "risk_level",
                                                          "strategy", "created_dt", "external_id")
     out = rows.join(navs, ["portfolio_id", "dt"]).join(pf, "portfolio_id")
-    out = out.where(F.col("created_dt") < F.date_sub(F.col("dt"), min_age_days))
+    out = out.where(predicates.seasoned(F.col("created_dt"), F.col("dt"), min_age_days))
     return out.select("portfolio_id", "dt", "twr", "nav", "bank_number", "state", "risk_level", "strategy",
                       "created_dt", "external_id")
 

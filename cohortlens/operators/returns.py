@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_lit, fold_weekend, month_start
+from ..functions.predicates import in_date_range, positive_growth
 
 TRADING_DAYS = 252
 
@@ -33,11 +34,9 @@ def _ids_filter(df: DataFrame, ids, column: str = "portfolio_id") -> DataFrame:
 
 
 def _date_range(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
-    if start is not None:
-        df = df.where(F.col(column) >= date_lit(start))
-    if end is not None:
-        df = df.where(F.col(column) <= date_lit(end))
-    return df
+    if start is None and end is None:
+        return df
+    return df.where(in_date_range(F.col(column), start, end))
 
 
 def twr_series(twr: DataFrame, ids=None, start=None, end=None) -> DataFrame:
@@ -95,7 +94,7 @@ def daily_from_cumulative(twr: DataFrame) -> DataFrame:
     # Copies of a row sort next to each other and are identical, so keeping the
     # first of each date leaves every remaining row with the right predecessor.
     first_copy = F.col("_prev_dt").isNull() | (F.col("_prev_dt") != F.col("dt"))
-    kept = lagged.where(first_copy & (F.col("twr") + 1 > 0) & (F.col("_prev") + 1 > 0))
+    kept = lagged.where(first_copy & positive_growth(F.col("twr"), F.col("_prev")))
     return kept.select("portfolio_id", "dt",
                        ((1 + F.col("twr")) / (1 + F.col("_prev")) - 1).alias("daily_return"))
 

@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .functions.predicates import amounts_as_double
 from .operators import allocations, cohorts, deposits, dynamic, lookups, quality, returns
 from .plans import loads, reporting
 from .session import work_path
@@ -194,7 +195,8 @@ def transaction_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "transaction_extract")
     extract.write.parquet(os.path.join(path, "table"))
     result = spark.read.parquet(os.path.join(path, "table"))
-    write_csv(result, os.path.join(path, "csv"), single_file=False)
+    as_text = result.select(*[c for c in result.columns if c != "amount"], *amounts_as_double("amount"))
+    write_csv(as_text, os.path.join(path, "csv"), single_file=False)
     return result
 
 

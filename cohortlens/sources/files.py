@@ -75,6 +75,19 @@ def pack_roster(pairs: DataFrame, cohorts: list[str]) -> DataFrame:
     return wide.orderBy("index")
 
 
+def snapshot_file_glob(snapshot_dt=None) -> str:
+    """Name pattern of snapshot files, optionally of one date (``allocation_<yyyyMMdd>_*.json.gz``)."""
+    if snapshot_dt is None:
+        return "allocation_*.json.gz"
+    return f"allocation_{str(snapshot_dt)[:10].replace('-', '')}_*.json.gz"
+
+
+def list_snapshot_files(spark: SparkSession, folder: str, snapshot_dt=None) -> DataFrame:
+    """Paths, sizes and modification times of the snapshot files in ``folder`` (contents are not read)."""
+    df = (spark.read.format("binaryFile").option("pathGlobFilter", snapshot_file_glob(snapshot_dt)).load(folder))
+    return df.select("path", "length", "modificationTime")
+
+
 def read_snapshot_files(spark: SparkSession, folder: str, snapshot_dt=None) -> DataFrame:
     """Gzipped JSON array files ``allocation_<yyyyMMdd>_<n>.json.gz`` -> (file_name, portfolio_id, payload).
 
@@ -82,9 +95,7 @@ def read_snapshot_files(spark: SparkSession, folder: str, snapshot_dt=None) -> D
     glob on the name, so other dates are never opened).  Gzip files are not
     splittable, so parallelism is one task per file.
     """
-    pattern = "allocation_*.json.gz"
-    if snapshot_dt is not None:
-        pattern = f"allocation_{str(snapshot_dt)[:10].replace('-', '')}_*.json.gz"
+    pattern = snapshot_file_glob(snapshot_dt)
     df = (spark.read.schema(SNAPSHOT_RECORD_SCHEMA).option("multiLine", True).option("mode", "FAILFAST")
                .option("pathGlobFilter", pattern).json(folder))
     return df.select(source_file_name().alias("file_name"), "portfolio_id", "payload")

@@ -25,3 +25,15 @@ def test_align_series_on_union_of_dates(spark):
 def test_sql_query_binds_parameters(spark, sf001):
     df = sql_query(spark, sf001, "SELECT count(*) AS n FROM twr WHERE dt = :day", day=dt.date(2023, 1, 2))
     assert df.first()["n"] > 0
+
+
+def test_snapshot_listing_reads_names_only(spark, scratch):
+    import gzip
+    import os
+    from cohortlens.sources.files import list_snapshot_files
+    for name in ["allocation_20240105_00000.json.gz", "allocation_20240112_00000.json.gz", "other.txt"]:
+        with gzip.open(os.path.join(scratch, name), "wt") as fh:
+            fh.write("[]")
+    paths = sorted(r.path.rsplit("/", 1)[-1] for r in list_snapshot_files(spark, scratch, "2024-01-12").collect())
+    assert paths == ["allocation_20240112_00000.json.gz"]
+    assert list_snapshot_files(spark, scratch).count() == 2
