@@ -41,12 +41,13 @@ def clean_twr(twr_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def twr_load(spark: SparkSession, twr_raw: DataFrame, target: str) -> DataFrame:
     """Load the cumulative return feed into ``target``, partitioned by month of dt.
 
-    Rows with a NULL key go to ``<target>_rejected``.  Each run replaces the
-    months it covers, so a rerun never duplicates rows.
+    Rows with a NULL key go to ``<target>_rejected`` (by month of arrival).
+    Each run replaces the months it covers, so a rerun never duplicates rows.
     """
     clean, rejected = clean_twr(twr_raw)
     overwrite_partitions(clean.select("*", month_start(F.col("dt")).alias("month")), target, ["month"])
-    rejected.write.mode("overwrite").parquet(f"{target}_rejected")
+    rejected = rejected.select("*", month_start(F.col("loaded_ts")).alias("load_month"))
+    overwrite_partitions(rejected, f"{target}_rejected", ["load_month"])
     return spark.read.parquet(target).select("portfolio_id", "dt", "twr", "loaded_ts")
 
 

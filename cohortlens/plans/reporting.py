@@ -1,7 +1,8 @@
 """Report runs that read delivered files and write report files and tables.
 
 Each run returns the main result read back from what it wrote, so the caller
-sees exactly the delivered report.
+sees exactly the delivered report.  Output folders must not exist yet (Spark
+refuses to write over them); tables meant to be rerun use partition overwrite.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def cohort_eligibility_run(spark: SparkSession, roster: DataFrame, portfolio: Da
     """Eligible roster members, also written as a ragged CSV to ``out_dir/eligible_roster``."""
     eligible = cohorts.cohort_eligibility(roster, portfolio, twr, cutoff)
     path = os.path.join(out_dir, "eligible_roster")
-    eligible.write.mode("overwrite").parquet(os.path.join(out_dir, "eligible"))
+    eligible.write.parquet(os.path.join(out_dir, "eligible"))
     eligible = spark.read.parquet(os.path.join(out_dir, "eligible"))
     write_eligible_roster(eligible, path)
     return eligible
@@ -64,7 +65,7 @@ def membership_run(spark: SparkSession, member_dir: str, out_dir: str) -> DataFr
     # Many small files: list and parse them once, then derive both outputs from the checkpoint.
     parsed = dynamic.parse_member_rows(read_member_list_files(spark, member_dir))
     parsed = materialise(parsed.coalesce(max(spark.sparkContext.defaultParallelism, 1)))
-    dynamic.quarantine_from_parsed(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    dynamic.quarantine_from_parsed(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
     target = os.path.join(out_dir, "membership")
     overwrite_partitions(dynamic.membership_from_parsed(parsed), target, ["dt"], cluster=True)
     return spark.read.parquet(target).select("strategy", "risk_level", "dt", "external_id")
@@ -81,7 +82,7 @@ def write_cohort_slices(slices: DataFrame, path: str, keys=("strategy", "risk_le
     """
     keys = list(keys)
     n = tasks or max(slices.sparkSession.sparkContext.defaultParallelism * 4, 1)
-    slices.repartition(n, *keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
+    slices.repartition(n, *keys).write.partitionBy(*keys).parquet(path)
 
 
 def cohort_matrix(cells: DataFrame, value: str, strategies=STRATEGIES, risk_levels=RISK_LEVELS) -> DataFrame:
@@ -109,7 +110,7 @@ def dynamic_cohort_run(spark: SparkSession, member_dir: str, daily_return: DataF
     result = dynamic.dynamic_cohort_returns(spark, membership, daily_return, nav, portfolio, start, end, min_nav,
                                             slices=slices)
     table = os.path.join(out_dir, "dynamic_cohort_returns")
-    result.write.mode("overwrite").parquet(table)
+    result.write.parquet(table)
     result = spark.read.parquet(table)
     write_csv(cohort_matrix(result, "avg_return").orderBy("dt"), os.path.join(out_dir, "return_matrix"))
     write_csv(cohort_matrix(result, "row_count").orderBy("dt"), os.path.join(out_dir, "count_matrix"))
@@ -119,7 +120,7 @@ def dynamic_cohort_run(spark: SparkSession, member_dir: str, daily_return: DataF
 def snapshot_load_run(spark: SparkSession, snapshot_dir: str, out_dir: str, snapshot_dt=None) -> DataFrame:
     """Read snapshot files (optionally one date), quarantine bad records, write parsed snapshots by date."""
     parsed = allocations.parse_records(read_snapshot_files(spark, snapshot_dir, snapshot_dt))
-    allocations.snapshot_quarantine(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    allocations.snapshot_quarantine(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
     summary = allocations.snapshot_summary(allocations.latest_records(allocations.valid_records(parsed)))
     target = os.path.join(out_dir, "snapshots")
     overwrite_partitions(summary, target, ["snapshot_dt"], cluster=True)

@@ -45,9 +45,9 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a report with a header; ``single_file`` for small reports meant to be opened as one file."""
+    """Write a report with a header into a new folder; ``single_file`` for small reports opened as one file."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True)
+    (out.write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
