@@ -65,9 +65,12 @@ class DynamicCohortStream:
         dates = materialise(dates)
         if dates.isEmpty():
             return
-        membership = self._read(self.members).join(dates, "dt", "left_semi")
-        daily = self._read(self.returns).join(dates, "dt", "left_semi")
-        navs = self.nav.join(dates, "dt", "left_semi")
+        # The touched span bounds every read, so the range filter reaches each Parquet scan.
+        lo, hi = dates.agg(F.min("dt"), F.max("dt")).first()
+        span = F.col("dt").between(F.lit(lo), F.lit(hi))
+        membership = self._read(self.members).where(span).join(dates, "dt", "left_semi")
+        daily = self._read(self.returns).where(span).join(dates, "dt", "left_semi")
+        navs = self.nav.where(span).join(dates, "dt", "left_semi")
         slices = dynamic.cohort_slices(membership, daily, navs, self.portfolio, self.start, self.end, self.min_nav)
         cells = slices.groupBy("strategy", "risk_level", "dt").agg(
             F.avg("daily_return").alias("avg_return"), F.count(F.lit(1)).alias("row_count"))

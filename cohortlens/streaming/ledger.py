@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_lit, month_start
+from ..functions.dates import as_date, date_lit, month_start
 from ..operators import deposits
 from ..plans.storage import append_partitions, materialise, overwrite_partitions, path_exists, replace_rows
 from ..sources.tables import SCHEMAS
@@ -96,8 +96,10 @@ class TopupCheckStream:
         # Recompute the touched groups from their full weekly history.
         history = self._read_weeks().join(groups.select("portfolio_id", "bank_number"),
                                           ["portfolio_id", "bank_number"], "left_semi")
-        cands = deposits.candidates_from_weeks(history, self.start, self.end)
-        navs = deposits.saturday_navs(self.nav, self.start, self.end)
+        first_touched = groups.agg(F.min("_from")).first()[0]
+        start = max(as_date(self.start), first_touched)
+        cands = deposits.candidates_from_weeks(history, start, self.end)
+        navs = deposits.saturday_navs(self.nav, start, self.end)
         checks = deposits.deposit_check(
             deposits.qualify_candidates(cands, self.portfolio, self.crm_account, navs, self.min_created,
                                         self.min_nav), self.tolerance)
