@@ -99,7 +99,7 @@ def merge_into(spark: SparkSession, updates: DataFrame, target: str, keys: list[
 
 
 def replace_rows(spark: SparkSession, new_rows: DataFrame, target: str, scope: DataFrame, scope_keys: list[str],
-                 partition_cols: list[str], scope_from: tuple[str, str] | None = None) -> None:
+                 partition_cols: list[str], scope_from: tuple[str, str] | None = None, cluster: bool = False) -> None:
     """Replace every target row in ``scope`` by ``new_rows``, rewriting only the partitions involved.
 
     A target row is in scope when its ``scope_keys`` appear in ``scope`` and,
@@ -109,7 +109,7 @@ def replace_rows(spark: SparkSession, new_rows: DataFrame, target: str, scope: D
     """
     cols = new_rows.columns
     if not path_exists(spark, target):
-        overwrite_partitions(new_rows, target, partition_cols)
+        overwrite_partitions(new_rows, target, partition_cols, cluster)
         return
     current = spark.read.parquet(target).select(*cols)
     if scope_from:
@@ -126,7 +126,7 @@ def replace_rows(spark: SparkSession, new_rows: DataFrame, target: str, scope: D
     keep = tagged.where(~in_scope).drop("_from").select(*cols).join(touched, partition_cols, "left_semi")
     merged = materialise(keep.unionByName(new_rows))
     emptied = touched.join(merged.select(*partition_cols).distinct(), partition_cols, "left_anti").collect()
-    overwrite_partitions(merged, target, partition_cols)
+    overwrite_partitions(merged, target, partition_cols, cluster)
     # A partition whose rows all vanished is overwritten with an empty file set.
     data_cols = [c for c in cols if c not in partition_cols]
     for row in emptied:

@@ -42,7 +42,7 @@ class DynamicCohortStream:
         grid = dynamic.cohort_grid(self.spark, self.start, self.end)
         empty = grid.select("dt", "strategy", "risk_level", F.lit(None).cast("double").alias("avg_return"),
                             F.lit(0).cast("long").alias("row_count"))
-        overwrite_partitions(empty, self.output, ["dt"])
+        overwrite_partitions(empty, self.output, ["dt"], cluster=True)
 
     def _append_new(self, rows: DataFrame, store: str, keys: list[str]) -> DataFrame:
         rows = materialise(rows)
@@ -50,7 +50,7 @@ class DynamicCohortStream:
             dates = rows.select("dt").distinct()
             seen = self.spark.read.parquet(store).select(*keys).join(dates, "dt", "left_semi")
             rows = materialise(rows.join(seen, keys, "left_anti"))
-        append_partitions(rows, store, ["dt"])
+        append_partitions(rows.repartition(max(self.spark.sparkContext.defaultParallelism, 1), "dt"), store, ["dt"])
         return rows
 
     def process(self, batch: DataFrame, _batch_id: int) -> None:
@@ -81,7 +81,7 @@ class DynamicCohortStream:
         out = grid.join(cells, ["strategy", "risk_level", "dt"], "left").select(
             "dt", "strategy", "risk_level", "avg_return",
             F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
-        overwrite_partitions(materialise(out), self.output, ["dt"])
+        overwrite_partitions(materialise(out), self.output, ["dt"], cluster=True)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)

@@ -92,7 +92,7 @@ class TopupCheckStream:
                 state.join(touched, "report_date", "left_semi").unionByName(new_weeks))
         else:
             merged = new_weeks
-        overwrite_partitions(materialise(merged), self.weeks, ["report_date"])
+        overwrite_partitions(materialise(merged), self.weeks, ["report_date"], cluster=True)
         # Recompute the touched groups from their full weekly history.
         history = self._read_weeks().join(groups.select("portfolio_id", "bank_number"),
                                           ["portfolio_id", "bank_number"], "left_semi")
@@ -107,7 +107,7 @@ class TopupCheckStream:
             F.col("report_date") >= F.col("_from")).drop("_from")
         checks = materialise(checks)
         replace_rows(spark, checks, self.report, scope=groups, scope_keys=["portfolio_id", "bank_number"],
-                     partition_cols=["report_date"], scope_from=("report_date", "_from"))
+                     partition_cols=["report_date"], scope_from=("report_date", "_from"), cluster=True)
 
     def _read_weeks(self) -> DataFrame | None:
         if not path_exists(self.spark, self.weeks):
