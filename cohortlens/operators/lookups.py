@@ -55,9 +55,9 @@ def nav_by_label(label_ids: DataFrame, nav: DataFrame) -> DataFrame:
 def nav_matrix(label_ids: DataFrame, nav: DataFrame, labels: list[str]) -> DataFrame:
     """NAV of labelled portfolios aligned on the union of their dates, as the long form of the matrix.
 
-    The matrix is built as the reference reports are read -- pivot on the label
-    list (the analyst's short list, passed in), then unpivot -- so a label with
-    no NAV rows still gets a NULL cell on every date, without a cross join.
+    The matrix is built as a date x label pivot on the label list (the
+    analyst's short list, passed in) and unpivoted again, so a label with no NAV
+    rows still gets a NULL cell on every date, without a cross join.
     """
     if not labels:
         return nav.sparkSession.createDataFrame([], "dt date, label string, nav decimal(18,2)")
