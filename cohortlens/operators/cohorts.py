@@ -156,7 +156,8 @@ def asset_weighted_cohort_returns(roster, portfolio, twr, nav, cutoff=DEFAULT_CU
     pairs = cohort_portfolios(eligible, portfolio)
     pids = pairs.select("portfolio_id").distinct()
     bdr = business_day_returns(twr.join(pids, "portfolio_id", "left_semi"), start, end)
-    navs = nav.join(pids, "portfolio_id", "left_semi")
+    navs = nav.select("portfolio_id", "dt", "nav").dropDuplicates(["portfolio_id", "dt"]) \
+              .join(pids, "portfolio_id", "left_semi")
     if end is not None:
         navs = navs.where(F.col("dt") < date_lit(end))
     both = bdr.select("portfolio_id", "dt", "business_day_return",

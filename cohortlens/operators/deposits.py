@@ -349,8 +349,9 @@ def net_invested_capital(txn: DataFrame, nav: DataFrame) -> DataFrame:
     """
     rows = _flows(txn, "Deposit", "Withdrawal")
     daily = rows.groupBy("portfolio_id", "txn_dt").agg(F.sum("amount").cast(MONEY).alias("day_flow"))
-    navs = nav.select("portfolio_id", F.col("dt").alias("txn_dt"), F.lit(None).cast(MONEY).alias("day_flow"),
-                      "nav", F.lit(0).alias("_kind"))
+    navs = nav.select("portfolio_id", "dt", "nav").dropDuplicates(["portfolio_id", "dt"]).select(
+        "portfolio_id", F.col("dt").alias("txn_dt"), F.lit(None).cast(MONEY).alias("day_flow"), "nav",
+        F.lit(0).alias("_kind"))
     both = daily.select("portfolio_id", "txn_dt", "day_flow", F.lit(None).cast(MONEY).alias("nav"),
                         F.lit(1).alias("_kind")).unionByName(navs)
     w = Window.partitionBy("portfolio_id").orderBy("txn_dt", "_kind").rowsBetween(Window.unboundedPreceding, 0)

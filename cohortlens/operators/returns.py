@@ -2,9 +2,9 @@
 
 All per-portfolio work runs in windows partitioned by ``portfolio_id``; a
 portfolio's history is bounded by the number of calendar days, so no window
-partition grows with the number of portfolios.  The copies in the return feed
-are removed inside the same window that computes the previous value, so the
-whole chain (dedupe, lag, fold, compound, monthly roll-up) needs one shuffle.
+partition grows with the number of portfolios.  Repeated deliveries are
+collapsed by a partial aggregate before the window's shuffle; after it, the
+chain (lag, fold, compound, monthly roll-up) reuses one partitioning.
 """
 
 from __future__ import annotations
@@ -83,18 +83,15 @@ def daily_from_cumulative(twr: DataFrame) -> DataFrame:
 
     The previous value is the row before in date order (across gaps), 0 for a
     portfolio's first row; a NULL or a value of -1 or below drops the row and the
-    one after it.  Columns: portfolio_id, dt, daily_return.
+    one after it.  Copies are removed first by an aggregate whose map-side
+    partial step collapses them before any shuffle, so even a row delivered
+    millions of times never reaches one task whole.  Columns: portfolio_id, dt,
+    daily_return.
     """
+    rows = twr.select("portfolio_id", "dt", "twr").dropDuplicates(["portfolio_id", "dt"])
     w = Window.partitionBy("portfolio_id").orderBy("dt")
-    lagged = twr.select(
-        "portfolio_id", "dt", "twr",
-        F.lag("dt").over(w).alias("_prev_dt"),
-        F.lag("twr", 1, 0.0).over(w).alias("_prev"),
-    )
-    # Copies of a row sort next to each other and are identical, so keeping the
-    # first of each date leaves every remaining row with the right predecessor.
-    first_copy = F.col("_prev_dt").isNull() | (F.col("_prev_dt") != F.col("dt"))
-    kept = lagged.where(first_copy & positive_growth(F.col("twr"), F.col("_prev")))
+    lagged = rows.select("portfolio_id", "dt", "twr", F.lag("twr", 1, 0.0).over(w).alias("_prev"))
+    kept = lagged.where(positive_growth(F.col("twr"), F.col("_prev")))
     return kept.select("portfolio_id", "dt",
                        ((1 + F.col("twr")) / (1 + F.col("_prev")) - 1).alias("daily_return"))
 

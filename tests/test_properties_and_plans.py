@@ -59,10 +59,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_business_day_returns_plan_is_one_shuffle_without_python(spark, sf001):
+def test_business_day_returns_plan_without_python_and_two_shuffles(spark, sf001):
     plan = _plan(returns.business_day_returns(Tables(spark, sf001).twr()))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One shuffle after the partial de-duplicating aggregate, one for the window;
+    # folding, compounding and grouping by (portfolio, date) reuse the second.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_first" in plan or "PartialMerge" in plan or "HashAggregate(keys=[portfolio_id" in plan
 
 
 def test_period_return_pushes_its_dates_to_the_scan(spark, sf001):
