@@ -85,7 +85,8 @@ def snapshot_summary(snaps: DataFrame) -> DataFrame:
 
 def allocation_breakdown(snaps: DataFrame) -> DataFrame:
     """Name and first value of each top-level line, in array order."""
-    lines = snaps.select("snapshot_dt", "portfolio_id", F.posexplode(_children(F.col("root"))).alias("position", "line"))
+    lines = snaps.select("snapshot_dt", "portfolio_id",
+                         F.posexplode(_children(F.col("root"))).alias("position", "line"))
     return lines.select("snapshot_dt", "portfolio_id", F.col("position").cast("int").alias("position"),
                         _get(F.col("line"), "$.name", "string").alias("line_name"),
                         _first_value(F.col("line")).alias("value"))
@@ -231,8 +232,8 @@ def asset_class_weights(snaps: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("value") > 0, F.col("portfolio_id"))).alias("holders"))
     totals = pos.groupBy("snapshot_dt").agg(F.sum(root_value).alias("_total"))
     out = per_class.join(totals, "snapshot_dt")
-    return out.select("snapshot_dt", "asset_class", "total_value", (F.col("total_value") / F.col("_total")).alias("weight"),
-                      "holders")
+    weight = F.col("total_value") / F.col("_total")
+    return out.select("snapshot_dt", "asset_class", "total_value", weight.alias("weight"), "holders")
 
 
 def allocation_drift(snaps: DataFrame) -> DataFrame:
@@ -265,8 +266,9 @@ def cohort_allocation_profile(snaps: DataFrame, portfolio: DataFrame) -> DataFra
     cw = class_weights(snaps).join(pf, "portfolio_id")
     keys = ["snapshot_dt", "strategy", "risk_level"]
     sizes = cw.groupBy(*keys).agg(F.count(F.lit(1)).alias("portfolios"))
-    per_class = cw.select(*keys, F.explode("classes").alias("c")).groupBy(*keys, F.col("c.asset_class").alias("asset_class")) \
-                  .agg(F.sum(F.coalesce(F.col("c.weight"), F.lit(0.0))).alias("_sum"))
+    exploded = cw.select(*keys, F.explode("classes").alias("c"))
+    per_class = exploded.groupBy(*keys, F.col("c.asset_class").alias("asset_class")).agg(
+        F.sum(F.coalesce(F.col("c.weight"), F.lit(0.0))).alias("_sum"))
     out = per_class.join(sizes, keys)
     return out.select(*keys, "asset_class", (F.col("_sum") / F.col("portfolios")).alias("avg_weight"), "portfolios")
 

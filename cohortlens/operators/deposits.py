@@ -358,8 +358,10 @@ def net_invested_capital(txn: DataFrame, nav: DataFrame) -> DataFrame:
     marked = both.select("portfolio_id", "txn_dt", "day_flow", "_kind",
                          F.sum("day_flow").over(w).alias("invested"),
                          F.last("nav", ignorenulls=True).over(w).alias("last_nav")).where(F.col("_kind") == 1)
-    return marked.select("portfolio_id", "txn_dt", "day_flow", F.col("invested").cast("decimal(28,2)").alias("invested"),
-                         "last_nav", (F.col("last_nav") - F.col("invested")).cast("decimal(28,2)").alias("gain"))
+    invested = F.col("invested").cast("decimal(28,2)")
+    gain = (F.col("last_nav") - F.col("invested")).cast("decimal(28,2)")
+    return marked.select("portfolio_id", "txn_dt", "day_flow", invested.alias("invested"), "last_nav",
+                         gain.alias("gain"))
 
 
 # ---------------------------------------------------------------------------

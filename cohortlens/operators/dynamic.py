@@ -24,6 +24,8 @@ DEFAULT_START = "2022-07-01"
 DEFAULT_END = "2023-10-31"
 DEFAULT_MIN_NAV = 40000
 
+COUNTS = ("members", "joined", "departed")
+
 # Largest grid (rows) joined by broadcast; beyond it the planner's own join choice applies.
 BROADCAST_GRID_ROWS = 2_000_000
 
@@ -145,7 +147,7 @@ def cohort_membership_changes(spark: SparkSession, membership: DataFrame,
     bounds = membership.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return cohort_grid(spark, "2000-01-02", "2000-01-01", strategies, risk_levels).select(
-            "strategy", "risk_level", "dt", *[F.lit(0).cast("long").alias(c) for c in ("members", "joined", "departed")])
+            "strategy", "risk_level", "dt", *[F.lit(0).cast("long").alias(c) for c in COUNTS])
     lo, hi = bounds["lo"] + _dt.timedelta(days=1), bounds["hi"]
     today = rows.select("strategy", "risk_level", "dt", "external_id", F.lit(1).alias("now"), F.lit(0).alias("before"))
     shifted = rows.select("strategy", "risk_level", F.date_add("dt", 1).alias("dt"), "external_id",
@@ -161,7 +163,7 @@ def cohort_membership_changes(spark: SparkSession, membership: DataFrame,
     n_rows = day_count(lo, hi) * len(strategies) * len(risk_levels)
     out = _onto_grid(grid, cells, n_rows)
     return out.select("strategy", "risk_level", "dt",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("members", "joined", "departed")])
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTS])
 
 
 # ---------------------------------------------------------------------------

@@ -80,7 +80,8 @@ def nav_latest_asof(nav: DataFrame, as_of="2023-12-31") -> DataFrame:
 def eligible_returns(twr: DataFrame, nav: DataFrame, portfolio: DataFrame, min_nav=40000, state="Invested",
                      min_age_days: int = 7) -> DataFrame:
     """Return rows with a value, a same-day NAV above ``min_nav`` and an invested, seasoned portfolio."""
-    rows = twr.where(F.col("twr").isNotNull()).select("portfolio_id", "dt", "twr").dropDuplicates(["portfolio_id", "dt"])
+    rows = (twr.where(F.col("twr").isNotNull()).select("portfolio_id", "dt", "twr")
+               .dropDuplicates(["portfolio_id", "dt"]))
     navs = (nav.where(predicates.min_nav(F.col("nav"), min_nav, inclusive=False))
                .select("portfolio_id", "dt", "nav").dropDuplicates(["portfolio_id", "dt"]))
     pf = portfolio.where(F.col("state") == state).select("portfolio_id", "bank_number", "state", "risk_level",

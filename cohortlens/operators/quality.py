@@ -84,10 +84,12 @@ def nav_flow_return_check(nav: DataFrame, twr: DataFrame, txn: DataFrame, tolera
     ``consistent`` when ``|residual| <= tolerance * prev_nav`` (relative check, so
     rounding of large books does not flag).
     """
-    navs = nav.select("portfolio_id", "dt", F.col("nav").cast("double").alias("nav")).dropDuplicates(["portfolio_id", "dt"])
+    navs = (nav.select("portfolio_id", "dt", F.col("nav").cast("double").alias("nav"))
+               .dropDuplicates(["portfolio_id", "dt"]))
     valid = twr.where(F.col("twr").isNotNull() & (F.col("twr") > -1)).select("portfolio_id", "dt", "twr") \
                .dropDuplicates(["portfolio_id", "dt"])
-    flows = once_per_txn(txn.where(is_txn_type(F.col("txn_type"), "Deposit", "Withdrawal") & F.col("amount").isNotNull()))
+    is_flow = is_txn_type(F.col("txn_type"), "Deposit", "Withdrawal") & F.col("amount").isNotNull()
+    flows = once_per_txn(txn.where(is_flow))
     day_flows = flows.groupBy("portfolio_id", F.col("txn_dt").alias("dt")).agg(
         F.sum("amount").cast("double").alias("flow"))
     w = Window.partitionBy("portfolio_id").orderBy("dt")

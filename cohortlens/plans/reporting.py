@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from ..functions.labels import RISK_LEVELS, STRATEGIES
 from ..operators import allocations, cohorts, dynamic
-from ..sources.files import pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv, unpack_roster, write_csv
+from ..sources.files import (pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv, unpack_roster,
+                             write_csv)
 from .storage import materialise, overwrite_partitions
 
 COHORT_REPORT_SCHEMA = T.StructType([

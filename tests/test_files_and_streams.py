@@ -9,7 +9,8 @@ from decimal import Decimal
 
 from cohortlens.operators import deposits, dynamic, returns
 from cohortlens.plans import loads, reporting
-from cohortlens.sources.files import pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv, unpack_roster, write_csv
+from cohortlens.sources.files import (pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv,
+                                     unpack_roster, write_csv)
 from cohortlens.sources.tables import SCHEMAS
 from cohortlens.streaming import ledger
 from cohortlens.streaming import returns as stream_returns

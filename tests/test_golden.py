@@ -22,7 +22,8 @@ def fixed_cohort(spark):
         ("P1", d(4), 0.1), ("P1", d(5), 0.21), ("P1", d(6), 0.331), ("P1", d(7), 0.4641), ("P1", d(8), 0.4641),
         ("P2", d(4), 0.0), ("P2", d(5), None), ("P2", d(6), 0.05), ("P2", d(7), 0.155), ("P2", d(8), -1.0),
         ("P2", d(9), 0.2), ("P3", d(5), 0.5)], "portfolio_id string, dt date, twr double")
-    portfolio = spark.createDataFrame([("P1", "X1"), ("P2", "X2"), ("P3", "X3")], "portfolio_id string, external_id string")
+    portfolio = spark.createDataFrame([("P1", "X1"), ("P2", "X2"), ("P3", "X3")],
+                                      "portfolio_id string, external_id string")
     roster = spark.createDataFrame([("Core Plus 50", "X1"), ("Core Plus 50", "X2"), ("Core Plus 50", "X3"),
                                     ("Core Plus 50", None)], "cohort string, external_id string")
     return roster, portfolio, twr
@@ -60,7 +61,8 @@ def test_cohort_report_uses_eligible_roster_size(fixed_cohort):
 def test_dynamic_cell_counts_null_returns_and_dedupes_ids(spark):
     membership = spark.createDataFrame([("Core", 10, d(3), "X1"), ("Core", 10, d(3), "X2"), ("Core", 10, d(3), "X3")],
                                        "strategy string, risk_level int, dt date, external_id string")
-    portfolio = spark.createDataFrame([("P1", "X1"), ("P2", "X2"), ("P3", "X3")], "portfolio_id string, external_id string")
+    portfolio = spark.createDataFrame([("P1", "X1"), ("P2", "X2"), ("P3", "X3")],
+                                      "portfolio_id string, external_id string")
     daily = spark.createDataFrame([("P1", d(3), 0.01), ("P1", d(3), 0.01), ("P2", d(3), None), ("P3", d(3), 0.03)],
                                   "portfolio_id string, dt date, daily_return double")
     nav = spark.createDataFrame([("P1", d(3), Decimal("40000.00")), ("P2", d(3), Decimal("50000.00")),
@@ -96,7 +98,8 @@ def test_weekly_topup_boundaries(spark):
     nav = spark.createDataFrame([(p, d(day), Decimal("9000.00"), dt.datetime(2024, 1, day))
                                  for p in ["T1", "T2", "T3", "T4", "T6"] for day in (13, 20)], SCHEMAS["nav"])
     out = deposits.weekly_topup_check(ledger, pf, crm, nav, start=d(15), end=d(22), min_created=d(12, 12, 2023))
-    got = sorted((r.report_date, r.portfolio_id, r.bank_number, float(r.net_deposit), r.check_flag) for r in out.collect())
+    got = sorted((r.report_date, r.portfolio_id, r.bank_number, float(r.net_deposit), r.check_flag)
+                 for r in out.collect())
     assert got == [(d(15), "T1", "B1", 15000.0, 1), (d(15), "T2", "B2", 5001.0, 0),
                    (d(15), "T6", "B6a", 200.0, 1), (d(15), "T6", "B6b", 200.0, 1),
                    (d(22), "T4", "B4", 300.0, 1)]

@@ -8,7 +8,8 @@ from cohortlens.sources.sql import sql_query
 
 def test_pivot_then_unpivot_restores_non_null_cells(spark):
     long = spark.createDataFrame([(dt.date(2024, 1, 2), "Core 10", 0.1), (dt.date(2024, 1, 3), "Core 10", None),
-                                  (dt.date(2024, 1, 3), "Active 20", -0.2)], "dt date, cohort string, avg_return double")
+                                  (dt.date(2024, 1, 3), "Active 20", -0.2)],
+                                 "dt date, cohort string, avg_return double")
     wide = pivot_cohort_matrix(long, ["Core 10", "Active 20", "Core Plus 30"], "avg_return")
     assert len(wide.columns) == 4
     back = sorted(tuple(r) for r in unpivot_cohort_matrix(wide).collect())
