@@ -134,3 +134,23 @@ def test_nav_merge_is_idempotent_and_keeps_latest(spark, scratch):
     assert sorted((str(r.dt), float(r.nav)) for r in out.collect()) == [("2024-01-02", 2.0), ("2024-02-02", 3.0)]
     again = loads.nav_upsert(spark, [("a", first), ("b", later), ("c", tie)], target)
     assert again.count() == 2
+
+
+def test_topup_stream_resumes_and_applies_late_deliveries(spark, sf001, scratch):
+    from cohortlens.sources.tables import Tables
+    from pyspark.sql import functions as F
+    t = Tables(spark, sf001)
+    txn = t.raw("txn")
+    drop, work, ckpt = (os.path.join(scratch, n) for n in ("drop", "w", "ckpt"))
+    early = [lambda x: x.where(F.col("loaded_ts") < F.lit("2023-06-01"))]
+    _write_batches(spark, txn, drop, early)
+    ledger.topup_check_stream(spark, drop, t.portfolio(), t.crm_account(), t.nav(), work, ckpt)
+    # The job stops; later deliveries (including rows for earlier weeks) land; it restarts on its checkpoint.
+    late_dir = drop + "_late"
+    _write_batches(spark, txn, late_dir, [lambda x: x.where(F.col("loaded_ts") >= F.lit("2023-06-01"))])
+    for name in os.listdir(late_dir):
+        os.replace(os.path.join(late_dir, name), os.path.join(drop, "late_" + name))
+        os.utime(os.path.join(drop, "late_" + name), (1_800_000_000, 1_800_000_000))
+    got = ledger.topup_check_stream(spark, drop, t.portfolio(), t.crm_account(), t.nav(), work, ckpt)
+    want = deposits.weekly_topup_check(txn, t.portfolio(), t.crm_account(), t.nav())
+    assert_same_rows(got.toPandas(), want.toPandas())
