@@ -154,3 +154,23 @@ def test_topup_stream_resumes_and_applies_late_deliveries(spark, sf001, scratch)
     got = ledger.topup_check_stream(spark, drop, t.portfolio(), t.crm_account(), t.nav(), work, ckpt)
     want = deposits.weekly_topup_check(txn, t.portfolio(), t.crm_account(), t.nav())
     assert_same_rows(got.toPandas(), want.toPandas())
+
+
+def test_dynamic_cohort_stream_equals_batch(spark, scratch):
+    from cohortlens.sources.tables import Tables
+    from cohortlens.streaming import cohorts as stream_cohorts
+    from pyspark.sql import functions as F
+    from tests.support import data_dir
+    t = Tables(spark, data_dir("sf0.001"))
+    listed = F.regexp_extract("file_name", r"_([0-9]{4}-[0-9]{2})-[0-9]{2}\.csv$", 1)
+    member_parts = [lambda x: x.where(listed < F.lit("2023-01")), lambda x: x.where(listed >= F.lit("2023-01")),
+                    lambda x: x.where(listed == F.lit(""))]
+    members, rets = os.path.join(scratch, "m"), os.path.join(scratch, "r")
+    _write_batches(spark, t.member_list(), members, member_parts)
+    _write_batches(spark, t.raw("daily_return"), rets, [lambda x: x.where(F.col("dt") >= F.lit("2023-01-01")),
+                                                         lambda x: x.where(F.col("dt") < F.lit("2023-01-01"))])
+    got = stream_cohorts.dynamic_cohort_stream(spark, members, rets, t.nav(), t.portfolio(),
+                                               os.path.join(scratch, "w"), os.path.join(scratch, "ckpt"))
+    want = dynamic.dynamic_cohort_returns(spark, dynamic.membership_load(t.member_list()), t.daily_return(),
+                                          t.nav(), t.portfolio())
+    assert_same_rows(got.toPandas(), want.toPandas())
