@@ -78,7 +78,7 @@ class TopupCheckStream:
                       .dropDuplicates(["txn_id"])
                       .select("txn_id", "portfolio_id", "bank_number", "txn_dt", "txn_type", "amount",
                               month_start(F.col("txn_dt")).alias("month")))
-        fresh = materialise(_new_transactions(spark, materialise(flows), self.seen))
+        fresh = materialise(_new_transactions(spark, flows, self.seen))
         if fresh.isEmpty():
             return
         append_partitions(fresh, self.seen, ["month"])
