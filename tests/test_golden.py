@@ -131,3 +131,17 @@ def test_allocation_tree_flattens_every_depth(spark):
     assert reasons == ["invalid JSON", "null payload"]
     check = {r.pos_path: r.ok for r in allocations.allocation_tree_consistency(snaps).collect()}
     assert check == {"0": False, "0.0": True}  # the root misses a child value
+
+
+def test_nav_flow_check_flags_only_unexplained_moves(spark):
+    from cohortlens.operators import quality
+    nav = spark.createDataFrame([
+        ("P1", d(2), Decimal("1000.00"), None), ("P1", d(3), Decimal("1110.00"), None),  # +1% and a 100 deposit
+        ("P1", d(4), Decimal("1500.00"), None),                                          # unexplained jump
+    ], SCHEMAS["nav"])
+    twr = spark.createDataFrame([("P1", d(2), 0.0, None), ("P1", d(3), 0.01, None), ("P1", d(4), 0.01, None)],
+                                SCHEMAS["twr"])
+    txn = _ledger(spark, [("P1", "B", d(3), "deposit ", 100)])  # legacy spelling still counts as a deposit
+    got = {r.dt: (round(r.expected_nav, 6), r.consistent)
+           for r in quality.nav_flow_return_check(nav, twr, txn).collect()}
+    assert got == {d(3): (1110.0, True), d(4): (1110.0, False)}
