@@ -77,3 +77,32 @@ def test_weekly_check_never_joins_the_ledger_to_report_dates(spark, sf001):
     t = Tables(spark, sf001)
     plan = _plan(deposits.weekly_topup_check(t.raw("txn"), t.portfolio(), t.crm_account(), t.nav()))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_money_weighted_return_against_brute_force(spark, sf001):
+    from tests.support import duck
+    got = {r.portfolio_id: (r.mwr, r.flows) for r in
+           deposits.money_weighted_return(Tables(spark, sf001).raw("txn"), Tables(spark, sf001).nav()).collect()}
+    navs = duck(sf001, """SELECT portfolio_id, max(CASE WHEN dt = DATE '2023-01-01' THEN nav END)::DOUBLE AS v0,
+                                 max(CASE WHEN dt = DATE '2023-12-31' THEN nav END)::DOUBLE AS v1
+                          FROM nav WHERE dt IN (DATE '2023-01-01', DATE '2023-12-31') GROUP BY 1
+                          HAVING count(DISTINCT dt) = 2""")
+    flows = duck(sf001, """SELECT DISTINCT txn_id, portfolio_id, txn_dt, amount::DOUBLE AS amount FROM txn
+                           WHERE amount IS NOT NULL AND txn_dt > DATE '2023-01-01' AND txn_dt <= DATE '2023-12-31'
+                             AND lower(trim(txn_type)) IN ('deposit', 'withdrawal')""")
+    assert set(got) == set(navs["portfolio_id"])
+    grid = np.linspace(-0.989, 9.99, 2_000_001)
+    for _, row in navs.iterrows():
+        f = flows[flows["portfolio_id"] == row["portfolio_id"]]
+        ages = np.array([(dt.date(2023, 12, 31) - d_.date()).days / 365 for d_ in f["txn_dt"]])
+        value = row["v0"] * (1 + grid) ** (364 / 365) - row["v1"]
+        for a, age in zip(f["amount"], ages):
+            value = value + a * (1 + grid) ** age
+        crossings = np.nonzero(np.sign(value[:-1]) * np.sign(value[1:]) < 0)[0]
+        mwr, n = got[row["portfolio_id"]]
+        assert n == len(f)
+        if len(crossings) == 0:
+            assert mwr is None
+        else:
+            best = grid[crossings][np.argmin(np.abs(grid[crossings]))]
+            assert mwr is not None and abs(mwr - best) < 1e-4
