@@ -32,16 +32,18 @@ from pyspark.sql.types import StructField, StructType
 
 BLOCK_BYTES = 2 << 20
 KEYS_PER_BUCKET = 1 << 20
-SENT = "block long, bucket int, keys binary, counts binary, firsts binary"
+SENT = "block long, bucket int, keys binary, counts binary, firsts binary, expected binary"
 NONE = np.zeros(0, np.uint64)
 
 
 class Keys(NamedTuple):
-    """Distinct hashed keys with a count and, if asked for, the smallest document id for each."""
+    """Distinct hashed keys, sorted, each with a count and, where a step needs them,
+    the smallest document id and the count that its sender expects in total."""
 
     keys: np.ndarray
     counts: np.ndarray
     firsts: np.ndarray | None = None
+    expected: np.ndarray | None = None
 
 
 def pack(rows: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -109,19 +111,23 @@ def _write(block: int, found: Keys, buckets: int, short: bool) -> pa.Table:
     cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1], True]) if len(ids) else np.zeros(1, np.int64)
     sent = found.keys.astype(np.uint32) if short else found.keys
     parts = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+
+    def column(values: np.ndarray | None) -> pa.Array:
+        return pa.array([None if values is None else _planes(values[a:b]) for a, b in parts], pa.binary())
+
     return pa.table({
         "block": pa.array([block] * len(parts), pa.int64()),
         "bucket": pa.array(ids[cuts[:-1]].astype(np.int32)),
         "keys": pa.array([sent[a:b].tobytes() for a, b in parts], pa.binary()),
-        "counts": pa.array([_planes(found.counts[a:b].astype(np.uint32)) for a, b in parts], pa.binary()),
-        "firsts": pa.array([None if found.firsts is None else _planes(found.firsts[a:b]) for a, b in parts],
-                           pa.binary()),
+        "counts": column(found.counts.astype(np.uint32)),
+        "firsts": column(found.firsts),
+        "expected": column(found.expected),
     })
 
 
 def read_keys(sent: pa.Table | None, short: bool) -> Keys:
     """The keys of some rows, sorted by key."""
-    rows = sent.select(["bucket", "keys", "counts", "firsts"]).to_pylist() if sent is not None else []
+    rows = sent.select(["bucket", "keys", "counts", "firsts", "expected"]).to_pylist() if sent is not None else []
     if not rows:
         return Keys(NONE, np.zeros(0, np.uint32), np.zeros(0, np.int64))
     keys = [np.frombuffer(r["keys"], np.uint32 if short else np.uint64).astype(np.uint64) for r in rows]
@@ -129,11 +135,11 @@ def read_keys(sent: pa.Table | None, short: bool) -> Keys:
         keys = [k | np.uint64(r["bucket"] << 32) for k, r in zip(keys, rows)]
     keys = np.concatenate(keys)
     order = np.argsort(keys, kind="stable")
-    counts = np.concatenate([_values(r["counts"], np.uint32) for r in rows])[order]
-    firsts = None
-    if rows[0]["firsts"] is not None:
-        firsts = np.concatenate([_values(r["firsts"], np.int64) for r in rows])[order]
-    return Keys(keys[order], counts, firsts)
+
+    def column(name: str, kind: type) -> np.ndarray | None:
+        return None if rows[0][name] is None else np.concatenate([_values(r[name], kind) for r in rows])[order]
+
+    return Keys(keys[order], column("counts", np.uint32), column("firsts", np.int64), column("expected", np.uint32))
 
 
 def totals(packed: DataFrame, post: Callable[[pa.Table, Keys | None], Keys],
@@ -141,8 +147,9 @@ def totals(packed: DataFrame, post: Callable[[pa.Table, Keys | None], Keys],
            answers: DataFrame | None = None, answers_short: bool = False) -> DataFrame:
     """Sum the keys that ``post(rows, answers)`` gives for each block over all blocks.
 
-    ``tell(own, total)`` marks the keys that a block hears about; it gets back their
-    total count and smallest document id. ``short`` keys are values of ``coded``.
+    ``tell(own, total)`` gives a number for each key of a block. The block gets back
+    that number, in place of a count, and the smallest document id, but hears nothing
+    of keys with 0. ``short`` keys are values of ``coded``.
     ``answers`` are those of an earlier call, handed to ``post``.
     """
 
@@ -169,9 +176,11 @@ def totals(packed: DataFrame, post: Callable[[pa.Table, Keys | None], Keys],
             mine = group[at:at + len(own.keys)]
             at += len(own.keys)
             total = Keys(own.keys, counts[mine], None if firsts is None else firsts[mine])
-            told = np.flatnonzero(tell(own, total))
+            says = np.asarray(tell(own, total), np.uint32)
+            told = np.flatnonzero(says)
             if len(told):
-                answer.append(_write(block, Keys(*(None if x is None else x[told] for x in total)), buckets, short))
+                known = Keys(own.keys[told], says[told], None if firsts is None else total.firsts[told])
+                answer.append(_write(block, known, buckets, short))
         empty = _write(0, Keys(NONE, np.zeros(0, np.uint32)), buckets, short)
         return pa.concat_tables([empty, *answer])
 
