@@ -25,10 +25,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
+
+from .documents import replaced, slices
 
 BLOCK_BYTES = 2 << 20
 KEYS_PER_BUCKET = 1 << 20
@@ -55,15 +56,10 @@ def pack(rows: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) ->
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd")
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-            part = (np.cumsum(size, dtype=np.int64) - size) // block_bytes
-            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
-            for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            for part in slices(batch, text, block_bytes, batch.num_rows):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                    writer.write_batch(batch.slice(low, high - low))
+                    writer.write_batch(part)
                 data = sink.getvalue().to_pybytes()
                 block = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([data], pa.binary())],
@@ -201,9 +197,7 @@ def finish(packed: DataFrame, answers: DataFrame, work: Callable[[pa.Table, Keys
     one of the same name (in any case of letters).
     """
     new = StructType.fromDDL(added)
-    taken = {f.name.lower() for f in new}
-    kept = [f for f in rows if f.name.lower() not in taken]
-    schema = StructType([StructField(f.name, f.dataType, True) for f in kept] + list(new))
+    kept, schema = replaced(rows, new)
 
     def run(key: tuple, block: pa.Table, heard: pa.Table) -> pa.Table:
         table = unpack(block)
