@@ -1,0 +1,35 @@
+"""Connected components of a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlens.session import ensure_checkpoint_dir
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(id, component) for each id in the columns ``a`` and ``b``: the smallest id that links lead to.
+
+    Every round moves links towards smaller ids, first those to larger neighbours, then
+    those to smaller ones, until all point at the smallest. Rounds grow with the
+    logarithm of the longest chain. Links stay in Spark throughout; each round ends in
+    a checkpoint, so that lost work is not traced back to the start.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = links.groupBy("a").agg(F.min("b").alias("least"))
+        near = links.join(least, "a")
+        links = near.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").unionByName(
+            least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

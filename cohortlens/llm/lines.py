@@ -109,8 +109,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", most_documents: i
         column = rows.column("text").cast(pa.string())
         if len(gone):
             lines = np.zeros(len(text.data) + 1, bool)
-            for a, b in zip(start[gone].tolist(), end[gone].tolist()):
-                lines[a:b + 1] = True
+            after = np.minimum(end[gone] + 1, text.offsets[row[gone] + 1])
+            for a, b in zip(start[gone].tolist(), after.tolist()):
+                lines[a:b] = True
             for i in np.unique(row[gone]).tolist():
                 a, b = text.offsets[i], text.offsets[i + 1]
                 texts[i] = text.data[a:b][~lines[a:b]].tobytes().decode()

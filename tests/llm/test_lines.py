@@ -41,6 +41,13 @@ def test_lines_that_a_host_repeats_go_from_all_but_one_document(spark):
     assert got[3].kept_text == f"{own} 3\nend 3" and got[3].n_common_words == 3 and got[3].kept
 
 
+def test_removed_last_lines_leave_the_next_document_alone(spark):
+    rows = [(i, f"Ünder {i} {i}\nends alike", "a") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    got = {r.doc_id: r.kept_text for r in apply_quality_rules(docs, most_documents=4).collect()}
+    assert got == {i: rows[i][1] if i == 0 else f"Ünder {i} {i}\n" for i in range(6)}
+
+
 def test_documents_of_common_lines_are_rejected(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(i, text, "a") for i in range(5)], "doc_id long, text string, source string")
