@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     a checkpoint, so that lost work is not traced back to the start.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
