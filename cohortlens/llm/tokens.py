@@ -74,7 +74,11 @@ def word_encoder(definition: str) -> WordEncoder:
     return _encoders[definition]
 
 
-def tokenizer_definition(name: str, folder: str | None = None) -> str:
-    """JSON text of a tokenizer file in ``folder``, by default that named by TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+def read_tokenizer(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer file in ``folder``, by default that named by TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def tokenizer_definition(name: str, folder: str | None = None) -> str:
+    return read_tokenizer(name, folder).decode()
