@@ -3,20 +3,20 @@
 Each payload is parsed once into a VARIANT; everything after that navigates the
 binary value.  Work on one record's tree (depth-1 lines, class sums, a parent's
 children) uses higher-order array functions inside the row, so it needs no
-shuffle.  Flattening a tree of any depth is a chain of explode steps in one
-pipelined stage: each step emits a pending node as finished and its children as
-pending, so no level is recomputed and no action is needed to find the depth.
+shuffle.  Flattening expands one level of all trees at a time, until none is left.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_lit
+from ..session import materialise
 
 _SNAPSHOT_FILE = r"allocation_([0-9]{8})_"
-DEFAULT_MAX_DEPTH = 12
 
 
 def snapshot_date(file_name: Column) -> Column:
@@ -80,7 +80,7 @@ def snapshot_summary(snaps: DataFrame) -> DataFrame:
     root = F.col("root")
     return snaps.select("snapshot_dt", "portfolio_id", "file_name", _get(root, "$.name", "string").alias("root_name"),
                         _first_value(root).alias("root_value"),
-                        F.coalesce(F.size(_children(root)), F.lit(0)).alias("lines"))
+                        F.coalesce(F.array_size(_children(root)), F.lit(0)).alias("lines"))
 
 
 def allocation_breakdown(snaps: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def allocation_line_at(snaps: DataFrame, position: int = 3) -> DataFrame:
     """Child count of the root, and name and value of the top-level line at ``position`` (0-based)."""
     kids = _children(F.col("root"))
     line = F.get(kids, position)
-    return snaps.select("snapshot_dt", "portfolio_id", F.coalesce(F.size(kids), F.lit(0)).alias("child_count"),
+    return snaps.select("snapshot_dt", "portfolio_id", F.coalesce(F.array_size(kids), F.lit(0)).alias("child_count"),
                         _get(line, "$.name", "string").alias("line_name"), _first_value(line).alias("value"))
 
 
@@ -107,59 +107,49 @@ def _node_fields(node: Column) -> list[Column]:
     child_sum = F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda a, x: a + x))
     return [_get(node, "$.name", "string").alias("name"), _first_value(node).alias("value"),
             _get(node, "$.values[1].rawValue", "double").alias("weight"),
-            F.coalesce(F.size(kids), F.lit(0)).alias("children"),
+            F.coalesce(F.array_size(kids), F.lit(0)).alias("children"),
             child_sum.alias("child_sum"),
             F.size(F.filter(vals, lambda x: x.isNull())).alias("missing_children")]
 
 
-def _child_of(n: Column):
-    """Lambda building the pending struct of child ``c`` at index ``i`` of node struct ``n``."""
-    return lambda c, i: F.struct(
-        c.alias("node"), F.concat(n["pos_path"], F.lit("."), i.cast("string")).alias("pos_path"),
-        (n["depth"] + 1).alias("depth"),
-        F.concat_ws(" / ", n["name_path"], _get(c, "$.name", "string")).alias("name_path"),
-        F.lit(True).alias("pending"))
-
+def tree_nodes(snaps: DataFrame, keys=("snapshot_dt", "portfolio_id"), keep_node: bool = False) -> DataFrame:
+    """One row per node of every tree, at any depth.
 
-def tree_nodes(snaps: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, keys=("snapshot_dt", "portfolio_id"),
-               keep_node: bool = False) -> DataFrame:
-    """One row per node of every tree, any depth up to ``max_depth`` (a deeper tree raises an error).
-
-    Columns: keys, pos_path, depth, name_path, name, value, weight, children,
-    child_sum, missing_children (and ``node`` when ``keep_node``).
+    Levels are expanded one after the other until none has children left; each is
+    stored once, and finished nodes take no part in later steps.  Columns: keys,
+    pos_path, depth, name_path, name, value, weight, children, child_sum,
+    missing_children (and ``node`` when ``keep_node``).
     """
     keys = list(keys)
-    node_t = "struct<node:variant,pos_path:string,depth:int,name_path:string,pending:boolean>"
-    root = F.col("root")
-    start = snaps.select(*keys, F.struct(root.alias("node"), F.lit("0").alias("pos_path"), F.lit(0).alias("depth"),
-                                         _get(root, "$.name", "string").alias("name_path"),
-                                         F.lit(True).alias("pending")).alias("n"))
-    df = start
-    for _ in range(max_depth + 1):
-        n = F.col("n")
-        done = F.struct(n["node"].alias("node"), n["pos_path"].alias("pos_path"), n["depth"].alias("depth"),
-                        n["name_path"].alias("name_path"), F.lit(False).alias("pending"))
-
-        child = _child_of(n)
-        expanded = F.concat(F.array(done), F.transform(F.coalesce(_children(n["node"]), F.array()), child))
-        step = F.when(n["pending"], expanded).otherwise(F.array(n))
-        df = df.select(*keys, F.explode(step.cast(f"array<{node_t}>")).alias("n"))
-    guard = F.when(F.col("n.pending"), F.raise_error(F.lit(f"allocation tree deeper than {max_depth} levels")))
-    df = df.select(*keys, F.col("n.*"), guard.alias("_guard")).drop("_guard", "pending")
-    out = df.select(*keys, "pos_path", "depth", "name_path", *_node_fields(F.col("node")),
-                    *(["node"] if keep_node else []))
-    return out
-
-
-def flatten_allocation_tree(snaps: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    level = snaps.select(*keys, F.col("root").alias("node"), F.lit("0").alias("pos_path"), F.lit(0).alias("depth"),
+                         _get(F.col("root"), "$.name", "string").alias("name_path"))
+    levels = []
+    while True:
+        level = materialise(level)
+        levels.append(level)
+        inner = level.where(F.array_size(_children(F.col("node"))) > 0)
+        if inner.isEmpty():
+            break
+        children = inner.select(*keys, "pos_path", "depth", "name_path",
+                                F.posexplode(_children(F.col("node"))).alias("_i", "node"))
+        level = children.select(
+            *keys, "node", F.concat("pos_path", F.lit("."), F.col("_i").cast("string")).alias("pos_path"),
+            (F.col("depth") + 1).alias("depth"),
+            F.concat_ws(" / ", "name_path", _get(F.col("node"), "$.name", "string")).alias("name_path"))
+    every = reduce(DataFrame.unionByName, levels)
+    return every.select(*keys, "pos_path", "depth", "name_path", *_node_fields(F.col("node")),
+                        *(["node"] if keep_node else []))
+
+
+def flatten_allocation_tree(snaps: DataFrame) -> DataFrame:
     """One row per node: pos_path, depth, name_path, name, first value, weight and child count."""
-    return tree_nodes(snaps, max_depth).select("snapshot_dt", "portfolio_id", "pos_path", "depth", "name_path",
+    return tree_nodes(snaps).select("snapshot_dt", "portfolio_id", "pos_path", "depth", "name_path",
                                                "name", "value", "weight", "children")
 
 
-def allocation_tree_consistency(snaps: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def allocation_tree_consistency(snaps: DataFrame) -> DataFrame:
     """For every node with children: does its value equal the sum of its children's values (to 0.01 each)?"""
-    nodes = tree_nodes(snaps, max_depth).where(F.col("children") > 0)
+    nodes = tree_nodes(snaps).where(F.col("children") > 0)
     ok = (F.col("value").isNotNull() & (F.col("missing_children") == 0)
           & (F.abs(F.col("value") - F.col("child_sum")) <= F.lit(0.01) * F.col("children")))
     return nodes.select("snapshot_dt", "portfolio_id", "pos_path", "value", "child_sum",
@@ -167,7 +157,7 @@ def allocation_tree_consistency(snaps: DataFrame, max_depth: int = DEFAULT_MAX_D
                         F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
-def payload_key_inventory(parsed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def payload_key_inventory(parsed: DataFrame) -> DataFrame:
     """Keys seen at the payload top, the root line and the lines below it, with the number of records.
 
     Every valid record row counts (no de-duplication); a record counts once per
@@ -182,7 +172,7 @@ def payload_key_inventory(parsed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH)
 
     top = valid.select("_rec", F.lit("payload").alias("scope"), F.explode(keys_of(F.col("doc"))).alias("key_name"))
     root = valid.select("_rec", F.lit("root").alias("scope"), F.explode(keys_of(F.col("root"))).alias("key_name"))
-    nodes = tree_nodes(valid, max_depth, keys=("_rec",), keep_node=True).where(F.col("depth") > 0)
+    nodes = tree_nodes(valid, keys=("_rec",), keep_node=True).where(F.col("depth") > 0)
     lines = nodes.select("_rec", F.lit("line").alias("scope"), F.explode(keys_of(F.col("node"))).alias("key_name"))
     per_record = top.unionByName(root).unionByName(lines).distinct()
     return per_record.groupBy("scope", "key_name").agg(F.count(F.lit(1)).alias("records"))

@@ -161,12 +161,13 @@ def asset_weighted_cohort_returns(roster, portfolio, twr, nav, cutoff=DEFAULT_CU
     if end is not None:
         navs = navs.where(F.col("dt") < date_lit(end))
     both = bdr.select("portfolio_id", "dt", "business_day_return",
-                      F.lit(None).cast("decimal(18,2)").alias("nav"), F.lit(0).alias("_kind")) \
+                      F.lit(None).cast("struct<nav:decimal(18,2)>").alias("held"), F.lit(0).alias("_kind")) \
         .unionByName(navs.select("portfolio_id", "dt", F.lit(None).cast("double").alias("business_day_return"),
-                                 "nav", F.lit(1).alias("_kind")))
+                                 F.struct(F.col("nav").cast("decimal(18,2)").alias("nav")).alias("held"),
+                                 F.lit(1).alias("_kind")))
     w = Window.partitionBy("portfolio_id").orderBy("dt", "_kind").rowsBetween(Window.unboundedPreceding, -1)
     weighted = both.select("portfolio_id", "dt", "business_day_return", "_kind",
-                           F.last("nav", ignorenulls=True).over(w).alias("_w")).where(F.col("_kind") == 0)
+                           F.last("held", ignorenulls=True).over(w)["nav"].alias("_w")).where(F.col("_kind") == 0)
     wt = F.when(F.col("_w") > 0, F.col("_w").cast("double"))
     rows = weighted.select("portfolio_id", "dt", "business_day_return", wt.alias("weight")).join(pairs, "portfolio_id")
     r = F.col("business_day_return")

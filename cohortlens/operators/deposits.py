@@ -350,14 +350,14 @@ def net_invested_capital(txn: DataFrame, nav: DataFrame) -> DataFrame:
     rows = _flows(txn, "Deposit", "Withdrawal")
     daily = rows.groupBy("portfolio_id", "txn_dt").agg(F.sum("amount").cast(MONEY).alias("day_flow"))
     navs = nav.select("portfolio_id", "dt", "nav").dropDuplicates(["portfolio_id", "dt"]).select(
-        "portfolio_id", F.col("dt").alias("txn_dt"), F.lit(None).cast(MONEY).alias("day_flow"), "nav",
-        F.lit(0).alias("_kind"))
-    both = daily.select("portfolio_id", "txn_dt", "day_flow", F.lit(None).cast(MONEY).alias("nav"),
+        "portfolio_id", F.col("dt").alias("txn_dt"), F.lit(None).cast(MONEY).alias("day_flow"),
+        F.struct(F.col("nav").cast(MONEY).alias("nav")).alias("held"), F.lit(0).alias("_kind"))
+    both = daily.select("portfolio_id", "txn_dt", "day_flow", F.lit(None).cast("struct<nav:decimal(18,2)>").alias("held"),
                         F.lit(1).alias("_kind")).unionByName(navs)
     w = Window.partitionBy("portfolio_id").orderBy("txn_dt", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     marked = both.select("portfolio_id", "txn_dt", "day_flow", "_kind",
                          F.sum("day_flow").over(w).alias("invested"),
-                         F.last("nav", ignorenulls=True).over(w).alias("last_nav")).where(F.col("_kind") == 1)
+                         F.last("held", ignorenulls=True).over(w)["nav"].alias("last_nav")).where(F.col("_kind") == 1)
     invested = F.col("invested").cast("decimal(28,2)")
     gain = (F.col("last_nav") - F.col("invested")).cast("decimal(28,2)")
     return marked.select("portfolio_id", "txn_dt", "day_flow", invested.alias("invested"), "last_nav",
@@ -376,7 +376,8 @@ def _irr_solver(low: float = -0.99, high: float = 10.0, grid: int = 4000):
     """Build the per-portfolio solver as a closure, so Spark ships it to Python workers by value."""
     def roots_of(v0: float, v1: float, years: float, amounts: np.ndarray, ages: np.ndarray) -> list[float]:
         """All sign-change roots r in (low, high) of V0 (1+r)^years + sum a_i (1+r)^age_i - V1."""
-        x = np.geomspace(1 + low, 1 + high, grid)[1:-1]
+        ends = np.array([1 + low, 1 + high])
+        x = np.r_[np.nextafter(ends[0], 2), np.geomspace(*ends, grid)[1:-1], np.nextafter(ends[1], 0)]
 
         def f(g):
             g = np.asarray(g, dtype=float)

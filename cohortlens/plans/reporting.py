@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import date_lit
 from ..functions.labels import RISK_LEVELS, STRATEGIES
 from ..operators import allocations, cohorts, dynamic
 from ..sources.files import (pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv, unpack_roster,
                              write_csv)
-from .storage import materialise, overwrite_partitions
+from .storage import materialise, overwrite_partitions, path_exists, read_or_empty
 
 COHORT_REPORT_SCHEMA = T.StructType([
     T.StructField("dt", T.DateType()), T.StructField("risk_level", T.IntegerType()),
@@ -69,7 +70,8 @@ def membership_run(spark: SparkSession, member_dir: str, out_dir: str) -> DataFr
     dynamic.quarantine_from_parsed(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
     target = os.path.join(out_dir, "membership")
     overwrite_partitions(dynamic.membership_from_parsed(parsed), target, ["dt"], cluster=True)
-    return spark.read.parquet(target).select("strategy", "risk_level", "dt", "external_id")
+    return read_or_empty(spark, target, dynamic.membership_from_parsed(parsed).select(
+        "strategy", "risk_level", "dt", "external_id").schema)
 
 
 def write_cohort_slices(slices: DataFrame, path: str, keys=("strategy", "risk_level", "dt"),
@@ -120,19 +122,28 @@ def dynamic_cohort_run(spark: SparkSession, member_dir: str, daily_return: DataF
 
 def snapshot_load_run(spark: SparkSession, snapshot_dir: str, out_dir: str, snapshot_dt=None) -> DataFrame:
     """Read snapshot files (optionally one date), quarantine bad records, write parsed snapshots by date."""
-    parsed = allocations.parse_records(read_snapshot_files(spark, snapshot_dir, snapshot_dt))
+    parsed = materialise(allocations.parse_records(read_snapshot_files(spark, snapshot_dir, snapshot_dt)))
     allocations.snapshot_quarantine(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
     summary = allocations.snapshot_summary(allocations.latest_records(allocations.valid_records(parsed)))
     target = os.path.join(out_dir, "snapshots")
     overwrite_partitions(summary, target, ["snapshot_dt"], cluster=True)
-    return spark.read.parquet(target).select("snapshot_dt", "portfolio_id", "file_name", "root_name",
-                                             "root_value", "lines")
+    return read_or_empty(spark, target, summary.schema)
 
 
-def write_weekly_reports(checks: DataFrame, target: str) -> DataFrame:
-    """One report per report date (partition ``report_date``); a rerun replaces only the dates it covers."""
+def write_weekly_reports(checks: DataFrame, target: str, start=None, end=None) -> DataFrame:
+    """One report per report date (partition ``report_date``); a rerun replaces only the dates it covers.
+
+    With ``start`` and ``end``, every date between them is covered, so an earlier
+    report of a date that has no rows any more is emptied.
+    """
+    spark, checks = checks.sparkSession, materialise(checks)
     overwrite_partitions(checks, target, ["report_date"], cluster=True)
-    return checks.sparkSession.read.parquet(target)
+    if start is not None and path_exists(spark, target):
+        written = spark.read.parquet(target).select("report_date").where(
+            F.col("report_date").between(date_lit(start), date_lit(end))).distinct()
+        for row in written.join(checks.select("report_date").distinct(), "report_date", "left_anti").collect():
+            checks.drop("report_date").limit(0).write.mode("overwrite").parquet(f"{target}/report_date={row[0]}")
+    return read_or_empty(spark, target, checks.schema)
 
 
 def roster_labels(strategies=STRATEGIES, risk_levels=RISK_LEVELS) -> list[str]:

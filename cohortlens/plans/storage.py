@@ -10,10 +10,13 @@ simply rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..session import ensure_checkpoint_dir
+from ..session import materialise
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -66,10 +69,40 @@ def append_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> No
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Eager checkpoint into the shared checkpoint folder; cuts the lineage to the source files."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from a written table, or no rows where nothing was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*schema.names)
+
+
+def record_batch(rows: DataFrame, store: str, keys: list[str], partition: str, batch_id: int) -> DataFrame:
+    """Store the rows that no other batch has stored, and return them.
+
+    A batch that was stopped half-way gets the same rows when it is replayed, and
+    stores only those still missing, so whatever follows can simply be done again.
+    Only partitions within the batch's own span are read.
+    """
+    spark = rows.sparkSession
+    rows = materialise(rows.withColumn("batch", F.lit(batch_id).cast("long")))
+    missing = rows
+    if path_exists(spark, store):
+        low, high = rows.agg(F.min(partition), F.max(partition)).first()
+        stored = spark.read.parquet(store).where(F.col(partition).between(F.lit(low), F.lit(high)))
+        stored = stored.select(*keys, partition, "batch") if partition not in keys else stored.select(*keys, "batch")
+        rows = materialise(join_null_safe(rows, stored.where(F.col("batch") != batch_id), keys, "left_anti"))
+        missing = join_null_safe(rows, stored.where(F.col("batch") == batch_id), keys, "left_anti")
+    append_partitions(missing, store, [partition])
+    return rows.drop("batch")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys``, a null matching a null; the right side's keys are dropped."""
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys))
+    if how in ("left_semi", "left_anti"):
+        right = right.select(*(f"_right_{k}" for k in keys))
+    return left.join(right, same, how).drop(*(f"_right_{k}" for k in keys))
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, target: str, keys: list[str], partition_cols: list[str],
@@ -84,7 +117,10 @@ def merge_into(spark: SparkSession, updates: DataFrame, target: str, keys: list[
     upd = updates.select(*cols, F.lit(1 if update_wins_ties or not order_desc else 0).alias("_src"))
     if path_exists(spark, target):
         touched = updates.select(*partition_cols).distinct()
-        current = spark.read.parquet(target).select(*cols).join(touched, partition_cols, "left_semi")
+        first = partition_cols[0]
+        low, high = touched.agg(F.min(first), F.max(first)).first()
+        span = F.col(first).between(F.lit(low), F.lit(high))  # literal bounds prune folders before any is read
+        current = spark.read.parquet(target).where(span).select(*cols).join(touched, partition_cols, "left_semi")
         current = current.select(*cols, F.lit(0 if update_wins_ties or not order_desc else 1).alias("_src"))
         both = current.unionByName(upd)
     else:
@@ -115,11 +151,11 @@ def replace_rows(spark: SparkSession, new_rows: DataFrame, target: str, scope: D
     if scope_from:
         column, from_column = scope_from
         sc = scope.select(*scope_keys, F.col(from_column).alias("_from"))
-        tagged = current.join(sc, scope_keys, "left")
+        tagged = join_null_safe(current, sc, scope_keys, "left")
         in_scope = F.col("_from").isNotNull() & (F.col(column) >= F.col("_from"))
     else:
         sc = scope.select(*scope_keys).distinct().select("*", F.lit(True).alias("_from"))
-        tagged = current.join(sc, scope_keys, "left")
+        tagged = join_null_safe(current, sc, scope_keys, "left")
         in_scope = F.col("_from").isNotNull()
     old_parts = tagged.where(in_scope).select(*partition_cols)
     touched = new_rows.select(*partition_cols).unionByName(old_parts).distinct()

@@ -178,7 +178,8 @@ def weekly_topup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly check for every Monday 2022-10-10 .. 2023-12-25, written as one partition per report date."""
     t = _t(spark, tables_dir)
     checks = deposits.weekly_topup_check(t.raw("txn"), t.portfolio(), t.crm_account(), t.nav())
-    out = reporting.write_weekly_reports(checks, work_path(spark, "weekly_topup_check"))
+    out = reporting.write_weekly_reports(checks, work_path(spark, "weekly_topup_check"),
+                                         deposits.DEFAULT_FIRST_MONDAY, deposits.DEFAULT_LAST_MONDAY)
     return out.select(*checks.columns)
 
 

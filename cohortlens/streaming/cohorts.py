@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_lit
 from ..functions.labels import RISK_LEVELS, STRATEGIES
 from ..operators import dynamic
-from ..plans.storage import append_partitions, materialise, overwrite_partitions, path_exists
+from ..plans.storage import materialise, overwrite_partitions, path_exists, record_batch
 from ..sources.tables import SCHEMAS, nan_to_null
 from .common import file_stream, run_until_caught_up
 
@@ -44,23 +44,14 @@ class DynamicCohortStream:
                             F.lit(0).cast("long").alias("row_count"))
         overwrite_partitions(empty, self.output, ["dt"], cluster=True)
 
-    def _append_new(self, rows: DataFrame, store: str, keys: list[str]) -> DataFrame:
-        rows = materialise(rows)
-        if path_exists(self.spark, store):
-            dates = rows.select("dt").distinct()
-            seen = self.spark.read.parquet(store).select(*keys).join(dates, "dt", "left_semi")
-            rows = materialise(rows.join(seen, keys, "left_anti"))
-        append_partitions(rows.repartition(max(self.spark.sparkContext.defaultParallelism, 1), "dt"), store, ["dt"])
-        return rows
-
-    def process(self, batch: DataFrame, _batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         s, e = date_lit(self.start), date_lit(self.end)
         members = dynamic.membership_load(batch.where(F.col("kind") == "members").select("file_name", "external_id"))
         members = members.where(F.col("dt").between(s, e))
         rets = (batch.where((F.col("kind") == "returns") & F.col("dt").between(s, e))
                      .select("portfolio_id", "dt", "daily_return").dropDuplicates(["portfolio_id", "dt"]))
-        new_m = self._append_new(members, self.members, ["strategy", "risk_level", "dt", "external_id"])
-        new_r = self._append_new(rets, self.returns, ["portfolio_id", "dt"])
+        new_m = record_batch(members, self.members, ["strategy", "risk_level", "dt", "external_id"], "dt", batch_id)
+        new_r = record_batch(rets, self.returns, ["portfolio_id", "dt"], "dt", batch_id)
         dates = new_m.select("dt").unionByName(new_r.select("dt")).distinct()
         dates = materialise(dates)
         if dates.isEmpty():

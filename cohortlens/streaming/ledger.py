@@ -6,11 +6,11 @@ txn_id restricted to the months the batch touches (copies of a transaction
 share its date, so its month), and the rest is appended.  A replayed batch
 therefore appends nothing twice, however late a row arrives.
 
-Top-up check: the state is the weekly bucket table of ``ledger_weeks`` (one
-row per portfolio, bank number and week).  A batch adds only transactions not
-seen before, merges their buckets into the state, and recomputes the report
-rows of the (portfolio, bank number) groups it touched, for every Monday from
-its earliest transaction date on; other groups' rows are not rewritten.
+Top-up check: the state is the table of deposits and withdrawals seen so far,
+each with its batch.  A batch adds only transactions that no other one brought,
+and recomputes the report rows of the (portfolio, bank number) groups it touched,
+for every Monday from its earliest transaction date on; other groups' rows are not
+rewritten.  A batch stopped at any point is replayed with the same result.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.dates import as_date, date_lit, month_start
 from ..operators import deposits
-from ..plans.storage import append_partitions, materialise, overwrite_partitions, path_exists, replace_rows
+from ..plans.storage import (append_partitions, join_null_safe, materialise, path_exists, read_or_empty, record_batch,
+                             replace_rows)
 from ..sources.tables import SCHEMAS
 from .common import file_stream, run_until_caught_up
 
@@ -33,8 +35,8 @@ def _new_transactions(spark: SparkSession, rows: DataFrame, store: str) -> DataF
     """Rows of ``rows`` (one per txn_id, with a ``month`` column) whose txn_id is not yet in ``store``."""
     if not path_exists(spark, store):
         return rows
-    months = rows.select("month").distinct()
-    seen = spark.read.parquet(store).select("txn_id", "month").join(months, "month", "left_semi")
+    low, high = rows.agg(F.min("month"), F.max("month")).first()
+    seen = spark.read.parquet(store).select("txn_id", "month").where(F.col("month").between(F.lit(low), F.lit(high)))
     return rows.join(seen, ["txn_id", "month"], "left_anti")
 
 
@@ -54,7 +56,7 @@ def txn_stream_ingest(spark: SparkSession, source_dir: str, ledger: str, checkpo
     """Ingest every ledger delivery file of ``source_dir`` into ``ledger``; returns the ledger table."""
     stream = file_stream(spark, source_dir, SCHEMAS["txn"])
     run_until_caught_up(stream, lambda df, _id: ingest_ledger_batch(spark, df, ledger), checkpoint)
-    return spark.read.parquet(ledger).select(*TXN_COLUMNS)
+    return read_or_empty(spark, ledger, StructType([SCHEMAS["txn"][c] for c in TXN_COLUMNS]))
 
 
 class TopupCheckStream:
@@ -68,34 +70,23 @@ class TopupCheckStream:
         self.start, self.end, self.tolerance = start, end, tolerance
         self.min_created, self.min_nav = min_created, min_nav
         self.seen = os.path.join(work_dir, "seen_txn")
-        self.weeks = os.path.join(work_dir, "weeks")
         self.report = os.path.join(work_dir, "report")
 
-    def process(self, batch: DataFrame, _batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         flows = (batch.where(F.col("txn_type").isin("Deposit", "Withdrawal")
                              & (F.col("txn_dt") <= date_lit(self.end)))
                       .dropDuplicates(["txn_id"])
                       .select("txn_id", "portfolio_id", "bank_number", "txn_dt", "txn_type", "amount",
                               month_start(F.col("txn_dt")).alias("month")))
-        fresh = materialise(_new_transactions(spark, flows, self.seen))
+        fresh = record_batch(flows, self.seen, ["txn_id"], "month", batch_id)
         if fresh.isEmpty():
             return
-        append_partitions(fresh, self.seen, ["month"])
-        new_weeks = deposits.ledger_weeks(fresh.select("portfolio_id", "bank_number", "txn_dt",
-                                                       (F.col("txn_type") == "Deposit").alias("is_dep"), "amount"))
         groups = fresh.groupBy("portfolio_id", "bank_number").agg(F.min("txn_dt").alias("_from"))
-        state = self._read_weeks()
-        if state is not None:
-            touched = new_weeks.select("report_date").distinct()
-            merged = deposits.combine_weeks(
-                state.join(touched, "report_date", "left_semi").unionByName(new_weeks))
-        else:
-            merged = new_weeks
-        overwrite_partitions(materialise(merged), self.weeks, ["report_date"], cluster=True)
-        # Recompute the touched groups from their full weekly history.
-        history = self._read_weeks().join(groups.select("portfolio_id", "bank_number"),
-                                          ["portfolio_id", "bank_number"], "left_semi")
+        # Recompute the touched groups from all their flows, which a replayed batch finds unchanged.
+        history = join_null_safe(spark.read.parquet(self.seen), groups, ["portfolio_id", "bank_number"], "left_semi")
+        history = deposits.ledger_weeks(history.select("portfolio_id", "bank_number", "txn_dt",
+                                                       (F.col("txn_type") == "Deposit").alias("is_dep"), "amount"))
         first_touched = groups.agg(F.min("_from")).first()[0]
         start = max(as_date(self.start), first_touched)
         cands = deposits.candidates_from_weeks(history, start, self.end)
@@ -103,17 +94,12 @@ class TopupCheckStream:
         checks = deposits.deposit_check(
             deposits.qualify_candidates(cands, self.portfolio, self.crm_account, navs, self.min_created,
                                         self.min_nav), self.tolerance)
-        checks = checks.join(groups, ["portfolio_id", "bank_number"]).where(
+        checks = join_null_safe(checks, groups, ["portfolio_id", "bank_number"], "inner").where(
             F.col("report_date") >= F.col("_from")).drop("_from")
         checks = materialise(checks)
         replace_rows(spark, checks, self.report, scope=groups, scope_keys=["portfolio_id", "bank_number"],
                      partition_cols=["report_date"], scope_from=("report_date", "_from"), cluster=True)
 
-    def _read_weeks(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.weeks):
-            return None
-        return self.spark.read.parquet(self.weeks)
-
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.report):
             return self.spark.createDataFrame([], deposits.deposit_check(

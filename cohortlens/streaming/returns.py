@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import fold_weekend, month_start
 from ..operators.returns import business_day_returns
-from ..plans.storage import append_partitions, materialise, path_exists, replace_rows
+from ..plans.storage import materialise, path_exists, record_batch, replace_rows
 from ..sources.tables import SCHEMAS, nan_to_null
 from .common import file_stream, run_until_caught_up
 
@@ -28,19 +28,14 @@ class BusinessDayReturnStream:
         self.store = os.path.join(work_dir, "twr_store")
         self.output = os.path.join(work_dir, "business_day_returns")
 
-    def process(self, batch: DataFrame, _batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         rows = (batch.where(F.col("portfolio_id").isNotNull() & F.col("dt").isNotNull())
                      .select("portfolio_id", "dt", nan_to_null("twr"), month_start(F.col("dt")).alias("month"))
                      .dropDuplicates(["portfolio_id", "dt"]))
-        rows = materialise(rows)
-        if path_exists(spark, self.store):
-            seen = spark.read.parquet(self.store).select("portfolio_id", "dt", "month").join(
-                rows.select("month").distinct(), "month", "left_semi")
-            rows = materialise(rows.join(seen, ["portfolio_id", "dt", "month"], "left_anti"))
+        rows = record_batch(rows, self.store, ["portfolio_id", "dt"], "month", batch_id)
         if rows.isEmpty():
             return
-        append_partitions(rows, self.store, ["month"])
         scope = rows.groupBy("portfolio_id").agg(fold_weekend(F.min("dt")).alias("_from"))
         history = spark.read.parquet(self.store).join(scope.select("portfolio_id"), "portfolio_id", "left_semi")
         fresh = business_day_returns(history.select("portfolio_id", "dt", "twr"))
