@@ -39,7 +39,7 @@ class PieceTransducer:
         self.scores = {piece: found.get_score(i) for piece, i in self.ids.items()}
         self.text = {i: piece.replace("▁", " ").encode() for piece, i in self.ids.items()}
         self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
-        self.longest = max(map(len, self.ids))
+        self.ends = {piece[i:] for piece in self.ids for i in range(len(piece))}
         self.follows: dict[tuple[str, str], bool] = {}
         self.units: dict[str, bytes] = {}
 
@@ -54,22 +54,23 @@ class PieceTransducer:
             parts[-best[1]:2 - best[1]] = ["".join(parts[-best[1]:2 - best[1]])]
 
     def _shortest_path(self, unit: str) -> bytes:
-        last = [""]
+        """Ids along the one finite path; ``last`` holds the piece that it takes to each place."""
+        ids, ends, follows, last = self.ids, self.ends, self.follows, [""]
         for end in range(1, len(unit) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece, before = unit[start:end], last[start]
-                if before is None or piece not in self.ids and len(piece) > 1:
-                    continue
-                if before:
-                    free = self.follows.get((before, piece))
+            start, piece = end - 1, unit[end - 1]
+            while True:
+                if piece in ids or start == end - 1:
+                    before = last[start]
+                    free = not before or follows.get((before, piece))
                     if free is None:
-                        free = self.follows[before, piece] = self._apart(before, piece)
-                    if not free:
-                        continue
-                last.append(piece)
-                break
-            else:
-                last.append(None)
+                        free = follows[before, piece] = self._apart(before, piece)
+                    if free:
+                        last.append(piece)
+                        break
+                start -= 1
+                piece = unit[start:end]
+                if start < 0 or piece not in ends:
+                    raise ValueError(f"no path through {unit[:end]!r}")
         path, end = [], len(unit)
         while end:
             path.append(last[end])
