@@ -1,15 +1,10 @@
-"""Date expressions and calendars.
-
-Spark's ``dayofweek`` numbers Sunday 1 and Saturday 7.  Calendars are built by
-``explode(sequence(...))`` from parameters, so their size is known before the
-plan runs and they can be broadcast safely.
-"""
+"""Date expressions. Spark's ``dayofweek`` numbers Sunday 1 and Saturday 7."""
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUNDAY, MONDAY, SATURDAY = 1, 2, 7
@@ -52,45 +47,11 @@ def week_start(dt: Column) -> Column:
     return F.trunc(dt, "week")
 
 
-def is_weekend(dt: Column) -> Column:
-    return F.dayofweek(dt).isin(SATURDAY, SUNDAY)
-
-
 def day_count(start, end) -> int:
     """Number of calendar days in an inclusive range; 0 when start is after end."""
     return max((as_date(end) - as_date(start)).days + 1, 0)
 
 
-def daily_calendar(spark: SparkSession, start, end, name: str = "dt") -> DataFrame:
-    """Every calendar day in ``[start, end]``; empty when start is after end."""
-    if day_count(start, end) == 0:
-        return spark.range(0).select(F.lit(None).cast("date").alias(name)).where(F.lit(False))
-    return spark.range(1).select(
-        F.explode(F.sequence(date_lit(start), date_lit(end), F.expr("INTERVAL 1 DAY"))).alias(name))
-
-
-def monday_calendar(spark: SparkSession, start, end, name: str = "report_date") -> DataFrame:
-    """Mondays in ``[start, end]``."""
-    days = daily_calendar(spark, start, end, name)
-    return days.where(F.dayofweek(name) == MONDAY)
-
-
-def mondays(start, end) -> list[_dt.date]:
-    """Mondays in ``[start, end]`` as Python dates (a parameter list, not data)."""
-    s, e = as_date(start), as_date(end)
-    first = s + _dt.timedelta(days=(7 - s.weekday()) % 7)
-    out = []
-    while first <= e:
-        out.append(first)
-        first += _dt.timedelta(days=7)
-    return out
-
-
-def to_day(value: Column) -> Column:
-    """Text, timestamp or date -> date, reading only the leading ``yyyy-MM-dd`` of text values."""
-    return F.to_date(F.substring(value.cast("string"), 1, 10))
-
-
-def iso_day(value: Column) -> Column:
-    """Date -> ISO text ``yyyy-MM-dd``."""
-    return F.date_format(value, "yyyy-MM-dd")
+def utc_day(moment: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

@@ -16,11 +16,6 @@ _LABEL = r"^(.*) (\S*)$"
 _MEMBER_FILE = r"^members_(.+)_([0-9]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
 
 
-def cohort_label(strategy: Column, risk_level: Column) -> Column:
-    """``"<strategy> <risk level>"``, e.g. ``Core Plus 50``."""
-    return F.concat_ws(" ", strategy, risk_level.cast("string"))
-
-
 def label_strategy(label: Column) -> Column:
     """Everything before the last space of a cohort label."""
     return F.when(label.rlike(_LABEL), F.regexp_extract(label, _LABEL, 1))

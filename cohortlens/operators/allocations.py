@@ -147,6 +147,50 @@ def flatten_allocation_tree(snaps: DataFrame) -> DataFrame:
                                                "name", "value", "weight", "children")
 
 
+def fund_exposure(snaps: DataFrame) -> DataFrame:
+    """Total held, holders and the largest holder's share per snapshot date and fund.
+
+    Funds are the lines without lines of their own, at any depth, by name. A
+    portfolio's lines of one name are summed first.
+    """
+    funds = tree_nodes(snaps).where((F.col("depth") > 0) & (F.col("children") == 0))
+    held = funds.groupBy("snapshot_dt", F.col("name").alias("fund"), "portfolio_id").agg(
+        F.sum(F.coalesce("value", F.lit(0.0))).alias("value"))
+    total = F.sum("value")
+    return held.groupBy("snapshot_dt", "fund").agg(
+        total.alias("total_value"), F.count(F.when(F.col("value") > 0, 1)).alias("holders"),
+        F.when(total != 0, F.max("value") / total).alias("largest_share"))
+
+
+def snapshot_file_summary(records: DataFrame, snapshot_dt=None) -> DataFrame:
+    """Date, record count and unreadable records of each snapshot file, optionally of one date."""
+    if snapshot_dt is not None:
+        records = records.where(snapshot_date(F.col("file_name")) == date_lit(snapshot_dt))
+    return parse_records(records).groupBy("file_name", "snapshot_dt").agg(
+        F.count("*").alias("records"), F.count("reason").alias("invalid"))
+
+
+def rebalancing_trades(snaps: DataFrame, portfolio: DataFrame, id_label: DataFrame) -> DataFrame:
+    """Amount to buy (positive) or sell per class to give each portfolio its model's weights.
+
+    The label ``Model <strategy> <risk level>`` of a portfolio id makes that portfolio
+    the model for all others of the strategy and risk level. Weights are taken from the
+    payloads once, for both sides.
+    """
+    weights = materialise(class_weights(snaps))
+    models = id_label.where(F.col("id_kind") == "portfolio_id").select("label", F.col("id_value").alias("model_id"))
+    label = F.concat(F.lit("Model "), F.col("strategy"), F.lit(" "), F.col("risk_level").cast("string"))
+    followers = portfolio.select("portfolio_id", label.alias("label")).distinct().join(models, "label") \
+        .where(F.col("portfolio_id") != F.col("model_id")).drop("label")
+    targets = weights.select("snapshot_dt", F.col("portfolio_id").alias("model_id"), F.col("classes").alias("target"))
+    rows = weights.join(followers, "portfolio_id").join(targets, ["snapshot_dt", "model_id"]).select(
+        "snapshot_dt", "portfolio_id", "root_value",
+        F.explode(_side_by_side("target", "target_weight", "classes", "weight")).alias("c"))
+    weight, target = (F.coalesce(c, F.lit(0.0)) for c in ("c.weight", "c.target_weight"))
+    return rows.select("snapshot_dt", "portfolio_id", "c.asset_class", weight.alias("weight"),
+                       target.alias("target_weight"), ((target - weight) * F.col("root_value")).alias("trade"))
+
+
 def allocation_tree_consistency(snaps: DataFrame) -> DataFrame:
     """For every node with children: does its value equal the sum of its children's values (to 0.01 each)?"""
     nodes = tree_nodes(snaps).where(F.col("children") > 0)
@@ -226,6 +270,17 @@ def asset_class_weights(snaps: DataFrame) -> DataFrame:
     return out.select("snapshot_dt", "asset_class", "total_value", weight.alias("weight"), "holders")
 
 
+def _side_by_side(first: str, first_weight: str, second: str, second_weight: str) -> Column:
+    """Two arrays of class weights as one array with both weights of every class in either, 0 where absent."""
+    names = F.array_distinct(F.concat(*(F.transform(c, lambda x: x["asset_class"]) for c in (second, first))))
+
+    def lookup(classes, name):
+        hit = F.filter(classes, lambda x: x["asset_class"].eqNullSafe(name))
+        return F.when(F.size(hit) > 0, hit[0]["weight"]).otherwise(F.lit(0.0))
+    return F.transform(names, lambda n: F.struct(n.alias("asset_class"), lookup(F.col(first), n).alias(first_weight),
+                                                 lookup(F.col(second), n).alias(second_weight)))
+
+
 def allocation_drift(snaps: DataFrame) -> DataFrame:
     """Change in each class weight between a portfolio's consecutive snapshot dates.
 
@@ -236,15 +291,8 @@ def allocation_drift(snaps: DataFrame) -> DataFrame:
     w = Window.partitionBy("portfolio_id").orderBy("snapshot_dt")
     paired = cw.select("portfolio_id", "snapshot_dt", "classes", F.lag("snapshot_dt").over(w).alias("prev_dt"),
                        F.lag("classes").over(w).alias("_prev")).where(F.col("prev_dt").isNotNull())
-    names = F.array_distinct(F.concat(F.transform("classes", lambda x: x["asset_class"]),
-                                      F.transform("_prev", lambda x: x["asset_class"])))
-
-    def lookup(arr, name):
-        hit = F.filter(arr, lambda x: x["asset_class"].eqNullSafe(name))
-        return F.when(F.size(hit) > 0, hit[0]["weight"]).otherwise(F.lit(0.0))
-    rows = paired.select("portfolio_id", "prev_dt", "snapshot_dt", F.explode(F.transform(names, lambda n: F.struct(
-        n.alias("asset_class"), lookup(F.col("_prev"), n).alias("prev_weight"),
-        lookup(F.col("classes"), n).alias("weight")))).alias("c"))
+    rows = paired.select("portfolio_id", "prev_dt", "snapshot_dt",
+                         F.explode(_side_by_side("_prev", "prev_weight", "classes", "weight")).alias("c"))
     return rows.select("portfolio_id", "prev_dt", "snapshot_dt", "c.asset_class", "c.prev_weight", "c.weight",
                        (F.col("c.weight") - F.col("c.prev_weight")).alias("drift"))
 
@@ -401,3 +449,37 @@ keys AS (
   WHERE json_type(node) = 'OBJECT'
 )
 SELECT scope, key_name, count(*) AS records FROM keys GROUP BY 1, 2"""
+
+FUND_EXPOSURE_SQL = f"""WITH {_TREE},
+held AS (SELECT snapshot_dt, name AS fund, portfolio_id, sum(coalesce(value, 0)) AS v FROM tree
+         WHERE depth > 0 AND children = 0 GROUP BY 1, 2, 3)
+SELECT snapshot_dt, fund, sum(v) AS total_value, count(*) FILTER (v > 0) AS holders,
+       CASE WHEN sum(v) <> 0 THEN max(v) / sum(v) END AS largest_share
+FROM held GROUP BY 1, 2"""
+
+SNAPSHOT_FILE_SUMMARY_SQL = r"""
+SELECT file_name, CAST(try_strptime(regexp_extract(file_name, 'allocation_(\d{8})_', 1), '%Y%m%d') AS DATE) AS snapshot_dt,
+       count(*) AS records,
+       count(*) FILTER (NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload, '$.resultLine') = 'OBJECT' END, false))
+         AS invalid
+FROM allocation_snapshot GROUP BY 1, 2"""
+
+REBALANCING_TRADES_SQL = f"""WITH {_CLASS_WEIGHTS},
+roots AS (SELECT snapshot_dt, portfolio_id, TRY_CAST(json_extract(root, '$.values[0].rawValue') AS DOUBLE) AS root_value
+          FROM snaps WHERE root_value > 0),
+pairs AS (
+  SELECT r.snapshot_dt, r.portfolio_id, m.portfolio_id AS model_id, r.root_value
+  FROM (SELECT DISTINCT portfolio_id, strategy, risk_level FROM portfolio) p
+  JOIN id_label l ON l.id_kind = 'portfolio_id' AND l.label = 'Model ' || p.strategy || ' ' || p.risk_level
+    AND l.id_value <> p.portfolio_id
+  JOIN roots r ON r.portfolio_id = p.portfolio_id
+  JOIN roots m ON m.portfolio_id = l.id_value AND m.snapshot_dt = r.snapshot_dt),
+sides AS (
+  SELECT p.*, asset_class, coalesce(weight, 0) AS weight, 0 AS target
+  FROM pairs p JOIN cw ON cw.portfolio_id = p.portfolio_id AND cw.snapshot_dt = p.snapshot_dt
+  UNION ALL
+  SELECT p.*, asset_class, 0, coalesce(weight, 0)
+  FROM pairs p JOIN cw ON cw.portfolio_id = p.model_id AND cw.snapshot_dt = p.snapshot_dt)
+SELECT snapshot_dt, portfolio_id, asset_class, sum(weight) AS weight, sum(target) AS target_weight,
+       (sum(target) - sum(weight)) * any_value(root_value) AS trade
+FROM sides GROUP BY 1, 2, 3"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_lit, month_start
 from ..functions.labels import label_risk_level, label_strategy
 from ..session import ensure_checkpoint_dir
-from .returns import BUSINESS_DAY_RETURNS_CTE, business_day_returns, portfolio_monthly_returns
+from .returns import BUSINESS_DAY_RETURNS_CTE, business_day_returns
 
 DEFAULT_CUTOFF = "2022-07-01"
 DEFAULT_START = "2022-07-01"
@@ -143,8 +143,8 @@ def cohort_return_index(daily_means: DataFrame, base: float = 100.0) -> DataFram
                               (F.lit(base) * F.product(1 + F.col("avg_return")).over(w)).alias("index_value"))
 
 
-def asset_weighted_cohort_returns(roster, portfolio, twr, nav, cutoff=DEFAULT_CUTOFF,
-                                  start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def asset_weighted_cohort_returns(roster, portfolio, twr, nav, cutoff=DEFAULT_CUTOFF, start=DEFAULT_START,
+                                  end=DEFAULT_END, eligible: DataFrame | None = None) -> DataFrame:
     """NAV-weighted and equal-weighted mean return per cohort and date.
 
     A portfolio's weight on date d is its NAV on the latest NAV date strictly
@@ -152,7 +152,8 @@ def asset_weighted_cohort_returns(roster, portfolio, twr, nav, cutoff=DEFAULT_CU
     rows of each portfolio (return rows sort first on equal dates), not a range
     join, so it costs one shuffle by portfolio.
     """
-    eligible = eligible_once(roster, portfolio, twr, cutoff)
+    if eligible is None:
+        eligible = eligible_once(roster, portfolio, twr, cutoff)
     pairs = cohort_portfolios(eligible, portfolio)
     pids = pairs.select("portfolio_id").distinct()
     bdr = business_day_returns(twr.join(pids, "portfolio_id", "left_semi"), start, end)
@@ -177,6 +178,17 @@ def asset_weighted_cohort_returns(roster, portfolio, twr, nav, cutoff=DEFAULT_CU
         F.count("weight").alias("weighted_members"))
 
 
+def cohort_report_by_nav_weight(roster: DataFrame, portfolio: DataFrame, twr: DataFrame, nav: DataFrame,
+                                cutoff=DEFAULT_CUTOFF, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The flagship report with the NAV-weighted mean beside the equal-weighted one."""
+    eligible = eligible_once(roster, portfolio, twr, cutoff)
+    means = asset_weighted_cohort_returns(roster, portfolio, twr, nav, cutoff, start, end, eligible)
+    sizes = eligible.groupBy("cohort").agg(F.count("*").alias("member_count"))
+    return means.join(sizes, "cohort").select(
+        "dt", label_strategy(F.col("cohort")).alias("strategy"), label_risk_level(F.col("cohort")).alias("risk_level"),
+        F.col("equal_return").alias("avg_return"), "weighted_return", "member_count")
+
+
 def portfolio_cohorts(portfolio: DataFrame) -> DataFrame:
     """(portfolio_id, strategy, risk_level) of portfolios that have both attributes."""
     return (portfolio.where(F.col("strategy").isNotNull() & F.col("risk_level").isNotNull())
@@ -210,10 +222,6 @@ def approx_cohort_return_quantiles(monthly: DataFrame, portfolio: DataFrame, acc
                       F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
 
 
-def monthly_returns_for_cohorts(twr: DataFrame) -> DataFrame:
-    return portfolio_monthly_returns(business_day_returns(twr))
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) with default parameters.
 # ---------------------------------------------------------------------------
@@ -289,6 +297,10 @@ SELECT cohort, dt, sum(weight * r) / sum(weight) AS weighted_return, avg(r) AS e
        count(weight) AS weighted_members
 FROM ww GROUP BY cohort, dt"""
 
+COHORT_REPORT_BY_NAV_WEIGHT_SQL = f"""WITH weighted AS ({ASSET_WEIGHTED_COHORT_RETURNS_SQL}), report AS ({COHORT_REPORT_SQL})
+SELECT r.*, w.weighted_return
+FROM report r JOIN weighted w ON w.dt = r.dt AND w.cohort = r.strategy || ' ' || r.risk_level"""
+
 _MONTHLY_CTE = f"""{BUSINESS_DAY_RETURNS_CTE},
 monthly AS (
   SELECT portfolio_id, CAST(date_trunc('month', dt) AS DATE) AS month,

@@ -439,6 +439,13 @@ def money_weighted_return(txn: DataFrame, nav: DataFrame, start="2023-01-01", en
     return grouped.groupBy("portfolio_id").applyInPandas(_irr_solver()[1], MWR_SCHEMA)
 
 
+# First and latest deposit per portfolio and bank number among the transactions up to a date.
+DEPOSIT_DATES_QUERY = """
+SELECT portfolio_id, bank_number, min(txn_dt) FILTER (WHERE txn_type = 'Deposit') AS first_deposit_dt,
+       max(txn_dt) FILTER (WHERE txn_type = 'Deposit') AS latest_deposit_dt
+FROM txn WHERE txn_dt <= :reference_date GROUP BY portfolio_id, bank_number"""
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) with default parameters.
 # ---------------------------------------------------------------------------

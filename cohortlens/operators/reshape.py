@@ -37,8 +37,3 @@ def align_series(series: dict[str, DataFrame], index: str = "dt", value: str = "
         raise ValueError("align_series needs at least one series")
     tagged = [df.select(F.col(index), F.lit(name).alias("_label"), F.col(value)) for name, df in series.items()]
     return pivot_cohort_matrix(reduce(DataFrame.unionByName, tagged), list(series), value, "_label", index)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Stack results with the same columns (matched by name)."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

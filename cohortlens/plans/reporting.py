@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import date_lit
-from ..functions.labels import RISK_LEVELS, STRATEGIES
+from ..functions.labels import RISK_LEVELS, STRATEGIES, label_risk_level, label_strategy
 from ..operators import allocations, cohorts, dynamic
+from ..operators.reshape import unpivot_cohort_matrix
 from ..sources.files import (pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv, unpack_roster,
                              write_csv)
-from .storage import materialise, overwrite_partitions, path_exists, read_or_empty
+from .storage import materialise, small_files_packed, overwrite_partitions, path_exists, read_or_empty
 
 COHORT_REPORT_SCHEMA = T.StructType([
     T.StructField("dt", T.DateType()), T.StructField("risk_level", T.IntegerType()),
@@ -29,7 +30,7 @@ COHORT_REPORT_SCHEMA = T.StructType([
 def write_eligible_roster(eligible: DataFrame, path: str) -> None:
     """Write the eligible roster back in the one-column-per-cohort layout (null-padded), with an index column."""
     labels = sorted(r["cohort"] for r in eligible.select("cohort").distinct().collect())
-    write_csv(pack_roster(eligible.select("cohort", "external_id"), labels), path)
+    write_csv(pack_roster(eligible, labels), path, single_file=False)
 
 
 def cohort_eligibility_run(spark: SparkSession, roster: DataFrame, portfolio: DataFrame, twr: DataFrame,
@@ -55,10 +56,30 @@ def cohort_report_run(spark: SparkSession, roster_csv: str, portfolio: DataFrame
     eligible = cohort_eligibility_run(spark, roster, portfolio, twr, out_dir, cutoff)
     report = cohorts.cohort_report(roster, portfolio, twr, cutoff, start, end, eligible=eligible)
     path = os.path.join(out_dir, "cohort_report")
-    write_csv(report, path)
+    write_csv(report, path, order=("strategy", "risk_level", "dt"))
     return spark.read.schema(COHORT_REPORT_SCHEMA).option("header", True).csv(path)
 
 
+def cohort_report_by_nav_weight_run(spark: SparkSession, roster: DataFrame, portfolio: DataFrame, twr: DataFrame,
+                                    nav: DataFrame, out_dir: str) -> DataFrame:
+    """The report with both means, written as a CSV with a header and read back from it."""
+    report = cohorts.cohort_report_by_nav_weight(roster, portfolio, twr, nav)
+    path = os.path.join(out_dir, "cohort_report_by_nav_weight")
+    write_csv(report, path, order=("strategy", "risk_level", "dt"))
+    return spark.read.schema(report.schema).option("header", True).csv(path)
+
+
+def cohort_matrix_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered date by cohort matrix file as one row per filled cell, the cohort label split into its parts.
+
+    The cohorts are whatever columns the file has beside ``dt``.
+    """
+    cells = unpivot_cohort_matrix(read_wide_csv(spark, path))
+    return cells.select(F.to_date("dt").alias("dt"), "cohort", label_strategy(F.col("cohort")).alias("strategy"),
+                        label_risk_level(F.col("cohort")).alias("risk_level"),
+                        F.col("avg_return").cast("double").alias("avg_return"))
+
+
 def membership_run(spark: SparkSession, member_dir: str, out_dir: str) -> DataFrame:
     """Parse a folder of daily member-list files into membership rows partitioned by date.
 
@@ -66,7 +87,8 @@ def membership_run(spark: SparkSession, member_dir: str, out_dir: str) -> DataFr
     """
     # Many small files: list and parse them once, then derive both outputs from the checkpoint.
     parsed = dynamic.parse_member_rows(read_member_list_files(spark, member_dir))
-    parsed = materialise(parsed.coalesce(max(spark.sparkContext.defaultParallelism, 1)))
+    with small_files_packed(spark):
+        parsed = materialise(parsed.coalesce(max(spark.sparkContext.defaultParallelism, 1)))
     dynamic.quarantine_from_parsed(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
     target = os.path.join(out_dir, "membership")
     overwrite_partitions(dynamic.membership_from_parsed(parsed), target, ["dt"], cluster=True)
@@ -74,18 +96,15 @@ def membership_run(spark: SparkSession, member_dir: str, out_dir: str) -> DataFr
         "strategy", "risk_level", "dt", "external_id").schema)
 
 
-def write_cohort_slices(slices: DataFrame, path: str, keys=("strategy", "risk_level", "dt"),
-                       tasks: int | None = None) -> None:
+def write_cohort_slices(slices: DataFrame, path: str, keys=("strategy", "risk_level", "dt")) -> None:
     """Write every cell's contributing rows, partitioned by ``keys`` (by default one folder per cell).
 
     With one folder per cell the write is bound by file creation, not bytes;
     callers with many small cells can pass coarser ``keys`` (e.g. ``("dt",)``),
-    the cell columns staying in the rows.  The shuffle gets an explicit task
-    count (kept by adaptive execution) so partitions are written in parallel.
+    the cell columns staying in the rows.  Rows are brought together by ``keys``;
+    adaptive execution splits a key too large for one task.
     """
-    keys = list(keys)
-    n = tasks or max(slices.sparkSession.sparkContext.defaultParallelism * 4, 1)
-    slices.repartition(n, *keys).write.partitionBy(*keys).parquet(path)
+    slices.hint("rebalance", *keys).write.partitionBy(*keys).parquet(path)
 
 
 def cohort_matrix(cells: DataFrame, value: str, strategies=STRATEGIES, risk_levels=RISK_LEVELS) -> DataFrame:
@@ -115,8 +134,8 @@ def dynamic_cohort_run(spark: SparkSession, member_dir: str, daily_return: DataF
     table = os.path.join(out_dir, "dynamic_cohort_returns")
     result.write.parquet(table)
     result = spark.read.parquet(table)
-    write_csv(cohort_matrix(result, "avg_return").orderBy("dt"), os.path.join(out_dir, "return_matrix"))
-    write_csv(cohort_matrix(result, "row_count").orderBy("dt"), os.path.join(out_dir, "count_matrix"))
+    write_csv(cohort_matrix(result, "avg_return"), os.path.join(out_dir, "return_matrix"), order=("dt",))
+    write_csv(cohort_matrix(result, "row_count"), os.path.join(out_dir, "count_matrix"), order=("dt",))
     return result
 
 
@@ -146,10 +165,5 @@ def write_weekly_reports(checks: DataFrame, target: str, start=None, end=None) -
     return read_or_empty(spark, target, checks.schema)
 
 
-def roster_labels(strategies=STRATEGIES, risk_levels=RISK_LEVELS) -> list[str]:
-    """The cohort labels of the standard grid, ``"<strategy> <risk level>"``."""
-    return [f"{s} {r}" for s in strategies for r in risk_levels]
-
-
-__all__ = ["cohort_report_run", "dynamic_cohort_run", "membership_run", "snapshot_load_run",
+__all__ = ["cohort_report_run", "cohort_report_by_nav_weight_run", "cohort_matrix_rows", "dynamic_cohort_run", "membership_run", "snapshot_load_run",
            "write_weekly_reports", "write_cohort_slices", "cohort_eligibility_run", "write_eligible_roster"]

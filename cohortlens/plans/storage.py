@@ -10,6 +10,7 @@ simply rerun.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,20 +45,35 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+@contextmanager
+def small_files_packed(spark: SparkSession, open_cost: int = 64 * 1024):
+    """Within this block, reads put many small files into one task.
+
+    Spark counts each file as 4 MB on top of its size, which gives thousands of tiny
+    files thousands of tasks.
+    """
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(open_cost))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], cluster: bool = False) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
-    ``cluster`` first shuffles rows by the partition columns so each partition
-    is written by one task as one file -- right for many small partitions
-    (dates, report dates), wrong for a few huge ones.  Nothing is written for
+    ``cluster`` first brings the rows of a partition together, so that small ones
+    (dates, report dates) become one file each; adaptive execution splits large
+    ones over several tasks.  Nothing is written for
     an empty frame into a missing table, so a table folder always holds data
     files once it exists.
     """
     if not path_exists(df.sparkSession, path) and df.isEmpty():
         return
     if cluster:
-        tasks = max(df.sparkSession.sparkContext.defaultParallelism * 4, 1)
-        df = df.repartition(tasks, *partition_cols)
+        df = df.hint("rebalance", *partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 

@@ -17,18 +17,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .functions.dates import as_date
 from .functions.predicates import amounts_as_double
-from .operators import allocations, cohorts, deposits, dynamic, lookups, quality, returns
+from .operators import (allocations, clients, cohorts, deliveries, deposits, dynamic, lookups, quality, restatements,
+                        returns)
 from .plans import loads, reporting
 from .session import work_path
 from .sources.files import write_csv
-from .sources.tables import Tables
+from .sources.sql import sql_query
+from .sources.tables import Tables, table_path
 
 # Default dates of reports whose dates are required arguments.
 PERIOD_START, PERIOD_END = "2022-12-30", "2023-12-29"
 TOPUP_REPORT_DATE = "2023-06-12"
+DEPOSITS_KNOWN_ON = "2023-02-13"
 
-# Reference SQL of the two reports above, at their default dates.
+# Reference SQL of the reports above, at their default dates.
+DEPOSIT_DATES_SQL = deposits.DEPOSIT_DATES_QUERY.replace(":reference_date", f"DATE '{DEPOSITS_KNOWN_ON}'")
 PERIOD_RETURN_SQL = returns.PERIOD_RETURN_SQL_TEMPLATE.format(start=PERIOD_START, end=PERIOD_END)
 TOPUP_CANDIDATES_SQL = deposits.TOPUP_CANDIDATES_SQL_TEMPLATE.format(report_date=TOPUP_REPORT_DATE)
 
@@ -81,6 +86,16 @@ def return_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.return_outliers(business_day_returns(spark, tables_dir), 5.0)
 
 
+def client_factsheet_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Factsheet returns of every portfolio as of 2023-11-30."""
+    return clients.client_factsheet_returns(_t(spark, tables_dir).twr())
+
+
+def client_quarterly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return clients.client_quarterly_statement(t.portfolio(), t.nav(), t.raw("txn"))
+
+
 # --- fixed cohorts -----------------------------------------------------------------------------
 
 def roster_unpack(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +142,19 @@ def asset_weighted_cohort_returns(spark: SparkSession, tables_dir: str) -> DataF
     return cohorts.asset_weighted_cohort_returns(t.roster(), t.portfolio(), t.twr(), t.nav())
 
 
+def cohort_report_by_nav_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort report with equal- and NAV-weighted means; written as a CSV with a header."""
+    t = _t(spark, tables_dir)
+    return reporting.cohort_report_by_nav_weight_run(spark, t.roster(), t.portfolio(), t.twr(), t.nav(),
+                                                     work_path(spark, "cohort_report_by_nav_weight"))
+
+
+def cohort_restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort returns as published each month beside those of today's data."""
+    t = _t(spark, tables_dir)
+    return restatements.cohort_restatement_audit(t.roster(), t.portfolio(), t.twr())
+
+
 def cohort_relative_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_relative_performance(portfolio_monthly_returns(spark, tables_dir),
                                                _t(spark, tables_dir).portfolio())
@@ -243,6 +271,11 @@ def money_weighted_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deposits.money_weighted_return(t.raw("txn"), t.nav(), "2023-01-01", "2023-12-31")
 
 
+def deposit_dates_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest deposit per portfolio and bank number as known on a date, by query text with a named value."""
+    return sql_query(spark, tables_dir, deposits.DEPOSIT_DATES_QUERY, reference_date=as_date(DEPOSITS_KNOWN_ON))
+
+
 # --- lookups --------------------------------------------------------------------------------------
 
 def portfolio_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,6 +346,16 @@ def nav_flow_return_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.nav_flow_return_check(t.nav(), t.twr(), t.raw("txn"))
 
 
+def feed_delivery_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("twr", "nav", "txn", "member_list", "allocation_snapshot")
+    return deliveries.feed_delivery_calendar(*map(_t(spark, tables_dir).raw, names))
+
+
+def unmatched_member_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return deliveries.unmatched_member_ids(t.roster(), t.member_list(), t.id_label(), t.raw("portfolio"))
+
+
 def portfolio_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return quality.portfolio_lifecycle(t.portfolio(), t.twr(), t.nav(), t.raw("txn"))
@@ -369,14 +412,28 @@ def cohort_allocation_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return allocations.cohort_allocation_profile(_snapshots(spark, tables_dir), _t(spark, tables_dir).portfolio())
 
 
+def fund_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return allocations.fund_exposure(_snapshots(spark, tables_dir))
+
+
+def snapshot_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered snapshot file with its records and how many of them can't be read."""
+    return allocations.snapshot_file_summary(_t(spark, tables_dir).allocation_snapshot())
+
+
+def rebalancing_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return allocations.rebalancing_trades(_snapshots(spark, tables_dir), t.portfolio(), t.id_label())
+
+
 # --- loads ----------------------------------------------------------------------------------------
 
 def twr_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean return table written by month; loading twice gives the same table."""
-    return loads.twr_load(spark, _t(spark, tables_dir).raw("twr"), work_path(spark, "twr_load"))
+    return loads.twr_load(spark, spark.read.parquet(table_path(tables_dir, "twr")), work_path(spark, "twr_load"))
 
 
 def portfolio_dim_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the portfolio delivery into an empty dimension table."""
-    return loads.portfolio_dim_refresh(spark, _t(spark, tables_dir).raw("portfolio"),
+    return loads.portfolio_dim_refresh(spark, spark.read.parquet(table_path(tables_dir, "portfolio")),
                                        work_path(spark, "portfolio_dim"))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialise
+
 MEMBER_ID_COLUMN = "0"
 
 
@@ -44,9 +46,15 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
                  .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a report with a header into a new folder; ``single_file`` for small reports opened as one file."""
-    out = df.coalesce(1) if single_file else df
+def write_csv(df: DataFrame, path: str, single_file: bool = True, order: tuple[str, ...] = ()) -> None:
+    """Write a report with a header into a new folder; ``single_file`` for small reports opened as one file.
+
+    The report itself is still computed in parallel; one task only sorts the finished
+    rows by ``order`` and writes them.
+    """
+    out = df.repartition(1) if single_file else df
+    if order:
+        out = out.sortWithinPartitions(*order)
     (out.write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
@@ -68,11 +76,18 @@ def pack_roster(pairs: DataFrame, cohorts: list[str]) -> DataFrame:
 
     ``cohorts`` is the list of labels to lay out as columns (a cohort without
     members still gets an empty column).  The row index column is ``index``.
+    Ids are dealt to ranges and numbered within each; the sizes of the ranges
+    before it are then added, so a large cohort is not numbered by one task.
     """
-    w = Window.partitionBy("cohort").orderBy("external_id")
-    ranked = pairs.select("cohort", "external_id", (F.row_number().over(w) - 1).alias("index"))
-    wide = ranked.groupBy("index").pivot("cohort", cohorts).agg(F.first("external_id"))
-    return wide.orderBy("index")
+    dealt = materialise(pairs.select("cohort", "external_id").repartitionByRange("cohort", "external_id")
+                             .withColumn("range", F.spark_partition_id()))
+    before = Window.partitionBy("cohort").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("cohort", "range").agg(F.count("*").alias("size")).select(
+        "cohort", "range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("cohort", "range").orderBy("external_id"))
+    ranked = dealt.withColumn("place", place).join(offsets, ["cohort", "range"]).select(
+        "cohort", "external_id", (F.col("offset") + F.col("place") - 1).alias("index"))
+    return ranked.groupBy("index").pivot("cohort", cohorts).agg(F.first("external_id"))
 
 
 def snapshot_file_glob(snapshot_dt=None) -> str:
@@ -93,9 +108,10 @@ def read_snapshot_files(spark: SparkSession, folder: str, snapshot_dt=None) -> D
 
     With ``snapshot_dt`` only files whose name holds that date are listed (a
     glob on the name, so other dates are never opened).  Gzip files are not
-    splittable, so parallelism is one task per file.
+    splittable, so parallelism is one task per file.  A file that is not JSON comes
+    back as one record without a payload, which loads quarantine under its name.
     """
     pattern = snapshot_file_glob(snapshot_dt)
-    df = (spark.read.schema(SNAPSHOT_RECORD_SCHEMA).option("multiLine", True).option("mode", "FAILFAST")
+    df = (spark.read.schema(SNAPSHOT_RECORD_SCHEMA).option("multiLine", True)
                .option("pathGlobFilter", pattern).json(folder))
     return df.select(source_file_name().alias("file_name"), "portfolio_id", "payload")

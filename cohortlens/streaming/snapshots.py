@@ -46,7 +46,7 @@ class SnapshotStream:
 
 def snapshot_stream_load(spark: SparkSession, source_dir: str, work_dir: str, checkpoint: str) -> DataFrame:
     """Load every snapshot file landing in ``source_dir``; returns the upserted snapshot table."""
-    stream = file_stream(spark, source_dir, SNAPSHOT_RECORD_SCHEMA, fmt="json", multiLine=True, mode="FAILFAST",
+    stream = file_stream(spark, source_dir, SNAPSHOT_RECORD_SCHEMA, fmt="json", multiLine=True,
                          pathGlobFilter="*.json.gz")
     stream = stream.select(source_file_name().alias("file_name"), "portfolio_id", "payload")
     job = SnapshotStream(spark, work_dir)

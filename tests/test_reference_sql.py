@@ -4,11 +4,14 @@ import pytest
 
 from cohortlens import reports as R
 from cohortlens.operators import allocations as A
+from cohortlens.operators import clients as CL
 from cohortlens.operators import cohorts as C
+from cohortlens.operators import deliveries as DL
 from cohortlens.operators import deposits as D
 from cohortlens.operators import dynamic as DY
 from cohortlens.operators import lookups as L
 from cohortlens.operators import quality as Q
+from cohortlens.operators import restatements as RS
 from cohortlens.operators import returns as RT
 from cohortlens.plans import loads as LD
 from tests.support import assert_same_rows, duck
@@ -76,6 +79,16 @@ CASES = [
     (R.cohort_allocation_profile, A.COHORT_ALLOCATION_PROFILE_SQL),
     (R.twr_load, LD.TWR_LOAD_SQL),
     (R.portfolio_dim_refresh, LD.PORTFOLIO_DIM_REFRESH_SQL),
+    (R.client_factsheet_returns, CL.CLIENT_FACTSHEET_RETURNS_SQL),
+    (R.client_quarterly_statement, CL.CLIENT_QUARTERLY_STATEMENT_SQL),
+    (R.cohort_report_by_nav_weight, C.COHORT_REPORT_BY_NAV_WEIGHT_SQL),
+    (R.cohort_restatement_audit, RS.COHORT_RESTATEMENT_AUDIT_SQL),
+    (R.feed_delivery_calendar, DL.FEED_DELIVERY_CALENDAR_SQL),
+    (R.unmatched_member_ids, DL.UNMATCHED_MEMBER_IDS_SQL),
+    (R.fund_exposure, A.FUND_EXPOSURE_SQL),
+    (R.snapshot_file_summary, A.SNAPSHOT_FILE_SUMMARY_SQL),
+    (R.rebalancing_trades, A.REBALANCING_TRADES_SQL),
+    (R.deposit_dates_asof, R.DEPOSIT_DATES_SQL),
 ]
 
 IDS = [fn.__name__ for fn, _ in CASES]
@@ -92,7 +105,10 @@ ODD = ["business_day_returns", "cohort_report_from_table", "cohort_eligibility",
        "flatten_allocation_tree", "snapshot_load_from_table", "twr_quality_report", "nav_matrix",
        "external_to_internal_id", "internal_to_external_id", "net_flow_rollup", "monthly_net_flows",
        "declared_assets_breach", "payload_key_inventory", "allocation_tree_consistency", "period_return",
-       "max_drawdown", "eligible_returns", "member_universe", "twr_daily_consistency", "nav_gap_report"]
+       "max_drawdown", "eligible_returns", "member_universe", "twr_daily_consistency", "nav_gap_report",
+       "client_factsheet_returns", "client_quarterly_statement", "cohort_report_by_nav_weight",
+       "cohort_restatement_audit", "feed_delivery_calendar", "unmatched_member_ids", "fund_exposure",
+       "snapshot_file_summary", "rebalancing_trades", "deposit_dates_asof"]
 
 
 @pytest.mark.parametrize("report,sql", [c for c in CASES if c[0].__name__ in ODD],
