@@ -101,10 +101,11 @@ def write_cohort_slices(slices: DataFrame, path: str, keys=("strategy", "risk_le
 
     With one folder per cell the write is bound by file creation, not bytes;
     callers with many small cells can pass coarser ``keys`` (e.g. ``("dt",)``),
-    the cell columns staying in the rows.  Rows are brought together by ``keys``;
-    adaptive execution splits a key too large for one task.
+    the cell columns staying in the rows.  The shuffle gets an explicit task
+    count (kept by adaptive execution) so partitions are written in parallel.
     """
-    slices.hint("rebalance", *keys).write.partitionBy(*keys).parquet(path)
+    tasks = max(slices.sparkSession.sparkContext.defaultParallelism * 4, 1)
+    slices.repartition(tasks, *keys).write.partitionBy(*keys).parquet(path)
 
 
 def cohort_matrix(cells: DataFrame, value: str, strategies=STRATEGIES, risk_levels=RISK_LEVELS) -> DataFrame:
