@@ -17,6 +17,7 @@ from .documents import read_table
 NEIGHBOURS = 16
 LAYER_SHARE = 16
 BEAM = 32
+DESCENT = 4
 AUDITED = 64
 LEAST_RECALL = 0.99
 TOGETHER = 256
@@ -79,7 +80,8 @@ class Graph:
         for depth, (size, links) in enumerate(self.layers):
             if not (links >= 0).any():
                 continue
-            width = beam if depth == len(self.layers) - 1 else min(beam, BEAM)
+            # upper layers only lead to a place to start from
+            width = beam if depth == len(self.layers) - 1 else min(beam, DESCENT)
             ids, similar = self._walk(queries, ids, similar, links, size, width)
         return ids, similar
 
