@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import io
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ DESCENT = 4
 AUDITED = 64
 LEAST_RECALL = 0.99
 TOGETHER = 256
+GROUP_NUMBERS = 1 << 25
+PART_BYTES = 8 << 20
 
 
 class Graph:
@@ -31,9 +33,12 @@ class Graph:
     that are not near each other, so that a tight group stays reachable.
     """
 
-    def __init__(self, points: np.ndarray):
+    def __init__(self, points: np.ndarray, layers: list[np.ndarray] | None = None):
+        """Build the graph, or take the links of each layer from one built before."""
         self.points = points.astype(np.float32)
-        self.layers: list[tuple[int, np.ndarray]] = []
+        self.layers: list[tuple[int, np.ndarray]] = [(len(links), links) for links in layers or []]
+        if layers:
+            return
         sizes = [len(points)]
         while sizes[-1] > 4 * LAYER_SHARE:
             sizes.append(sizes[-1] // LAYER_SHARE)
@@ -165,10 +170,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 100_
     with nothing; nor are vectors of different size. A null ``vec_id`` stays null and is
     linked with nothing. Rows that share a ``vec_id`` count each on their own.
 
-    Equal vectors are taken together first. The distinct ones are dealt out to shards,
-    at least ``shards`` and at most about ``shard_rows`` rows each; each shard builds a
-    hierarchical small-world graph, and every vector queries every shard in blocks. Of
-    the links found, a block passes on counts and one link to each group in the shard.
+    Equal vectors are taken together first. The distinct ones of a size are dealt out to
+    shards, at least ``shards`` and of about ``shard_rows`` rows at most, fewer if vectors
+    are long. Each shard's hierarchical small-world graph is built once and stored. Every
+    vector queries every shard, in blocks that are bounded like shards, so a task holds
+    one graph and one block however large the table is. Of the links found, a block
+    passes on counts and one link from each vector to the smallest one of its group.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     numbers = F.col("embedding").cast("array<double>")
@@ -177,52 +184,61 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 100_
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(fit, numbers).alias("embedding"))
     distinct = rows.dropna().groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")) \
         .withColumn("width", F.size("embedding")).checkpoint()
-    shards = max(shards, math.ceil(distinct.count() / shard_rows))
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards))
-    held = distinct.withColumn("shard", shard).withColumn("block", F.lit(-1).cast("long"))
-    asked = distinct.withColumn("block", shard).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                                                             F.lit(shards - 1).cast("long"))))
-
-    def unit(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        points = np.array(table.column("embedding").to_pylist(), np.float64)
-        points /= np.abs(points).max(axis=1, keepdims=True)
-        return table.column("id").to_numpy(), points / np.linalg.norm(points, axis=1, keepdims=True)
-
-    def ask(_: tuple, nodes: pa.Table, queries: pa.Table) -> pa.Table:
-        """Build the shard's graph, group its own nodes, and look up all queries."""
-        if not nodes.num_rows or not queries.num_rows:
-            return pa.table({c: pa.array([], pa.int64()) for c in ("id", "n_links", "other")})
+    most = F.least(F.lit(shard_rows), F.greatest(F.lit(1), F.floor(F.lit(GROUP_NUMBERS) / F.col("width"))))
+    sizes = distinct.groupBy("width").count().select("width", F.ceil(F.col("count") / most).alias("blocks")) \
+        .withColumn("shards", F.greatest(F.lit(shards).cast("long"), "blocks"))
+    dealt = distinct.join(F.broadcast(sizes), "width")
+
+    def unit(table: pa.Table) -> np.ndarray:
+        points = table.column("embedding").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        points = points / np.abs(points).max(axis=1, keepdims=True)
+        return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+    def build(key: tuple, nodes: pa.Table) -> pa.Table:
+        """The shard's graph with its vectors, as bytes in parts."""
         nodes = nodes.sort_by("id")
         nodes = nodes.take(pa.array(np.random.default_rng(0).permutation(nodes.num_rows)))
-        ids, points = unit(nodes)
-        copies, graph = nodes.column("copies").to_numpy(), Graph(points)
-        query_ids, wanted = unit(queries)
-        query, node = matches(graph, points, wanted, least)
-        place = np.full(len(query_ids), -1)
-        order = np.argsort(ids)
-        at = np.minimum(np.searchsorted(ids[order], query_ids), len(ids) - 1)
-        here = ids[order][at] == query_ids
-        place[here] = order[at[here]]
-        other = place[query] != node
+        points, sink = unit(nodes), io.BytesIO()
+        np.savez(sink, nodes.column("id").to_numpy(), nodes.column("copies").to_numpy(), points,
+                 *(links for _, links in Graph(points).layers))
+        data = sink.getvalue()
+        parts = [data[i:i + PART_BYTES] for i in range(0, len(data), PART_BYTES)]
+        same = [pa.array([k.as_py()] * len(parts), t) for k, t in zip(key, (pa.int32(), pa.int64(), pa.int64()))]
+        return pa.table([*same, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
+                        names=["width", "shard", "blocks", "part", "data"])
+
+    def ask(graph: pa.Table, queries: pa.Table) -> pa.Table:
+        """Look up a block of queries in a shard, and group all vectors that these links join."""
+        if not graph.num_rows or not queries.num_rows:
+            return pa.table({c: pa.array([], pa.int64()) for c in ("id", "n_links", "other")})
+        stored = np.load(io.BytesIO(b"".join(graph.sort_by("part").column("data").to_pylist())))
+        ids, copies, points, *layers = (stored[name] for name in stored.files)
+        query_ids = queries.column("id").to_numpy()
+        query, node = matches(Graph(points, layers), points, unit(queries), least)
+        other = query_ids[query] != ids[node]
         query, node = query[other], node[other]
-        group, inside = ids.copy(), place[query] >= 0
-        a, b = place[query[inside]], node[inside]
+        every, place = np.unique(np.r_[query_ids[query], ids[node]], return_inverse=True)
+        a, b = place[:len(query)], place[len(query):]
+        n_links = np.zeros(len(every), np.int64)
+        np.add.at(n_links, a, copies[node])
+        group = np.arange(len(every))
         while True:
             before = group.copy()
             np.minimum.at(group, a, before[b])
             np.minimum.at(group, b, before[a])
+            group = group[group]
             if (group == before).all():
                 break
-        links = np.unique(np.stack([query, group[node]], axis=1), axis=0) if len(query) else np.zeros((0, 2), np.int64)
-        total = np.bincount(query, copies[node], len(query_ids)).astype(np.int64)
-        first = np.r_[True, links[1:, 0] != links[:-1, 0]][:len(links)]
-        grouped = np.stack([ids, group], axis=1)[group != ids]
-        return pa.table({"id": np.r_[query_ids[links[:, 0]], grouped[:, 0]],
-                         "n_links": np.r_[np.where(first, total[links[:, 0]], 0), np.zeros(len(grouped), np.int64)],
-                         "other": np.r_[links[:, 1], grouped[:, 1]]})
-
-    found = held.groupBy("width", "shard").cogroup(asked.groupBy("width", "shard")).applyInArrow(
-        lambda key, nodes, queries: ask(key, nodes, queries), "id long, n_links long, other long").checkpoint()
+        return pa.table({"id": every, "n_links": n_links, "other": every[group]})
+
+    shard = F.pmod(F.xxhash64("id"), F.col("shards"))
+    graphs = dealt.withColumn("shard", shard).groupBy("width", "shard", "blocks").applyInArrow(
+        lambda key, nodes: build(key, nodes), "width int, shard long, blocks long, part int, data binary").checkpoint()
+    held = graphs.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    asked = dealt.select("width", "id", "embedding", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"))
+    found = held.groupBy("width", "shard", "block").cogroup(asked.groupBy("width", "shard", "block")).applyInArrow(
+        lambda graph, queries: ask(graph, queries), "id long, n_links long, other long").checkpoint()
     groups = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     known = distinct.join(found.groupBy("id").agg(F.sum("n_links").alias("n")), "id", "left").join(groups, "id", "left") \
         .select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

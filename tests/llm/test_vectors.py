@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from cohortlens.llm import vectors as module
 from cohortlens.llm.vectors import near_vectors
 
 
@@ -32,5 +33,20 @@ def test_links_match_all_pairs(spark):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_no_task_holds_more_than_a_shard_and_a_block(spark, monkeypatch):
+    look_up = module.matches
+
+    def bounded(graph, exact, queries, least):
+        assert len(exact) <= 150 and len(queries) <= 150
+        return look_up(graph, exact, queries, least)
+
+    monkeypatch.setattr(module, "matches", bounded)
+    points = np.random.default_rng(4).normal(size=(800, 8))
+    points[400:] = points[:400] * 2 + 0.001
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_vectors(table, least=0.9999, shard_rows=100, shards=2).collect()}
+    assert all(got[i].component_id == got[i + 400].component_id == i and got[i].n_links == 1 for i in range(400))
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
