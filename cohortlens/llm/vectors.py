@@ -129,35 +129,50 @@ class Graph:
         return np.where(ids == size, -1, ids), similar
 
 
-def matches(graph: Graph, exact: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def probes(exact: np.ndarray, least: float) -> np.ndarray:
+    """Made-up vectors, each just near enough to one of ``exact`` to match it."""
+    near = exact[::max(1, len(exact) // AUDITED)]
+    aside = np.random.default_rng(1).normal(size=near.shape)
+    aside -= np.einsum("ij,ij->i", aside, near)[:, None] * near
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    cosine = least + 0.01 * (1 - least)
+    return cosine * near + np.sqrt(1 - cosine * cosine) * aside
+
+
+def matches(graph: Graph, exact: np.ndarray, queries: np.ndarray, own: np.ndarray,
+            least: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, node) pairs with a cosine of ``least`` or more.
 
-    The beam of a query is doubled while all of it matches. All beams are doubled until
-    an audit, some queries compared with every node, finds nearly all matches.
+    ``own`` is the node that a query itself is, or -1; the two are no pair. The beam of
+    a query is doubled while all of it matches. All beams are doubled until an audit
+    finds nearly all matches. It compares some queries with every node, and as many
+    made-up ones that have a match, so that it also tells where matches are rare.
     """
-    coarse, beam = queries.astype(np.float32), BEAM
-    audited = np.arange(0, len(queries), max(1, len(queries) // AUDITED))
-    truth = (queries[audited] @ exact.T >= least).sum(axis=1)
-
-    def look(rows: np.ndarray, beam: int) -> tuple[list, list]:
-        asked, found = [], []
-        for low in range(0, len(rows), TOGETHER):
-            part, width = rows[low:low + TOGETHER], beam
+    some = np.arange(0, len(queries), max(1, len(queries) // AUDITED))
+    made = probes(exact, least)
+    audited, audited_own = np.r_[queries[some], made], np.r_[own[some], np.full(len(made), -1)]
+    truth = audited @ exact.T >= least
+    truth[np.flatnonzero(audited_own >= 0), audited_own[audited_own >= 0]] = False
+
+    def look(queries: np.ndarray, own: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        coarse, asked, found = queries.astype(np.float32), [], []
+        for low in range(0, len(queries), TOGETHER):
+            part, width = np.arange(low, min(len(queries), low + TOGETHER)), beam
             while len(part):
                 ids, similar = graph.search(coarse[part], min(width, len(exact)))
                 full = (similar.min(axis=1) >= least - 1e-4) & (width < len(exact))
                 i, j = np.nonzero((similar >= least - 1e-4) & (ids >= 0) & ~full[:, None])
                 node = ids[i, j]
-                true = np.einsum("ij,ij->i", queries[part[i]], exact[node]) >= least
+                true = (np.einsum("ij,ij->i", queries[part[i]], exact[node]) >= least) & (node != own[part[i]])
                 asked.append(part[i[true]])
                 found.append(node[true])
                 part, width = part[full], 2 * width
-        return asked, found
+        return np.concatenate(asked), np.concatenate(found)
 
-    while beam < len(exact) and sum(map(len, look(audited, beam)[0])) < LEAST_RECALL * truth.sum():
+    beam = BEAM
+    while beam < len(exact) and len(look(audited, audited_own, beam)[0]) < LEAST_RECALL * truth.sum():
         beam *= 2
-    asked, found = look(np.arange(len(queries)), beam)
-    return np.concatenate(asked), np.concatenate(found)
+    return look(queries, own, beam)
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 100_000, shards: int = 6) -> DataFrame:
@@ -214,9 +229,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 100_
         stored = np.load(io.BytesIO(b"".join(graph.sort_by("part").column("data").to_pylist())))
         ids, copies, points, *layers = (stored[name] for name in stored.files)
         query_ids = queries.column("id").to_numpy()
-        query, node = matches(Graph(points, layers), points, unit(queries), least)
-        other = query_ids[query] != ids[node]
-        query, node = query[other], node[other]
+        order = np.argsort(ids)
+        at = order[np.minimum(np.searchsorted(ids[order], query_ids), len(ids) - 1)]
+        query, node = matches(Graph(points, layers), points, unit(queries), np.where(ids[at] == query_ids, at, -1), least)
         every, place = np.unique(np.r_[query_ids[query], ids[node]], return_inverse=True)
         a, b = place[:len(query)], place[len(query):]
         n_links = np.zeros(len(every), np.int64)

@@ -36,9 +36,9 @@ def test_links_match_all_pairs(spark):
 def test_no_task_holds_more_than_a_shard_and_a_block(spark, monkeypatch):
     look_up = module.matches
 
-    def bounded(graph, exact, queries, least):
+    def bounded(graph, exact, queries, own, least):
         assert len(exact) <= 150 and len(queries) <= 150
-        return look_up(graph, exact, queries, least)
+        return look_up(graph, exact, queries, own, least)
 
     monkeypatch.setattr(module, "matches", bounded)
     points = np.random.default_rng(4).normal(size=(800, 8))
@@ -48,5 +48,22 @@ def test_no_task_holds_more_than_a_shard_and_a_block(spark, monkeypatch):
     assert all(got[i].component_id == got[i + 400].component_id == i and got[i].n_links == 1 for i in range(400))
 
 
+def test_beams_widen_where_matches_are_rare():
+    """A search that finds little but the query itself must not pass the audit."""
+    points = np.random.default_rng(5).normal(size=(1000, 16))
+    points[1] = points[0] + 0.01
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+
+    class Poor(module.Graph):
+        def search(self, queries, beam):
+            similar = queries @ self.points.T
+            near = np.argsort(-similar, axis=1)[:, :beam]
+            value = np.take_along_axis(similar, near, 1)
+            return np.where((value > 0.9999) | (beam > 100), near, -1), value
+
+    query, node = module.matches(Poor(points, [np.zeros((1000, 1), int)]), points, points, np.arange(1000), 0.95)
+    assert {(0, 1), (1, 0)} <= set(zip(query.tolist(), node.tolist())) and (query != node).all()
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
