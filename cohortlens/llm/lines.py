@@ -41,8 +41,8 @@ def repeated_in_row(keys: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.n
     return often, again
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", most_documents: int = 1000, least_words: int = 20,
-                        least_share: float = 0.2) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, host: str = "source", most_documents: int = 10, least_words: int = 20,
+                        least_share: float = 0.2, most_share: float = 0.1) -> DataFrame:
     """``docs`` with base measures, a verdict, and ``kept_text`` without lines that the host repeats.
 
     Base measures: ``n_words``; ``word_chars``, code points in words; ``n_symbols``,
@@ -51,8 +51,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", most_documents: i
     ``base_failed``: fewer than ``least_words`` words, or over 30 % of them repeated.
 
     Lines are then compared across documents: in lower case, with white space evened
-    out. A line that more than ``most_documents`` documents of one host hold goes from
-    all of them but that with the smallest ``doc_id``, so one copy of everything stays.
+    out. A line that more than ``most_share`` of a host's documents hold goes from all of
+    them but that with the smallest ``doc_id``, so one copy of everything stays. Lines in
+    ``most_documents`` documents or fewer stay, as a share says little about a tiny host.
     ``n_common_words`` counts the words that go. A document is depleted if less than
     ``least_share`` of its words is left. ``kept`` is false if it is, or if it failed.
 
@@ -64,15 +65,23 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", most_documents: i
     buckets = bucket_count(docs, LINES_PER_BYTE)
     packed = pack(docs)
 
+    def host_keys(rows: pa.Table) -> np.ndarray:
+        """Hash of each document's host."""
+        named = pc.binary_join_element_wise("host", rows.column(host).cast(pa.string()), " ")
+        names = text_of(pc.fill_null(named, "none"))
+        return mix(between(running(BYTE[names.data]), names.offsets[:-1], names.offsets[1:]))
+
     def line_keys(rows: pa.Table, text: Text, words: Words, first: np.ndarray) -> np.ndarray:
         """Hash of each line's words together with the host."""
         hashes = running(word_hashes(lower_ascii(text), words))
-        named = pc.binary_join_element_wise("host", rows.column(host).cast(pa.string()), " ")
-        names = text_of(pc.fill_null(named, "none"))
-        hosts = between(running(BYTE[names.data]), names.offsets[:-1], names.offsets[1:])
-        return mix(between(hashes, first, np.r_[first[1:], len(words.start)]) + hosts[words.row[first]])
+        return mix(between(hashes, first, np.r_[first[1:], len(words.start)]) + host_keys(rows)[words.row[first]])
+
+    def post_hosts(rows: pa.Table, _: None) -> Keys:
+        keys, counts = np.unique(host_keys(rows), return_counts=True)
+        return Keys(keys, counts)
 
-    def post(rows: pa.Table, _: None) -> Keys:
+    def post(rows: pa.Table, hosts: Keys) -> Keys:
+        """Each line once per document, with the number of documents that may hold it."""
         text = text_of(rows.column("text"))
         words = words_of(text)
         first, _, _ = line_starts(text, words)
@@ -80,10 +89,12 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", most_documents: i
         order = np.lexsort((row, keys))
         keys, row = keys[order], row[order]
         once = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])]) if len(keys) else order
-        keys, ids = keys[once], document_ids(rows)[row[once]]
+        keys, row = keys[once], row[once]
+        ids, size = document_ids(rows)[row], hosts.counts[np.searchsorted(hosts.keys, host_keys(rows))][row]
+        most = np.maximum(most_documents, np.floor(most_share * size)).astype(np.uint32)
         cuts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
         return Keys(keys[cuts], np.diff(np.r_[cuts, len(keys)]),
-                    np.minimum.reduceat(ids, cuts) if len(cuts) else ids)
+                    np.minimum.reduceat(ids, cuts) if len(cuts) else ids, most[cuts])
 
     def judge(rows: pa.Table, common: Keys) -> dict[str, pa.Array]:
         n, text = rows.num_rows, text_of(rows.column("text"))
@@ -124,7 +135,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", most_documents: i
             "n_common_words": pa.array(common_words), "kept_text": column,
         }
 
-    common = totals(packed, post, lambda own, total: total.counts > most_documents, buckets)
+    hosts = totals(packed, post_hosts, lambda own, total: total.counts, buckets)
+    common = totals(packed, post, lambda own, total: total.counts > own.expected, buckets, answers=hosts)
     return finish(packed, common, judge, docs.schema, MEASURES)
 
 

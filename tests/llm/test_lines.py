@@ -54,5 +54,14 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert [r.doc_id for r in apply_quality_rules(docs, most_documents=4).where("kept").collect()] == [0]
 
 
+def test_common_lines_are_judged_by_the_size_of_their_host(spark):
+    """One line in 15 documents: a third of the small host, a twentieth of the large one."""
+    rows = [(i, f"own {i}" + "\nshared line" * (i % 300 < 15), "small" if i < 45 else "large")
+            for i in [*range(45), *range(300, 600)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = apply_quality_rules(docs).where("n_common_words > 0").collect()
+    assert sorted(r.doc_id for r in got) == list(range(1, 15))
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
