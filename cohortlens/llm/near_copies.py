@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,6 @@ from .documents import LARGEST, read_documents
 from .hashing import between, lower_ascii, mix, powers, running, text_of, windows, word_hashes, words_of
 
 COORDINATES = 64
-LISTED = 8
-ENOUGH = 40
 LONGEST_LIST = 4096
 FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 FOUND = "doc_id long, block long, n_shingles long, same long, sketch binary, postings array<long>"
@@ -47,6 +46,22 @@ def signatures(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(keys * factor, bounds[:-1]) for factor in FACTORS], axis=1)
 
 
+def listed_and_enough(percent: int) -> tuple[int, int]:
+    """How many coordinates to list documents under, and how many must agree in a pair.
+
+    Each agrees with a chance of ``percent`` % or more if two documents are linked. Lists
+    miss fewer than one link in a million, the count fewer than five.
+    """
+    share, missed, enough = percent / 100, 0.0, 0
+    listed = next((k for k in range(1, COORDINATES) if (1 - share) ** k < 1e-6), COORDINATES)
+    while enough < COORDINATES:
+        missed += comb(COORDINATES, enough) * share ** enough * (1 - share) ** (COORDINATES - enough)
+        if missed >= 5e-6:
+            break
+        enough += 1
+    return listed, enough
+
+
 def runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
     """Where rows begin and end that agree in all of the sorted columns."""
     new = np.zeros(len(columns[0]) + 1, bool)
@@ -57,8 +72,8 @@ def runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(cuts[:-1], cuts[1:])
 
 
-def colliding(sketches: np.ndarray, postings: np.ndarray, coordinate: int) -> np.ndarray:
-    """Which documents of a list have another there that agrees in enough coordinates.
+def colliding(sketches: np.ndarray, postings: np.ndarray, coordinate: int, enough: int) -> np.ndarray:
+    """Which documents of a list have another there that agrees in ``enough`` coordinates.
 
     A pair counts in the first list that both are in, and is skipped in later ones.
     """
@@ -69,7 +84,7 @@ def colliding(sketches: np.ndarray, postings: np.ndarray, coordinate: int) -> np
         same = np.zeros((len(sketches[part]), n), np.uint8)
         for k in range(COORDINATES):
             same += sketches[part, None, k] == sketches[None, :, k]
-        match = same >= ENOUGH
+        match = same >= enough
         for k in range(coordinate):
             match &= postings[part, None, k] != postings[None, :, k]
         match[np.arange(len(match)), np.arange(low, low + len(match))] = False
@@ -122,10 +137,11 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle: int = 5) -> DataFra
 
     The method is an inverted join on signatures. Documents with equal sets are taken
     together first. A signature has 64 coordinates, each the least shingle in an order
-    of its own. Every document is listed under the values of its first 8 coordinates:
-    a prefix that two linked documents miss with a chance below one in a million. Lists
-    of one are dropped. In the others collisions over all coordinates are counted, and
-    pairs below 40 of 64 are skipped, which again loses fewer than one link in 100,000.
+    of its own. Every document is listed under the values of its first coordinates (8 at
+    85 %): a prefix that two linked documents miss with a chance below one in a million.
+    Lists of one are dropped. In the others collisions over all coordinates are counted,
+    and pairs with too few (below 40 of 64 at 85 %) are skipped, which again loses fewer
+    than one link in 100,000.
     What remains is compared on the full sets. A long list is dealt out to cells of
     bounded size that cover each pair; a cell tells each document only the first one
     that its links lead to, never all pairs.
@@ -134,6 +150,7 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle: int = 5) -> DataFra
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LARGEST)).alias("doc_id"), "text")
     packed = pack(docs)
+    prefix, enough = listed_and_enough(percent)
 
     def sign(key: tuple, block: pa.Table) -> pa.Table:
         rows = unpack(block)
@@ -146,7 +163,7 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle: int = 5) -> DataFra
             starts = np.r_[bounds[:-1][some], len(keys)]
             sketch = signatures(keys, starts)
             same = mix(np.add.reduceat(mix(keys), starts[:-1]) + size[some].astype(np.uint64))
-        listed = mix(sketch[:, :LISTED] + powers(LISTED + 1)[1:LISTED + 1])
+        listed = mix(sketch[:, :prefix] + powers(prefix + 1)[1:prefix + 1])
         short = (mix(sketch) >> np.uint64(48)).astype(np.uint16)
         full = np.full(rows.num_rows, -1)
         full[some] = np.arange(n)
@@ -183,7 +200,7 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle: int = 5) -> DataFra
         found = np.zeros(len(cell), bool)
         for a, b in runs(cell):
             if b - a > 1:
-                found[a:b] = colliding(sketch[a:b], postings[a:b], int(coordinate[a]))
+                found[a:b] = colliding(sketch[a:b], postings[a:b], int(coordinate[a]), enough)
         return rows.select(["block", "doc_id", "cell"]).filter(pa.array(found))
 
     matches = (cells.join(sets.select("doc_id", "block", "sketch", "postings"), "doc_id").select("*", bundle)

@@ -7,7 +7,7 @@ import pytest
 
 from cohortlens.llm import near_copies as module
 from cohortlens.llm.components import components
-from cohortlens.llm.near_copies import near_copies
+from cohortlens.llm.near_copies import listed_and_enough, near_copies
 
 
 def groups_by_hand(rows, percent=85, k=5):
@@ -54,6 +54,11 @@ def test_groups_match_brute_force(spark, monkeypatch, longest):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == groups_by_hand(rows)
 
 
+def test_limits_follow_the_percentage():
+    assert listed_and_enough(85) == (8, 40) and listed_and_enough(80) == (9, 36)
+    assert listed_and_enough(100) == (1, 64)
+
+
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string, component_id int")).collect() == []
 

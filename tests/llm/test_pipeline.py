@@ -16,3 +16,11 @@ def test_stages_keep_columns_and_clean_documents(spark):
     packed = corpus_pipeline.packing(spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
     assert corpus_pipeline.run(spark, folder).count() == packed.count()
+
+
+def test_near_copies_from_80_percent_on_go(spark):
+    """Two of 100 words differ, so 86 of 106 runs of five words are shared: 81 %."""
+    words = [f"word{i}" for i in range(100)]
+    other = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()] == [1]
