@@ -32,8 +32,17 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return docs.join(near_copies(docs, percent=80).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Rows are told apart by a hash of id and text, so that those without an id, or with a
+    shared one, are documents of their own. Of rows alike in both, one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_copies(keyed.select(F.col("_row").alias("doc_id"), "text"), percent=80).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    kept = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select("first._row"), "_row").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

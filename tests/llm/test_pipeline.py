@@ -24,3 +24,12 @@ def test_near_copies_from_80_percent_on_go(spark):
     other = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(words)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()] == [1]
+
+
+def test_near_copies_without_or_with_shared_ids(spark):
+    """Groups that both hold a document without an id stay apart, and repeated rows become one."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(5, a), (None, a), (3, a), (7, b), (None, b), (None, c), (9, d), (9, d), (9, c + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()]
+    assert sorted(got) == [(3, a), (7, b), (9, c + " end"), (9, d)]
