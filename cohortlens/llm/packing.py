@@ -41,6 +41,18 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def portions(lengths: np.ndarray, own: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """For each total length that one or two of the documents ``own`` have, such documents."""
+    own = own[np.argsort(lengths[own], kind="stable")]
+    size = lengths[own]
+    # a third document of one length adds no new total
+    some = own[np.r_[True, True, size[2:] != size[:-2]][:len(own)]].tolist()
+    found = {int(lengths[i]): (i,) for i in some}
+    for i, j in combinations(some, 2):
+        found.setdefault(int(lengths[i] + lengths[j]), (i, j))
+    return found
+
+
 def exchanged(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Empty the emptiest bins by exchanges with fuller ones that still have room.
 
@@ -55,17 +67,16 @@ def exchanged(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarra
     in_use = int((fill > 0).sum())
     loose = np.flatnonzero(fill[bins] < capacity)
     for giver in np.argsort(fill, kind="stable").tolist():
-        if in_use <= fewest or fill[giver] >= capacity:
+        if in_use <= fewest:
             break
-        while fill[giver]:
+        while 0 < fill[giver] < capacity:
             own = loose[bins[loose] == giver]
             others = loose[(bins[loose] != giver) & (fill[bins[loose]] >= fill[giver]) & (fill[bins[loose]] < capacity)]
             if not len(others):
                 break
             room, best = capacity - fill[bins[others]], (0, None, None, None)
             ahead = fill[bins[others]] - fill[giver]
-            for go in [(i,) for i in own] + list(combinations(own[:32], 2)):
-                size = int(lengths[list(go)].sum())
+            for size, go in portions(lengths, own).items():
                 for back, gain in ((None, np.full(len(others), size)), (others, size - lengths[others])):
                     worth = np.where((gain > 0) & (gain <= room), gain * (ahead + gain), 0)
                     at = int(np.argmax(worth))
@@ -80,7 +91,7 @@ def exchanged(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarra
             moved = int(lengths[list(go)].sum()) - (0 if back is None else int(lengths[back]))
             fill[taker] += moved
             fill[giver] -= moved
-        in_use -= not fill[giver]
+        in_use = int((fill > 0).sum())
     return bins
 
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from cohortlens.llm.packing import best_fit, exchanged, pack_documents
+from cohortlens.llm.packing import best_fit, exchanged, pack_documents, portions
 from cohortlens.llm.tokens import WordEncoder, tokenizer_definition
 
 NAME = "word_bpe_49k.json"
@@ -63,6 +63,12 @@ def test_exchanges_save_bins_that_best_fit_needs():
         assert np.bincount(after, lengths).max() <= 100 and len(set(after)) <= len(set(before))
 
 
+def test_exchanges_go_on_after_a_bin_is_full():
+    lengths, bins = np.array([4, 5, 5, 5, 1, 6]), np.array([0, 1, 4, 2, 0, 3])
+    assert len(set(exchanged(lengths, bins, 10))) == 3
+    assert set(portions(np.arange(1, 41), np.arange(40))) == set(range(1, 80))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, length int")
     assert pack_documents(docs, tokenizer_definition(NAME)).collect() == []
