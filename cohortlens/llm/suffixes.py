@@ -53,11 +53,10 @@ def remove_shared_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     starts in a document with a smaller ``doc_id``. Strings never cross documents and
     are judged on the texts as they came. ``n_spans`` counts maximal removed runs.
 
-    The method sorts suffixes by refining buckets. Suffixes first fall into buckets by
-    the q-gram at their start, q being half of ``length``. A bucket with one suffix is
-    final. The others are refined by the q-grams that follow, until suffixes share a
-    bucket only if they are equal over ``length`` bytes. Buckets are named by a hash of
-    the string they stand for, so each task names them alike and no ranks are sent.
+    The method files strings in buckets by a q-gram, q being half of ``length``. A bucket
+    with one string is final. The others are split at once by a hash of all ``length``
+    bytes, so strings share a bucket only if they are equal. As buckets are named by a
+    hash of the string they stand for, each task names them alike and no ranks are sent.
 
     Two things keep the buckets few. Each string is filed under its least q-gram, which
     is the same wherever the string occurs, and not under every one. And strings that
