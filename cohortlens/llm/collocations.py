@@ -14,7 +14,7 @@ from .blocks import Keys, bucket_count, coded, pack, read_keys, totals, unpack
 from .documents import read_documents
 from .hashing import BYTE, Text, Words, between, mix, running, text_of, windows, within, word_hashes, words_of
 
-PAIRS_PER_BYTE = 0.15
+RUNS_PER_BYTE = 0.2
 CANDIDATES_TOGETHER = 1 << 17
 BREAK = 0x0A
 # A-Z in lower case; each sign that ends a piece as a line feed
@@ -50,31 +50,46 @@ def numbered(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def count_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, w1, w2, ..., n): how often a window of words starts with ``w1``; short ones are padded with ''.
 
-    Every word starts one window. It ends with its piece, after ``longest`` words, or
-    before a pair of neighbours that the language has fewer than ``least`` times: no
-    phrase with such a pair can be frequent, and without this most windows would be
-    unique. Each block of texts counts its own windows first.
+    Every word starts one window, which ends with its piece or after ``longest`` words.
+    Most such windows are unique, and nobody asks for what is rare. So hashes are
+    counted first, and a window is cut back to the longest run from its start that the
+    language has ``least`` times or more; a rare word leaves padding alone. Runs of more
+    than two words are looked at only if the two runs inside them are frequent. Each
+    block of texts counts its own windows before it sends them.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    buckets = bucket_count(docs, PAIRS_PER_BYTE)
+    buckets = bucket_count(docs, RUNS_PER_BYTE)
     packed = pack(docs)
     names = [f"w{i + 1}" for i in range(longest)]
 
-    def pairs(rows: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, Words]:
+    def runs(rows: pa.Table, lengths: list[int]) -> tuple[Text, Words, list[tuple[np.ndarray, np.ndarray]]]:
+        """Start and key of each run of so many words."""
         text, words, piece = words_in_pieces(rows)
-        start, keys = windows(word_hashes(text, words), piece, 2)
-        return text, words, start, coded(mix(keys ^ language_hashes(rows)[words.row[start]]), buckets)
-
-    def post(rows: pa.Table, _: None) -> Keys:
-        *_, keys = pairs(rows)
-        return Keys(*np.unique(keys, return_counts=True))
+        spoken, hashes, found = language_hashes(rows)[words.row], word_hashes(text, words), []
+        for length in lengths:
+            start, keys = windows(hashes, piece, length)
+            found.append((start, coded(mix(keys ^ spoken[start]), buckets)))
+        return text, words, found
+
+    def post_short(rows: pa.Table, _: None) -> Keys:
+        *_, found = runs(rows, [1, 2])
+        return Keys(*np.unique(np.concatenate([keys for _, keys in found]), return_counts=True))
+
+    def post_longer(length: int):
+        def post(rows: pa.Table, heard: Keys) -> Keys:
+            _, words, ((inner, known), (start, keys)) = runs(rows, [length - 1, length])
+            frequent = np.zeros(len(words.start) + 1, bool)
+            frequent[inner[within(known, heard.keys)]] = True
+            return Keys(*np.unique(keys[frequent[start] & frequent[start + 1]], return_counts=True))
+        return post
+
+    def is_frequent(own: Keys, total: Keys) -> np.ndarray:
+        return total.counts >= least
 
     def count(key: tuple, block: pa.Table, heard: pa.Table) -> pa.Table:
         rows = unpack(block)
-        text, words, start, keys = pairs(rows)
-        n = len(words.start)
-        joined = np.zeros(n + longest, bool)
-        joined[start[within(keys, read_keys(heard, True).keys)]] = True
+        text, words, found = runs(rows, list(range(1, longest + 1)))
+        n, known = len(words.start), read_keys(heard, True).keys
         size = words.end - words.start
         inside = np.zeros(len(text.data) + 1, np.int8)
         inside[words.start] += 1
@@ -84,10 +99,12 @@ def count_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
         written = pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
         distinct = pa.concat_arrays([pa.array([""], pa.large_string()), written.dictionary])
         number = np.r_[written.indices.to_numpy() + 1, np.zeros(longest, np.int64)].astype(np.int64)
-        columns, open_end = [number[:n]], np.ones(n, bool)
-        for i in range(1, longest):
-            open_end &= joined[i - 1:n + i - 1]
-            columns.append(np.where(open_end, number[i:n + i], 0))
+        columns, reaches = [], np.ones(n, bool)
+        for i, (start, keys) in enumerate(found):
+            frequent = np.zeros(n, bool)
+            frequent[start[within(keys, known)]] = True
+            reaches &= frequent
+            columns.append(np.where(reaches, number[i:n + i], 0))
         language = rows.column("lang").combine_chunks().dictionary_encode()
         spoken = language.indices.to_numpy()[words.row].astype(np.int64)
         first, times = numbered([spoken, *columns])
@@ -97,7 +114,10 @@ def count_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
             "n": pa.array(times.astype(np.int64)),
         })
 
-    frequent = totals(packed, post, lambda own, total: total.counts >= least, buckets, short=True)
+    longer = frequent = totals(packed, post_short, is_frequent, buckets, short=True)
+    for length in range(3, longest + 1):
+        longer = totals(packed, post_longer(length), is_frequent, buckets, short=True, answers=longer, answers_short=True)
+        frequent = frequent.unionByName(longer)
     schema = ", ".join(["lang string", *(f"{name} string" for name in names), "n long"])
     return packed.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(
         lambda key, block, heard: count(key, block, heard), schema)
@@ -109,13 +129,15 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     ``words`` is an array; an empty one stands for all words of the language. Only
     windows of the full length are counted. A phrase occurs as often as the windows
     that start with it, so one ROLLUP over the windows' columns gives all shorter ones.
+    Prefixes that reach into the padding are dropped before they are sent to be summed.
     """
     found = count_windows(docs, longest, least)
     names = [c for c in found.columns if c.startswith("w")]
     rolled = found.rollup("lang", *names).agg(F.sum("n").alias("f")).where("lang IS NOT NULL")
-    words = F.array_compact(F.array(*names))
-    return rolled.select("lang", words.alias("words"), "f").where(
-        (~F.array_contains("words", "") & (F.col("f") >= least)) | (F.size("words") == 0))
+    for name in names:
+        rolled = rolled.where(F.col(name).isNull() | (F.col(name) != ""))
+    rolled = rolled.where((F.col("f") >= least) | F.col(names[0]).isNull())
+    return rolled.select("lang", F.array_compact(F.array(*names)).alias("words"), "f")
 
 
 def parts(words: Column, size: Column) -> Column:
