@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.session import ensure_checkpoint_dir
@@ -15,6 +14,7 @@ from .documents import read_documents
 from .hashing import BYTE, Text, Words, between, mix, running, text_of, windows, within, word_hashes, words_of
 
 RUNS_PER_BYTE = 0.2
+BLOCK_BYTES = 4 << 20
 CANDIDATES_TOGETHER = 1 << 17
 BREAK = 0x0A
 # A-Z in lower case; each sign that ends a piece as a line feed
@@ -59,7 +59,7 @@ def count_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     buckets = bucket_count(docs, RUNS_PER_BYTE)
-    packed = pack(docs)
+    packed = pack(docs, block_bytes=BLOCK_BYTES)
     names = [f"w{i + 1}" for i in range(longest)]
 
     def runs(rows: pa.Table, lengths: list[int]) -> tuple[Text, Words, list[tuple[np.ndarray, np.ndarray]]]:
@@ -124,10 +124,10 @@ def count_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
-    """(lang, words, f): occurrences of each phrase of up to ``longest`` words with ``least`` or more.
+    """(lang, phrase, words, f): occurrences of each phrase of up to ``longest`` words with ``least`` or more.
 
-    ``words`` is an array; an empty one stands for all words of the language. Only
-    windows of the full length are counted. A phrase occurs as often as the windows
+    ``words`` is the phrase's number of words; 0 stands for all words of the language.
+    Only windows of the full length are counted. A phrase occurs as often as the windows
     that start with it, so one ROLLUP over the windows' columns gives all shorter ones.
     Prefixes that reach into the padding are dropped before they are sent to be summed.
     """
@@ -137,41 +137,40 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     for name in names:
         rolled = rolled.where(F.col(name).isNull() | (F.col(name) != ""))
     rolled = rolled.where((F.col("f") >= least) | F.col(names[0]).isNull())
-    return rolled.select("lang", F.array_compact(F.array(*names)).alias("words"), "f")
+    return rolled.select("lang", F.concat_ws(" ", *names).alias("phrase"),
+                         F.size(F.array_compact(F.array(*names))).alias("words"), "f")
 
 
-def parts(words: Column, size: Column) -> Column:
-    """All runs of ``size`` neighbours among ``words``."""
-    return F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda at: F.slice(words, at, size))
+def without_fragments(phrases: DataFrame, percent: int = 50) -> DataFrame:
+    """``phrases`` but those that mostly occur inside one longer phrase: in ``percent`` of cases or more."""
+    words = F.split("phrase", " ")
+    inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("words") - 1), lambda size: F.transform(
+        F.sequence(F.lit(1), F.col("words") - size + 1), lambda at: F.array_join(F.slice(words, at, size), " "))))
+    longer = phrases.where("words > 2").select("lang", F.explode(inner).alias("phrase"), F.col("f").alias("within"))
+    longer = longer.groupBy("lang", "phrase").agg(F.max("within").alias("within")).where("within IS NOT NULL")
+    kept = F.col("within").isNull() | (100 * F.col("within") < percent * F.col("f"))
+    return phrases.join(longer, ["lang", "phrase"], "left").where(kept).drop("within")
 
 
-def score_phrases(counts: DataFrame) -> DataFrame:
-    """(lang, words, a, l, r, score): phrases of two words or more, each with its weakest cut.
+def score_phrases(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """(lang, phrase, a, l, r, score): ``phrases`` of two words or more, each with its weakest cut.
 
     A cut parts a phrase that occurs ``a`` times into one that occurs ``l`` times and
     one that occurs ``r`` times. Its score is ``1000000 * a * a / (l * r)``, rounded
     down; of equal scores, that with the shortest first part counts.
     """
-    phrases = counts.where("size(words) > 1").withColumnRenamed("f", "a")
-    cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
-    cuts = cuts.withColumn("first", F.slice("words", F.lit(1), F.col("k"))).withColumn(
-        "rest", F.slice("words", F.col("k") + 1, F.size("words")))
-    cuts = cuts.join(counts.select("lang", F.col("words").alias("first"), F.col("f").alias("l")), ["lang", "first"])
-    cuts = cuts.join(counts.select("lang", F.col("words").alias("rest"), F.col("f").alias("r")), ["lang", "rest"])
+    cuts = phrases.select("lang", "phrase", F.col("f").alias("a"),
+                          F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
+    cuts = cuts.withColumn("first", F.expr("substring_index(phrase, ' ', k)"))
+    parts = counts.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l"))
+    cuts = cuts.join(parts, ["lang", "first"])
+    cuts = cuts.select("lang", "phrase", "a", "k", "l", F.expr("substring(phrase, length(first) + 2)").alias("rest"))
+    cuts = cuts.join(parts.withColumnsRenamed({"first": "rest", "l": "r"}), ["lang", "rest"]).drop("rest")
     cuts = cuts.withColumn("score", F.expr(
         "(CAST(1000000 AS DECIMAL(7)) * CAST(a AS DECIMAL(15)) * CAST(a AS DECIMAL(15)))"
         " div (CAST(l AS DECIMAL(18)) * CAST(r AS DECIMAL(18)))"))
     weakest = F.min(F.struct("score", "k", "l", "r")).alias("cut")
-    return cuts.groupBy("lang", "words", "a").agg(weakest).select("lang", "words", "a", "cut.l", "cut.r", "cut.score")
-
-
-def without_fragments(phrases: DataFrame, percent: int = 50) -> DataFrame:
-    """``phrases`` but those that mostly occur inside one longer phrase: in ``percent`` of cases or more."""
-    inner = F.flatten(F.transform(F.sequence(F.lit(2), F.size("words") - 1), lambda size: parts(F.col("words"), size)))
-    longer = phrases.where("size(words) > 2").select("lang", F.explode(inner).alias("words"), F.col("a").alias("within"))
-    longer = longer.groupBy("lang", "words").agg(F.max("within").alias("within"))
-    kept = F.col("within").isNull() | (100 * F.col("within") < percent * F.col("a"))
-    return phrases.join(longer, ["lang", "words"], "left").where(kept).drop("within")
+    return cuts.groupBy("lang", "phrase", "a").agg(weakest).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 
 def best_phrases(phrases: DataFrame, most: int) -> DataFrame:
@@ -203,9 +202,8 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, most: int =
         raise ValueError("a phrase has two words or more")
     ensure_checkpoint_dir(docs.sparkSession)
     counts = phrase_counts(docs, longest, least).checkpoint()
-    phrases = without_fragments(score_phrases(counts).checkpoint())
-    phrases = phrases.withColumn("phrase", F.array_join("words", " ")).drop("words").checkpoint()
-    size = counts.where("size(words) = 0").select("lang", F.col("f").alias("n"))
+    phrases = score_phrases(without_fragments(counts.where("words > 1")), counts).checkpoint()
+    size = counts.where("words = 0").select("lang", F.col("f").alias("n"))
     return best_phrases(phrases, most).join(size, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

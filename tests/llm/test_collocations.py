@@ -55,9 +55,10 @@ def test_phrases_match_a_plain_count(spark, longest, monkeypatch):
 
 
 def test_products_may_pass_64_bits(spark):
-    counts = spark.createDataFrame([("en", ["a", "b"], 3 * 10**10), ("en", ["a"], 4 * 10**10), ("en", ["b"], 5 * 10**12)],
-                                   "lang string, words array<string>, f long")
-    assert [tuple(r)[2:] for r in collocations.score_phrases(counts).collect()] == [(3 * 10**10, 4 * 10**10, 5 * 10**12, 4500)]
+    rows = [("en", "a b", 2, 3 * 10**10), ("en", "a", 1, 4 * 10**10), ("en", "b", 1, 5 * 10**12)]
+    counts = spark.createDataFrame(rows, "lang string, phrase string, words int, f long")
+    got = collocations.score_phrases(counts.where("words = 2"), counts).collect()
+    assert [tuple(r)[2:] for r in got] == [(3 * 10**10, 4 * 10**10, 5 * 10**12, 4500)]
 
 
 def test_empty_table(spark):
