@@ -3,12 +3,12 @@
 Each payload is parsed once into a VARIANT; everything after that navigates the
 binary value.  Work on one record's tree (depth-1 lines, class sums, a parent's
 children) uses higher-order array functions inside the row, so it needs no
-shuffle.  Flattening expands one level of all trees at a time, until none is left.
+shuffle.  So does flattening a tree of any depth.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,45 +100,60 @@ def allocation_line_at(snaps: DataFrame, position: int = 3) -> DataFrame:
                         _get(line, "$.name", "string").alias("line_name"), _first_value(line).alias("value"))
 
 
-def _node_fields(node: Column) -> list[Column]:
-    kids = _children(node)
-    vals = F.transform(F.coalesce(kids, F.array()), lambda c: _first_value(c))
-    present = F.filter(vals, lambda x: x.isNotNull())
-    child_sum = F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda a, x: a + x))
-    return [_get(node, "$.name", "string").alias("name"), _first_value(node).alias("value"),
-            _get(node, "$.values[1].rawValue", "double").alias("weight"),
-            F.coalesce(F.array_size(kids), F.lit(0)).alias("children"),
-            child_sum.alias("child_sum"),
-            F.size(F.filter(vals, lambda x: x.isNull())).alias("missing_children")]
+def _line_fields(line: Column, kids: Column) -> list[Column]:
+    def add(sums: Column, kid: Column) -> Column:
+        value = _first_value(kid)
+        return F.struct(F.coalesce(sums["child_sum"] + value, value, sums["child_sum"]).alias("child_sum"),
+                        (sums["missing_children"] + value.isNull().cast("int")).alias("missing_children"))
 
+    none = F.struct(F.lit(None).cast("double").alias("child_sum"), F.lit(0).alias("missing_children"))
+    return [_get(line, "$.name", "string").alias("name"), _first_value(line).alias("value"),
+            _get(line, "$.values[1].rawValue", "double").alias("weight"), F.size(kids).alias("children"),
+            F.aggregate(kids, none, add).alias("sums")]
 
-def tree_nodes(snaps: DataFrame, keys=("snapshot_dt", "portfolio_id"), keep_node: bool = False) -> DataFrame:
-    """One row per node of every tree, at any depth.
 
-    Levels are expanded one after the other until none has children left; each is
-    stored once, and finished nodes take no part in later steps.  Columns: keys,
-    pos_path, depth, name_path, name, value, weight, children, child_sum,
-    missing_children (and ``node`` when ``keep_node``).
+def tree_lines(root: Column, fields: Callable[[Column, Column], list[Column]]) -> Column:
+    """All lines of a tree at any depth, as structs of pos_path, depth, name_path and ``fields(line, its subLines)``.
+
+    The tree is walked inside its row, level by level, so it takes one pass over the
+    records and no shuffle. Only the lines of the level being visited are kept whole.
+    There are no more levels than lines with ``subLines``, which bounds the walk.
+    """
+    def opened(level: Column) -> Column:
+        return F.transform(level, lambda x: F.struct(
+            x["pos_path"].alias("pos_path"), x["depth"].alias("depth"), x["name_path"].alias("name_path"),
+            x["line"].alias("line"), F.coalesce(_children(x["line"]), F.array()).alias("kids")))
+
+    def below(parent: Column) -> Column:
+        return F.transform(parent["kids"], lambda line, i: F.struct(
+            F.concat(parent["pos_path"], F.lit("."), i.cast("string")).alias("pos_path"),
+            (parent["depth"] + 1).alias("depth"),
+            F.concat_ws(" / ", parent["name_path"], _get(line, "$.name", "string")).alias("name_path"),
+            line.alias("line")))
+
+    def visited(level: Column) -> Column:
+        return F.transform(level, lambda x: F.struct(
+            x["pos_path"].alias("pos_path"), x["depth"].alias("depth"), x["name_path"].alias("name_path"),
+            *fields(x["line"], x["kids"])))
+
+    top = opened(F.array(F.struct(F.lit("0").alias("pos_path"), F.lit(0).alias("depth"),
+                                  _get(root, "$.name", "string").alias("name_path"), root.alias("line"))))
+    levels = F.regexp_count(F.to_json(root), F.lit('"subLines"')) + 1
+    return F.aggregate(
+        F.sequence(F.lit(1), levels), F.struct(top.alias("level"), F.slice(visited(top), 1, 0).alias("done")),
+        lambda walk, _: F.struct(opened(F.flatten(F.transform(walk["level"], below))).alias("level"),
+                                 F.concat(walk["done"], visited(walk["level"])).alias("done")),
+        lambda walk: walk["done"])
+
+
+def tree_nodes(snaps: DataFrame) -> DataFrame:
+    """One row per line of every tree, at any depth.
+
+    Columns: snapshot_dt, portfolio_id, pos_path, depth, name_path, name, value, weight,
+    children, child_sum, missing_children.
     """
-    keys = list(keys)
-    level = snaps.select(*keys, F.col("root").alias("node"), F.lit("0").alias("pos_path"), F.lit(0).alias("depth"),
-                         _get(F.col("root"), "$.name", "string").alias("name_path"))
-    levels = []
-    while True:
-        level = materialise(level)
-        levels.append(level)
-        inner = level.where(F.array_size(_children(F.col("node"))) > 0)
-        if inner.isEmpty():
-            break
-        children = inner.select(*keys, "pos_path", "depth", "name_path",
-                                F.posexplode(_children(F.col("node"))).alias("_i", "node"))
-        level = children.select(
-            *keys, "node", F.concat("pos_path", F.lit("."), F.col("_i").cast("string")).alias("pos_path"),
-            (F.col("depth") + 1).alias("depth"),
-            F.concat_ws(" / ", "name_path", _get(F.col("node"), "$.name", "string")).alias("name_path"))
-    every = reduce(DataFrame.unionByName, levels)
-    return every.select(*keys, "pos_path", "depth", "name_path", *_node_fields(F.col("node")),
-                        *(["node"] if keep_node else []))
+    lines = snaps.select("snapshot_dt", "portfolio_id", F.explode(tree_lines(F.col("root"), _line_fields)).alias("line"))
+    return lines.select("snapshot_dt", "portfolio_id", "line.*").select("*", "sums.*").drop("sums")
 
 
 def flatten_allocation_tree(snaps: DataFrame) -> DataFrame:
@@ -205,21 +220,21 @@ def payload_key_inventory(parsed: DataFrame) -> DataFrame:
     """Keys seen at the payload top, the root line and the lines below it, with the number of records.
 
     Every valid record row counts (no de-duplication); a record counts once per
-    scope and key however many of its lines carry the key.
+    scope and key however many of its lines carry the key.  Each record gathers its own
+    distinct keys, so the payloads are read once and only counts of keys are shuffled.
     """
-    valid = parsed.where(F.col("reason").isNull()).select(
-        F.monotonically_increasing_id().alias("_rec"), "doc",
-        _get(F.col("doc"), "$.resultLine", "variant").alias("root"))
-
     def keys_of(v: Column) -> Column:
-        return F.map_keys(_get(v, "$", "map<string,variant>"))
-
-    top = valid.select("_rec", F.lit("payload").alias("scope"), F.explode(keys_of(F.col("doc"))).alias("key_name"))
-    root = valid.select("_rec", F.lit("root").alias("scope"), F.explode(keys_of(F.col("root"))).alias("key_name"))
-    nodes = tree_nodes(valid, keys=("_rec",), keep_node=True).where(F.col("depth") > 0)
-    lines = nodes.select("_rec", F.lit("line").alias("scope"), F.explode(keys_of(F.col("node"))).alias("key_name"))
-    per_record = top.unionByName(root).unionByName(lines).distinct()
-    return per_record.groupBy("scope", "key_name").agg(F.count(F.lit(1)).alias("records"))
+        return F.coalesce(F.map_keys(_get(v, "$", "map<string,variant>")), F.array().cast("array<string>"))
+
+    def scoped(scope: str, keys: Column) -> Column:
+        return F.transform(F.array_distinct(keys), lambda k: F.struct(F.lit(scope).alias("scope"), k.alias("key_name")))
+
+    root = _get(F.col("doc"), "$.resultLine", "variant")
+    valid = parsed.where(F.col("reason").isNull()).select("doc", root.alias("root"))
+    lines = F.filter(tree_lines(F.col("root"), lambda line, _: [keys_of(line).alias("keys")]), lambda x: x["depth"] > 0)
+    keys = F.concat(scoped("payload", keys_of(F.col("doc"))), scoped("root", keys_of(F.col("root"))),
+                    scoped("line", F.flatten(F.transform(lines, lambda x: x["keys"]))))
+    return valid.select(F.explode(keys).alias("k")).groupBy("k.scope", "k.key_name").agg(F.count(F.lit(1)).alias("records"))
 
 
 def _class_lines(root: Column) -> Column:

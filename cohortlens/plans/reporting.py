@@ -17,7 +17,7 @@ from ..functions.dates import date_lit
 from ..functions.labels import RISK_LEVELS, STRATEGIES, label_risk_level, label_strategy
 from ..operators import allocations, cohorts, dynamic
 from ..operators.reshape import unpivot_cohort_matrix
-from ..sources.files import (pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv, unpack_roster,
+from ..sources.files import (damaged_snapshot_files, pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv, unpack_roster,
                              write_csv)
 from .storage import materialise, small_files_packed, overwrite_partitions, path_exists, read_or_empty
 
@@ -140,9 +140,18 @@ def dynamic_cohort_run(spark: SparkSession, member_dir: str, daily_return: DataF
     return result
 
 
+def parsed_snapshots(spark: SparkSession, files: str | list[str], snapshot_dt=None) -> DataFrame:
+    """Parsed records of snapshot files; a damaged file is one record with the reason that it can't be read."""
+    parsed = materialise(allocations.parse_records(read_snapshot_files(spark, files, snapshot_dt)))
+    damaged = damaged_snapshot_files(spark, files, parsed, snapshot_dt)
+    no_text = F.lit(None).cast("string")
+    damaged = allocations.parse_records(damaged.select("*", no_text.alias("portfolio_id"), no_text.alias("payload")))
+    return parsed.unionByName(damaged.withColumn("reason", F.col("problem")).drop("problem"))
+
+
 def snapshot_load_run(spark: SparkSession, snapshot_dir: str, out_dir: str, snapshot_dt=None) -> DataFrame:
-    """Read snapshot files (optionally one date), quarantine bad records, write parsed snapshots by date."""
-    parsed = materialise(allocations.parse_records(read_snapshot_files(spark, snapshot_dir, snapshot_dt)))
+    """Read snapshot files (optionally one date), quarantine bad records and files, write parsed snapshots by date."""
+    parsed = parsed_snapshots(spark, snapshot_dir, snapshot_dt)
     allocations.snapshot_quarantine(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
     summary = allocations.snapshot_summary(allocations.latest_records(allocations.valid_records(parsed)))
     target = os.path.join(out_dir, "snapshots")

@@ -6,6 +6,10 @@ the file a row came from is taken from the hidden ``_metadata`` column.
 
 from __future__ import annotations
 
+import gzip
+import io
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,21 +101,54 @@ def snapshot_file_glob(snapshot_dt=None) -> str:
     return f"allocation_{str(snapshot_dt)[:10].replace('-', '')}_*.json.gz"
 
 
-def list_snapshot_files(spark: SparkSession, folder: str, snapshot_dt=None) -> DataFrame:
-    """Paths, sizes and modification times of the snapshot files in ``folder`` (contents are not read)."""
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", snapshot_file_glob(snapshot_dt)).load(folder))
-    return df.select("path", "length", "modificationTime")
+def list_snapshot_files(spark: SparkSession, files: str | list[str], snapshot_dt=None) -> DataFrame:
+    """Names, paths, sizes and modification times of snapshot files (contents are not read)."""
+    df = spark.read.format("binaryFile").option("pathGlobFilter", snapshot_file_glob(snapshot_dt)).load(files)
+    return df.select(source_file_name().alias("file_name"), "path", "length", "modificationTime")
 
 
-def read_snapshot_files(spark: SparkSession, folder: str, snapshot_dt=None) -> DataFrame:
+def read_snapshot_files(spark: SparkSession, files: str | list[str], snapshot_dt=None) -> DataFrame:
     """Gzipped JSON array files ``allocation_<yyyyMMdd>_<n>.json.gz`` -> (file_name, portfolio_id, payload).
 
-    With ``snapshot_dt`` only files whose name holds that date are listed (a
-    glob on the name, so other dates are never opened).  Gzip files are not
-    splittable, so parallelism is one task per file.  A file that is not JSON comes
-    back as one record without a payload, which loads quarantine under its name.
+    ``files`` is a folder, or the paths of some files. With ``snapshot_dt`` only files
+    whose name holds that date are listed (a glob on the name, so other dates are never
+    opened).  Gzip files are not splittable, so parallelism is one task per file.  A
+    file that is not JSON comes back as one record without a payload, which loads
+    quarantine under its name.  One whose compressed data is damaged gives no records
+    and doesn't stop the others; ``damaged_snapshot_files`` names it.
     """
     pattern = snapshot_file_glob(snapshot_dt)
-    df = (spark.read.schema(SNAPSHOT_RECORD_SCHEMA).option("multiLine", True)
-               .option("pathGlobFilter", pattern).json(folder))
+    df = (spark.read.schema(SNAPSHOT_RECORD_SCHEMA).option("multiLine", True).option("ignoreCorruptFiles", True)
+               .option("pathGlobFilter", pattern).json(files))
     return df.select(source_file_name().alias("file_name"), "portfolio_id", "payload")
+
+
+def gzip_damage(content: bytes) -> str | None:
+    """Why gzipped JSON can't be read to its end; None for an intact file without records."""
+    try:
+        with gzip.open(io.BytesIO(content)) as stream:
+            blank = not any(part.strip(b"[] \t\r\n") for part in iter(lambda: stream.read(1 << 20), b""))
+    except (EOFError, OSError, zlib.error) as error:
+        return f"damaged file: {error}"
+    if not blank:
+        raise OSError("an intact snapshot file gave no records; storage may have failed, so run the load again")
+    return None
+
+
+def damaged_snapshot_files(spark: SparkSession, files: str | list[str], loaded: DataFrame, snapshot_dt=None) -> DataFrame:
+    """(file_name, problem) for snapshot files that are damaged, given the ``loaded`` records of all others.
+
+    Only files without any record are opened again.
+    """
+    listed = list_snapshot_files(spark, files, snapshot_dt)
+    silent = [r.path for r in listed.join(loaded.select("file_name").distinct(), "file_name", "left_anti").collect()]
+    schema = "file_name string, problem string"
+    if not silent:
+        return spark.createDataFrame([], schema)
+
+    def examine(batches):
+        for pdf in batches:
+            yield pdf.assign(problem=pdf["content"].map(gzip_damage))[["file_name", "problem"]]
+
+    opened = spark.read.format("binaryFile").load(silent).select(source_file_name().alias("file_name"), "content")
+    return opened.mapInPandas(examine, schema).where("problem IS NOT NULL")

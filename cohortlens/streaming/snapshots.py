@@ -1,8 +1,10 @@
 """Streaming load of allocation snapshot files.
 
 The file source lists each gzipped JSON array file once (across restarts, via
-the checkpoint).  Per micro-batch: invalid records are written to the
-quarantine, partitioned by file so a replayed batch overwrites its own rows;
+the checkpoint) and hands its path on; the file itself is read as in the batch load,
+so a damaged one doesn't stop the stream.  Per micro-batch: damaged files and invalid
+records are written to the quarantine, partitioned by file so a replayed batch
+overwrites its own rows;
 parsed snapshots are upserted by (snapshot_dt, portfolio_id), the record from
 the file name sorting last winning, in snapshot-date partitions.
 """
@@ -14,10 +16,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import allocations
+from ..plans.reporting import parsed_snapshots
 from ..plans.storage import merge_into, overwrite_partitions, path_exists
-from ..sources.files import SNAPSHOT_RECORD_SCHEMA, source_file_name
+from ..sources.files import snapshot_file_glob
 from .common import file_stream, run_until_caught_up
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 SUMMARY_COLUMNS = ["snapshot_dt", "portfolio_id", "file_name", "root_name", "root_value", "lines"]
 
 
@@ -28,7 +32,10 @@ class SnapshotStream:
         self.table = os.path.join(work_dir, "snapshots")
 
     def process(self, batch: DataFrame, _batch_id: int) -> None:
-        parsed = allocations.parse_records(batch)
+        paths = [r.path for r in batch.select("path").collect()]  # as many as a batch may have files
+        if not paths:
+            return
+        parsed = parsed_snapshots(self.spark, paths)
         bad = allocations.snapshot_quarantine(parsed)
         if not bad.isEmpty():
             overwrite_partitions(bad.select("portfolio_id", "snapshot_dt", "reason", "file_name"),
@@ -46,9 +53,7 @@ class SnapshotStream:
 
 def snapshot_stream_load(spark: SparkSession, source_dir: str, work_dir: str, checkpoint: str) -> DataFrame:
     """Load every snapshot file landing in ``source_dir``; returns the upserted snapshot table."""
-    stream = file_stream(spark, source_dir, SNAPSHOT_RECORD_SCHEMA, fmt="json", multiLine=True,
-                         pathGlobFilter="*.json.gz")
-    stream = stream.select(source_file_name().alias("file_name"), "portfolio_id", "payload")
+    stream = file_stream(spark, source_dir, FILE_SCHEMA, fmt="binaryFile", pathGlobFilter=snapshot_file_glob())
     job = SnapshotStream(spark, work_dir)
     run_until_caught_up(stream, job.process, checkpoint)
     return job.result()

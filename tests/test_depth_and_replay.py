@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import allocations, deposits
 from cohortlens.plans.reporting import write_weekly_reports
+from cohortlens.sources.tables import Tables
 from cohortlens.streaming import ledger, returns
 
 D = datetime.date
@@ -22,6 +23,20 @@ def test_deep_trees_keep_every_node(spark):
     snaps = allocations.snapshots(rows)
     assert allocations.flatten_allocation_tree(snaps).count() == 18
     assert allocations.allocation_tree_consistency(snaps).where("ok").count() == 17
+    keys = allocations.payload_key_inventory(allocations.parse_records(rows)).where("scope = 'line'").collect()
+    assert sorted((r.key_name, r.records) for r in keys) == [("name", 1), ("subLines", 1), ("values", 1)]
+
+
+def test_trees_are_flattened_in_one_pass(spark, odd):
+    """No level is stored, and no job runs before the rows are asked for."""
+    snaps = allocations.snapshots(Tables(spark, odd).allocation_snapshot())
+    spark.sparkContext.setJobGroup("flatten", "flatten")
+    try:
+        plan = allocations.flatten_allocation_tree(snaps)._jdf.queryExecution().toString()
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("flatten")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert "Generate explode" in plan and "Scan ExistingRDD" not in plan
 
 
 @pytest.mark.parametrize("stopped_at", [1, 2])

@@ -65,6 +65,25 @@ def test_snapshot_files_and_stream_agree(spark, scratch):
     assert_same_rows(stream.toPandas(), batch.toPandas())
 
 
+def test_damaged_snapshot_files_are_quarantined_and_stop_nothing(spark, scratch):
+    """Made-up deliveries: intact, cut off halfway, cut off at once, not gzip at all, and without records."""
+    folder = os.path.join(scratch, "drop")
+    os.makedirs(folder)
+    tree = {"resultLine": {"name": "Total", "values": [{"rawValue": 5.0}]}, "note": [os.urandom(9).hex() for _ in range(900)]}
+    whole = gzip.compress(json.dumps([{"portfolio_id": f"P{i}", "payload": json.dumps(tree)} for i in range(3)]).encode())
+    contents = {"00000": whole, "00001": whole[:len(whole) // 2], "00002": whole[:12], "00003": b"plain text", "00004": gzip.compress(b"[ ]\n")}
+    for number, content in contents.items():
+        with open(os.path.join(folder, f"allocation_20240105_{number}.json.gz"), "wb") as fh:
+            fh.write(content)
+    batch = reporting.snapshot_load_run(spark, folder, os.path.join(scratch, "batch"))
+    stream = stream_snapshots.snapshot_stream_load(spark, folder, os.path.join(scratch, "s"), os.path.join(scratch, "ckpt"))
+    for loaded, out in ((batch, "batch"), (stream, "s")):
+        assert sorted((r.portfolio_id, r.file_name[20:25]) for r in loaded.collect()) == [(f"P{i}", "00000") for i in range(3)]
+        bad = spark.read.parquet(os.path.join(scratch, out, "quarantine")).collect()
+        assert sorted(r.file_name[20:25] for r in bad) == ["00001", "00002", "00003"]
+        assert all("file" in r.reason and str(r.snapshot_dt) == "2024-01-05" for r in bad)
+
+
 def _write_batches(spark, df, folder, key_days):
     """Made-up deliveries: one Parquet file per batch, modification times in arrival order."""
     os.makedirs(folder, exist_ok=True)
