@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import compress
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +19,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A word goes if it lies in ``window`` consecutive words that also start earlier: in
     a document with a smaller ``doc_id``, or further up in the same one. All windows
-    are judged on the texts as they came. Kept words are joined by one space.
+    are judged on the texts as they came. ``kept`` is the text as it came but for removed
+    words and the white space behind each.
 
     The method is fixed-block anchors. Each text is cut into blocks of half a window,
     which are the reference: any repeated window holds a whole block of the place that
@@ -93,15 +92,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         again = np.zeros(len(order), bool)
         again[order[1:]] = (keys[order[1:]] == keys[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
         gone = covered(start[later | again], window, len(hashes))
-        n, data = rows.num_rows, text.data.tobytes()
-        removed = per_row(gone, words.row, n)
-        bounds = np.searchsorted(words.row, np.arange(n + 1)).tolist()
-        ends, kept = text.offsets.tolist(), []
-        for i, some in enumerate(removed.tolist()):
-            own = data[ends[i]:ends[i + 1]].split()
-            kept.append(b" ".join(compress(own, ~gone[bounds[i]:bounds[i + 1]]) if some else own))
-        return {"n_words": pa.array(np.diff(bounds)), "n_removed": pa.array(removed.astype(np.int64)),
-                "kept": pa.array(kept, pa.binary()).cast(pa.string())}
+        n = rows.num_rows
+        cut = np.zeros(len(text.data) + 1, np.int32)
+        until = np.minimum(np.r_[words.start[1:], len(text.data)], text.offsets[words.row + 1])
+        cut[words.start[gone]] += 1
+        np.subtract.at(cut, until[gone], 1)
+        left = np.cumsum(cut[:-1]) == 0
+        offsets = np.r_[0, np.cumsum(left)][text.offsets]
+        kept = pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(text.data[left]))
+        return {"n_words": pa.array(np.bincount(words.row, minlength=n)),
+                "n_removed": pa.array(per_row(gone, words.row, n).astype(np.int64)), "kept": kept.cast(pa.string())}
 
     hits = totals(packed, probes, hits_elsewhere, buckets, short=True)
     repeats = totals(packed, extended, starts_earlier, buckets, answers=hits, answers_short=True)
@@ -111,4 +111,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 def repeated_passages(spark, tables_dir: str) -> DataFrame:
     """Words removed from each document as repeats, and a digest of what is left."""
     done = remove_repeated_passages(read_documents(spark, tables_dir).select("doc_id", "text"))
-    return done.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept", r"[\x20\x09-\x0D]+", " "))
+    return done.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

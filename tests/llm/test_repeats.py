@@ -1,6 +1,7 @@
 """Repeated passages and byte strings against brute force, on texts made up for the tests."""
 
 import random
+import re
 
 import pytest
 
@@ -28,13 +29,18 @@ def corpus(seed=3, n=60):
 def passages_by_hand(rows, window):
     seen, out = {}, {}
     for doc, text in sorted(rows):
-        words, gone = (text or "").encode().split(), set()
+        text = text or ""
+        places = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
+        words, gone = [m[0] for m in places], set()
         for i in range(len(words) - window + 1):
             run = tuple(words[i:i + window])
             if run in seen:
                 gone.update(range(i, i + window))
             seen.setdefault(run, i)
-        out[doc] = (len(words), len(gone), b" ".join(w for i, w in enumerate(words) if i not in gone).decode())
+        ends = [m.start() for m in places[1:]] + [len(text)]
+        kept = text[:places[0].start()] if places else text
+        kept += "".join(text[m.start():end] for i, (m, end) in enumerate(zip(places, ends)) if i not in gone)
+        out[doc] = (len(words), len(gone), kept)
     return out
 
 
