@@ -15,20 +15,29 @@ from cohortlens.llm.tokens import tokenizer_definition
 from cohortlens.session import work_path
 
 
-def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """The columns of ``docs`` with a new text and its length; documents left without a text go."""
-    docs = docs.withColumn("text", F.col(text)).where("text <> ''")
-    return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(columns)
+def _aside(docs: DataFrame, *read: str) -> DataFrame:
+    """The columns that an operator reads; the rest of each row is set aside, so that no column it adds can clash."""
+    return docs.select(*read, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("_row"))
+
+
+def _back(rows: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` again, with a new text and its length; documents left without a word go."""
+    new = {"text": F.col(text), "n_chars": F.char_length(text).cast("long")}
+    return rows.where(F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(
+        *(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and lines that a host repeats everywhere."""
-    return _with_text(apply_quality_rules(docs).where("kept"), "kept_text", docs.columns)
+    return _back(apply_quality_rules(_aside(docs, "doc_id", "text", "source")).where("kept"), docs, "kept_text")
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in none of the languages that the labelled ones are in."""
-    return identify_languages(docs, learn_languages(docs)).where("NOT rejected").select(docs.columns)
+    """Drop documents in none of the languages that the labelled ones are in; without any label, all stay."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    return _back(identify_languages(_aside(docs, "doc_id", "text"), model).where("NOT rejected"), docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +55,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand in an earlier document."""
-    return _with_text(remove_repeated_passages(docs), "kept", docs.columns)
+    """Cut passages that stand in an earlier document; all else stays as it is, line breaks too."""
+    return _back(remove_repeated_passages(_aside(docs, "doc_id", "text")), docs, "kept")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
