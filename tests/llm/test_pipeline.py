@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -33,3 +35,23 @@ def test_near_copies_without_or_with_shared_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = [(r.doc_id, r.text) for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()]
     assert sorted(got) == [(3, a), (7, b), (9, c + " end"), (9, d)]
+
+
+def test_unlabelled_texts_keep_every_character_and_column(spark, scratch):
+    """Made-up documents without a language, with columns named like those that operators add."""
+    text = "\n".join("    " * (i % 3) + f"line {i} has words of its own: {i * 7} {i * i}\t{chr(97 + i)}" for i in range(9))
+    rows = [(i, f"start {i}\n" + text.replace("words", f"words{i}").replace("own", f"own{i}"), None, "site", 1, f"s{i}", -i, "k")
+            for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                       "score string, n_words int, kept string")
+    docs = docs.withColumn("n_chars", F.char_length("text").cast("long"))
+    expected = sorted(tuple(r) for r in docs.collect())
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").checkpoint()
+        assert sorted(tuple(r) for r in docs.collect()) == expected, name
+
+
+def test_empty_corpus(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
