@@ -7,7 +7,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
 
 
 class WordEncoder:
@@ -16,7 +16,8 @@ class WordEncoder:
     For tokenizers that drop white space and never join what it separates, the ids of
     a text are those of its words in a row. Letters with ASCII punctuation behind them
     are split once more, as such tokenizers do, so that "word," and "Word" share the
-    ids of "word". Known words are forgotten when they are many, to bound memory.
+    ids of "word". When many words are known, those not met since the last time are
+    forgotten, so that memory is bounded and frequent words stay.
     """
 
     def __init__(self, definition: str):
@@ -25,14 +26,13 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
         if len(self.parts) > MOST_WORDS:
             self.parts.clear()
         split = {}
@@ -55,11 +55,12 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         words = [text.split() for text in texts]
-        missing = {word for own in words for word in own}.difference(self.known)
-        if missing:
-            self._learn(missing)
-            if any(word not in self.known for own in words for word in own):
-                self._learn({word for own in words for word in own})
+        if len(self.known) > MOST_WORDS:
+            self.known, self.older = {}, self.known
+        missing = set().union(*words).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        self._learn(missing - again)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in words]
 
 
