@@ -17,9 +17,10 @@ from ..functions.dates import date_lit
 from ..functions.labels import RISK_LEVELS, STRATEGIES, label_risk_level, label_strategy
 from ..operators import allocations, cohorts, dynamic
 from ..operators.reshape import unpivot_cohort_matrix
-from ..sources.files import (damaged_snapshot_files, pack_roster, read_member_list_files, read_snapshot_files, read_wide_csv, unpack_roster,
-                             write_csv)
-from .storage import materialise, small_files_packed, overwrite_partitions, path_exists, read_or_empty
+from ..sources.files import (damaged_snapshot_files, list_member_list_files, pack_roster, read_member_list_files,
+                             read_snapshot_files, read_wide_csv, unpack_roster, write_csv)
+from .releases import publish, read_published
+from .storage import materialise, overwrite_partitions, path_exists, read_or_empty, replace_rows, small_files_packed
 
 COHORT_REPORT_SCHEMA = T.StructType([
     T.StructField("dt", T.DateType()), T.StructField("risk_level", T.IntegerType()),
@@ -83,17 +84,31 @@ def cohort_matrix_rows(spark: SparkSession, path: str) -> DataFrame:
 def membership_run(spark: SparkSession, member_dir: str, out_dir: str) -> DataFrame:
     """Parse a folder of daily member-list files into membership rows partitioned by date.
 
-    Rows whose file name does not parse go to ``out_dir/quarantine``.
+    Files are recorded in ``out_dir/files`` with their size and modification time. The
+    next run reads only lists that are new or have changed, and replaces the members of
+    their cohorts and days. Lists that were moved away keep their rows. Rows whose file
+    name does not parse go to ``out_dir/quarantine``.
     """
-    # Many small files: list and parse them once, then derive both outputs from the checkpoint.
-    parsed = dynamic.parse_member_rows(read_member_list_files(spark, member_dir))
-    with small_files_packed(spark):
+    target, record = os.path.join(out_dir, "membership"), os.path.join(out_dir, "files")
+    schema = dynamic.membership_load(spark.createDataFrame([], "file_name string, external_id string")).schema
+    first = not path_exists(spark, record)
+    with small_files_packed(spark):  # many small files: list them once, and parse them once for all outputs
+        listed = materialise(list_member_list_files(spark, member_dir))
+        new = listed if first else materialise(listed.join(spark.read.parquet(record), listed.columns, "left_anti"))
+        files = member_dir if first else [r.path for r in new.select("path").collect()]
+        if not files:
+            return read_or_empty(spark, target, schema)
+        parsed = dynamic.parse_member_rows(read_member_list_files(spark, files))
         parsed = materialise(parsed.coalesce(max(spark.sparkContext.defaultParallelism, 1)))
-    dynamic.quarantine_from_parsed(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
-    target = os.path.join(out_dir, "membership")
-    overwrite_partitions(dynamic.membership_from_parsed(parsed), target, ["dt"], cluster=True)
-    return read_or_empty(spark, target, dynamic.membership_from_parsed(parsed).select(
-        "strategy", "risk_level", "dt", "external_id").schema)
+    overwrite_partitions(dynamic.quarantine_from_parsed(parsed), os.path.join(out_dir, "quarantine"), ["file_name"])
+    members = dynamic.membership_from_parsed(parsed)
+    if path_exists(spark, target):
+        scope = dynamic.parse_member_rows(new).select("strategy", "risk_level", "dt").distinct()
+        replace_rows(spark, members, target, scope, scope.columns, ["dt"], cluster=True)
+    else:
+        overwrite_partitions(members, target, ["dt"], cluster=True)
+    new.write.mode("append").parquet(record)
+    return read_or_empty(spark, target, schema)
 
 
 def write_cohort_slices(slices: DataFrame, path: str, keys=("strategy", "risk_level", "dt")) -> None:
@@ -162,18 +177,17 @@ def snapshot_load_run(spark: SparkSession, snapshot_dir: str, out_dir: str, snap
 def write_weekly_reports(checks: DataFrame, target: str, start=None, end=None) -> DataFrame:
     """One report per report date (partition ``report_date``); a rerun replaces only the dates it covers.
 
-    With ``start`` and ``end``, every date between them is covered, so an earlier
-    report of a date that has no rows any more is emptied.
+    All reports of a run appear at once (see ``releases``). With ``start`` and ``end``,
+    every date between them is covered, so an earlier report of a date that has no rows
+    any more goes.
     """
-    spark, checks = checks.sparkSession, materialise(checks)
-    overwrite_partitions(checks, target, ["report_date"], cluster=True)
-    if start is not None and path_exists(spark, target):
-        written = spark.read.parquet(target).select("report_date").where(
-            F.col("report_date").between(date_lit(start), date_lit(end))).distinct()
-        for row in written.join(checks.select("report_date").distinct(), "report_date", "left_anti").collect():
-            checks.drop("report_date").limit(0).write.mode("overwrite").parquet(f"{target}/report_date={row[0]}")
-    return read_or_empty(spark, target, checks.schema)
-
-
-__all__ = ["cohort_report_run", "cohort_report_by_nav_weight_run", "cohort_matrix_rows", "dynamic_cohort_run", "membership_run", "snapshot_load_run",
-           "write_weekly_reports", "write_cohort_slices", "cohort_eligibility_run", "write_eligible_roster"]
+    checks, covered = materialise(checks), None
+    if start is not None:
+        covered = F.col("report_date").cast("date").between(date_lit(start), date_lit(end))
+    publish(checks, target, "report_date", covered)
+    return read_weekly_reports(checks.sparkSession, target, checks.schema)
+
+
+def read_weekly_reports(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The published weekly reports."""
+    return read_published(spark, target, schema, "report_date")

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import materialise
-
 MEMBER_ID_COLUMN = "0"
 
 
@@ -31,8 +29,14 @@ SNAPSHOT_RECORD_SCHEMA = T.StructType([
 ])
 
 
-def read_member_list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``members_<strategy>_<risk>_<date>.csv`` files of a folder: (file_name, external_id).
+def list_member_list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Names, paths, sizes and modification times of a folder's member lists (contents are not read)."""
+    df = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    return df.select(source_file_name().alias("file_name"), "path", "length", "modificationTime")
+
+
+def read_member_list_files(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """All ``members_<strategy>_<risk>_<date>.csv`` files of a folder, or some by path: (file_name, external_id).
 
     Each file holds one id per row under the header ``0``; ids keep their
     spaces exactly as written.
@@ -40,7 +44,7 @@ def read_member_list_files(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType([T.StructField(MEMBER_ID_COLUMN, T.StringType())])
     df = (spark.read.schema(schema).option("header", True).option("pathGlobFilter", "*.csv")
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .csv(folder))
+               .csv(files))
     return df.select(source_file_name().alias("file_name"), F.col(f"`{MEMBER_ID_COLUMN}`").alias("external_id"))
 
 
@@ -80,17 +84,9 @@ def pack_roster(pairs: DataFrame, cohorts: list[str]) -> DataFrame:
 
     ``cohorts`` is the list of labels to lay out as columns (a cohort without
     members still gets an empty column).  The row index column is ``index``.
-    Ids are dealt to ranges and numbered within each; the sizes of the ranges
-    before it are then added, so a large cohort is not numbered by one task.
     """
-    dealt = materialise(pairs.select("cohort", "external_id").repartitionByRange("cohort", "external_id")
-                             .withColumn("range", F.spark_partition_id()))
-    before = Window.partitionBy("cohort").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dealt.groupBy("cohort", "range").agg(F.count("*").alias("size")).select(
-        "cohort", "range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("cohort", "range").orderBy("external_id"))
-    ranked = dealt.withColumn("place", place).join(offsets, ["cohort", "range"]).select(
-        "cohort", "external_id", (F.col("offset") + F.col("place") - 1).alias("index"))
+    place = F.row_number().over(Window.partitionBy("cohort").orderBy("external_id")) - 1
+    ranked = pairs.select("cohort", "external_id", place.alias("index"))
     return ranked.groupBy("index").pivot("cohort", cohorts).agg(F.first("external_id"))
 
 

@@ -4,8 +4,12 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
 from cohortlens.operators import deposits
-from cohortlens.plans import loads, reporting
+from cohortlens.plans import loads, releases, reporting
 from cohortlens.sources.tables import SCHEMAS, Tables
 
 
@@ -13,13 +17,59 @@ def test_weekly_reports_rerun_replaces_only_covered_dates(spark, sf001, scratch)
     t = Tables(spark, sf001)
     target = os.path.join(scratch, "weekly")
     full = deposits.weekly_topup_check(t.raw("txn"), t.portfolio(), t.crm_account(), t.nav())
-    reporting.write_weekly_reports(full, target)
-    before = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    before = sorted(tuple(r) for r in reporting.write_weekly_reports(full, target).collect())
     some = deposits.weekly_topup_check(t.raw("txn"), t.portfolio(), t.crm_account(), t.nav(),
                                        start="2023-01-02", end="2023-03-27")
-    reporting.write_weekly_reports(some, target)
-    after = sorted(tuple(r) for r in spark.read.parquet(target).collect())
-    assert before == after
+    after = sorted(tuple(r) for r in reporting.write_weekly_reports(some, target).collect())
+    assert before == after and before
+
+
+def test_a_run_that_dies_leaves_the_published_reports_alone(spark, scratch, monkeypatch):
+    """Made-up reports: the second run stops between its rows and its release, the third goes through."""
+    rows = spark.createDataFrame([(dt.date(2023, 1, 2), 1), (dt.date(2023, 1, 9), 1), (None, 1)], "report_date date, run int")
+    target = os.path.join(scratch, "weekly")
+    reporting.write_weekly_reports(rows, target)
+    rerun = rows.where("report_date = '2023-01-09'").withColumn("run", F.lit(2))
+
+    def shown():
+        return sorted((str(r.report_date), r.run) for r in reporting.read_weekly_reports(spark, target, rows.schema).collect())
+
+    with monkeypatch.context() as m:
+        m.setattr(releases, "latest_release", lambda *_: scratch + "/nowhere")
+        with pytest.raises(AnalysisException):
+            reporting.write_weekly_reports(rerun, target)
+    assert shown() == [("2023-01-02", 1), ("2023-01-09", 1), ("None", 1)]
+    reporting.write_weekly_reports(rerun, target)
+    assert shown() == [("2023-01-02", 1), ("2023-01-09", 2), ("None", 1)]
+
+
+def test_only_new_and_changed_member_lists_are_read(spark, scratch, monkeypatch):
+    """Made-up lists; the second run must give the table that reading all files would give."""
+    folder, out = os.path.join(scratch, "lists"), os.path.join(scratch, "out")
+    os.makedirs(folder)
+
+    def deliver(name, *ids):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(["0", *ids]) + "\n")
+
+    def members():
+        return sorted((r.strategy, r.risk_level, r.dt.day, r.external_id)
+                      for r in reporting.membership_run(spark, folder, out).collect())
+
+    read, asked = reporting.read_member_list_files, []
+    monkeypatch.setattr(reporting, "read_member_list_files", lambda s, files: asked.append(files) or read(s, files))
+    deliver("members_Core Plus_50_2024-01-02.csv", "a", "b")
+    deliver("members_Core_50_2024-01-02.csv", "c")
+    deliver("members_Core_50_2024-01-03.csv", "c")
+    deliver("members_bad.csv", "x")
+    assert members() == [("Core", 50, 2, "c"), ("Core", 50, 3, "c"), ("Core Plus", 50, 2, "a"), ("Core Plus", 50, 2, "b")]
+    assert len(members()) == 4 and asked == [folder]
+    deliver("members_Core Plus_50_2024-01-02.csv", "b", "dd")
+    deliver("members_Core_50_2024-01-03.csv")
+    deliver("members_Active_10_2024-01-04.csv", "e")
+    assert members() == [("Active", 10, 4, "e"), ("Core", 50, 2, "c"), ("Core Plus", 50, 2, "b"), ("Core Plus", 50, 2, "dd")]
+    assert len(asked) == 2 and len(asked[1]) == 3
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
 
 
 def test_twr_load_twice_gives_the_same_table(spark, sf001, scratch):
