@@ -23,6 +23,14 @@ def date_lit(value) -> Column:
     return F.lit(as_date(value))
 
 
+def calendar_day(value: Column) -> Column:
+    """The day of a column of dates, timestamps (in the session's time zone) or ISO text.
+
+    Of a text only the first ten characters count; one that isn't a day becomes null.
+    """
+    return F.try_to_date(F.substring(F.trim(value.cast("string")), 1, 10), "yyyy-MM-dd")
+
+
 def fold_weekend(dt: Column) -> Column:
     """Saturday -> Friday before, Sunday -> Friday before; other days unchanged.
 

@@ -251,15 +251,22 @@ def txn_ingest(txn: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Flow reports
 # ---------------------------------------------------------------------------
 
+def _typed(txn: DataFrame, *types: str) -> DataFrame:
+    """Rows whose type matches ``types`` ignoring case and space, each txn_id once; amounts may be null."""
+    return once_per_txn(txn.where(is_txn_type(F.col("txn_type"), *types)))
+
+
 def _flows(txn: DataFrame, *types: str) -> DataFrame:
-    """Rows whose type matches ``types`` ignoring case and space, amount present, each txn_id once."""
-    rows = txn.where(is_txn_type(F.col("txn_type"), *types) & F.col("amount").isNotNull())
-    return once_per_txn(rows)
+    """``_typed`` rows with an amount."""
+    return _typed(txn.where(F.col("amount").isNotNull()), *types)
 
 
 def monthly_net_flows(txn: DataFrame) -> DataFrame:
-    """Deposits, withdrawals, net flow and depositors per product line and calendar month."""
-    rows = _flows(txn, "Deposit", "Withdrawal")
+    """Deposits, withdrawals, net flow and depositors per product line and calendar month.
+
+    A null amount adds nothing to the sums, but its row still counts as a deposit or withdrawal.
+    """
+    rows = _typed(txn, "Deposit", "Withdrawal")
     dep = is_txn_type(F.col("txn_type"), "Deposit")
     zero = F.lit(0).cast(MONEY)
     agg = rows.groupBy("product_line", month_start(F.col("txn_dt")).alias("month")).agg(
@@ -270,7 +277,7 @@ def monthly_net_flows(txn: DataFrame) -> DataFrame:
     return agg.select("product_line", "month",
                       F.coalesce(F.col("_dep"), zero).cast(MONEY).alias("deposits"),
                       F.coalesce(F.col("_wd"), zero).cast(MONEY).alias("withdrawals"),
-                      F.col("_net").cast(MONEY).alias("net_flow"), "depositors")
+                      F.coalesce(F.col("_net"), zero).cast(MONEY).alias("net_flow"), "depositors")
 
 
 def net_flow_rollup(txn: DataFrame, portfolio: DataFrame) -> DataFrame:
@@ -314,8 +321,11 @@ def fee_totals_quarterly(txn: DataFrame) -> DataFrame:
 
 def declared_assets_breach(txn: DataFrame, portfolio: DataFrame, crm_account: DataFrame, as_of="2023-12-31",
                            tolerance=DEFAULT_TOLERANCE) -> DataFrame:
-    """Accounts whose lifetime net deposits over all their portfolios exceed declared assets + tolerance."""
-    rows = _flows(txn, "Deposit", "Withdrawal").where(F.col("txn_dt") <= date_lit(as_of))
+    """Accounts whose lifetime net deposits over all their portfolios exceed declared assets + tolerance.
+
+    ``portfolios`` counts those with deposits or withdrawals, also where all amounts are null.
+    """
+    rows = _typed(txn, "Deposit", "Withdrawal").where(F.col("txn_dt") <= date_lit(as_of))
     per_pf = rows.groupBy("portfolio_id").agg(F.sum("amount").alias("_net"))
     per_acct = (per_pf.join(portfolio.select("portfolio_id", "account_id"), "portfolio_id")
                       .groupBy("account_id").agg(F.sum("_net").alias("_net"), F.count(F.lit(1)).alias("portfolios")))
@@ -375,9 +385,14 @@ MWR_SCHEMA = T.StructType([T.StructField("portfolio_id", T.StringType()), T.Stru
 def _irr_solver(low: float = -0.99, high: float = 10.0, grid: int = 4000):
     """Build the per-portfolio solver as a closure, so Spark ships it to Python workers by value."""
     def roots_of(v0: float, v1: float, years: float, amounts: np.ndarray, ages: np.ndarray) -> list[float]:
-        """All sign-change roots r in (low, high) of V0 (1+r)^years + sum a_i (1+r)^age_i - V1."""
+        """Roots r in (low, high) of V0 (1+r)^years + sum a_i (1+r)^age_i - V1.
+
+        They lie where the sign changes, or where the curve comes nearest to zero and
+        touches it. No return at all is always tried.
+        """
         ends = np.array([1 + low, 1 + high])
         x = np.r_[np.nextafter(ends[0], 2), np.geomspace(*ends, grid)[1:-1], np.nextafter(ends[1], 0)]
+        x = np.union1d(x, 1.0)
 
         def f(g):
             g = np.asarray(g, dtype=float)
@@ -387,6 +402,22 @@ def _irr_solver(low: float = -0.99, high: float = 10.0, grid: int = 4000):
             return total
 
         y = f(x)
+        side = np.sign(y)
+        turns = 1 + np.nonzero((side[1:-1] != 0) & (side[1:-1] == side[:-2]) & (side[1:-1] == side[2:])
+                               & (np.abs(y[1:-1]) <= np.abs(y[:-2])) & (np.abs(y[1:-1]) <= np.abs(y[2:])))[0]
+        if len(turns):
+            lo, hi, up = x[turns - 1], x[turns + 1], side[turns]
+            for _ in range(100):
+                a, b = lo + (hi - lo) / 3, hi - (hi - lo) / 3
+                nearer = up * f(a) <= up * f(b)
+                lo, hi = np.where(nearer, lo, a), np.where(nearer, b, hi)
+            lowest = (lo + hi) / 2
+            at = f(lowest)
+            scale = abs(v0) + abs(v1) + np.abs(amounts).sum()
+            touching = np.abs(at) <= 1e-12 * scale
+            x, y = np.r_[x, lowest], np.r_[y, np.where(touching, 0.0, at)]
+            order = np.argsort(x, kind="stable")
+            x, y = x[order], y[order]
         found = list(x[y == 0] - 1)
         idx = np.nonzero(np.sign(y[:-1]) * np.sign(y[1:]) < 0)[0]
         if len(idx):
@@ -412,7 +443,7 @@ def _irr_solver(low: float = -0.99, high: float = 10.0, grid: int = 4000):
 
 
 def irr_roots(v0: float, v1: float, years: float, amounts, ages) -> list[float]:
-    """Sign-change roots in (-0.99, 10) of the money-weighted return equation (see ``money_weighted_return``)."""
+    """Roots in (-0.99, 10) of the money-weighted return equation (see ``money_weighted_return``)."""
     return _irr_solver()[0](v0, v1, years, np.asarray(amounts, dtype=float), np.asarray(ages, dtype=float))
 
 
@@ -510,12 +541,13 @@ _FLOWS = f"""flows AS (
   SELECT *, {_CANON} AS canon FROM (SELECT DISTINCT * FROM txn) t
   WHERE amount IS NOT NULL AND lower(regexp_replace(txn_type, '^\\s+|\\s+$', '', 'g')) IN ('deposit', 'withdrawal')
 )"""
+_TYPED = _FLOWS.replace("amount IS NOT NULL AND ", "")
 
-MONTHLY_NET_FLOWS_SQL = f"""WITH {_FLOWS}
+MONTHLY_NET_FLOWS_SQL = f"""WITH {_TYPED}
 SELECT product_line, CAST(date_trunc('month', txn_dt) AS DATE) AS month,
        CAST(coalesce(sum(CASE WHEN canon = 'Deposit' THEN amount END), 0) AS DECIMAL(18,2)) AS deposits,
        CAST(coalesce(sum(CASE WHEN canon = 'Withdrawal' THEN amount END), 0) AS DECIMAL(18,2)) AS withdrawals,
-       CAST(sum(amount) AS DECIMAL(18,2)) AS net_flow,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS net_flow,
        count(DISTINCT CASE WHEN canon = 'Deposit' THEN portfolio_id END) AS depositors
 FROM flows GROUP BY 1, 2"""
 
@@ -543,7 +575,7 @@ FROM (SELECT DISTINCT * FROM txn) t
 WHERE amount IS NOT NULL AND lower(regexp_replace(txn_type, '^\\s+|\\s+$', '', 'g')) = 'fee'
 GROUP BY 1, 2"""
 
-DECLARED_ASSETS_BREACH_SQL = f"""WITH {_FLOWS},
+DECLARED_ASSETS_BREACH_SQL = f"""WITH {_TYPED},
 acct AS (
   SELECT p.account_id, CAST(sum(f.amount) AS DECIMAL(18,2)) AS net_deposit, count(DISTINCT f.portfolio_id) AS portfolios
   FROM flows f JOIN (SELECT DISTINCT portfolio_id, account_id FROM portfolio) p USING (portfolio_id)

@@ -3,8 +3,7 @@
 Membership rows carry their cell (strategy, risk level, date) as columns, so all
 cells are computed by one aggregate instead of one pass per cell.  The output
 grid (every cohort x calendar day) is generated from parameters, so its size
-is known before the plan runs; aggregates are reduced to the grid's cohorts
-first, which bounds them by the grid and makes broadcasting them safe.
+is known before the plan runs; aggregates are reduced to the grid's cohorts first.
 """
 
 from __future__ import annotations
@@ -26,9 +25,6 @@ DEFAULT_MIN_NAV = 40000
 
 COUNTS = ("members", "joined", "departed")
 
-# Largest grid (rows) joined by broadcast; beyond it the planner's own join choice applies.
-BROADCAST_GRID_ROWS = 2_000_000
-
 
 def parse_member_rows(member_list: DataFrame) -> DataFrame:
     """Add strategy, risk_level and dt parsed from ``file_name`` (NULL when the name does not parse)."""
@@ -78,9 +74,7 @@ def cohort_grid(spark: SparkSession, start, end, strategies=STRATEGIES, risk_lev
     return cohorts.select("strategy", "risk_level", F.explode(days).alias("dt"))
 
 
-def _onto_grid(grid: DataFrame, cells: DataFrame, n_rows: int) -> DataFrame:
-    if n_rows <= BROADCAST_GRID_ROWS:
-        cells = F.broadcast(cells)
+def _onto_grid(grid: DataFrame, cells: DataFrame) -> DataFrame:
     return grid.join(cells, ["strategy", "risk_level", "dt"], "left")
 
 
@@ -119,8 +113,7 @@ def dynamic_cohort_returns(spark: SparkSession, membership: DataFrame, daily_ret
     cells = slices.groupBy("strategy", "risk_level", "dt").agg(
         F.avg("daily_return").alias("avg_return"), F.count(F.lit(1)).alias("row_count"))
     grid = cohort_grid(spark, start, end, strategies, risk_levels)
-    n_rows = day_count(start, end) * len(strategies) * len(risk_levels)
-    out = _onto_grid(grid, cells, n_rows)
+    out = _onto_grid(grid, cells)
     return out.select("dt", "strategy", "risk_level", "avg_return",
                       F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
 
@@ -134,17 +127,18 @@ def member_universe(member_list: DataFrame, start=DEFAULT_START, end=DEFAULT_END
                                            F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
 
 
-def cohort_membership_changes(spark: SparkSession, membership: DataFrame,
+def cohort_membership_changes(spark: SparkSession, member_list: DataFrame,
                               strategies=STRATEGIES, risk_levels=RISK_LEVELS) -> DataFrame:
     """Members, joiners and leavers of every cohort from one calendar day to the next.
 
     Each membership row is also emitted on the following day as "was a member
     yesterday"; one aggregate per (cell, id) then one per cell gives all three
     counts without a self-join.  Days run from the day after the earliest list
-    date to the latest.
+    date to the latest, lists without an id included.
     """
-    rows = _in_grid(membership, strategies, risk_levels).select("strategy", "risk_level", "dt", "external_id")
-    bounds = membership.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
+    parsed = parse_member_rows(member_list)
+    rows = _in_grid(membership_from_parsed(parsed), strategies, risk_levels).select("strategy", "risk_level", "dt", "external_id")
+    bounds = parsed.where(_parsed()).agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return cohort_grid(spark, "2000-01-02", "2000-01-01", strategies, risk_levels).select(
             "strategy", "risk_level", "dt", *[F.lit(0).cast("long").alias(c) for c in COUNTS])
@@ -160,8 +154,7 @@ def cohort_membership_changes(spark: SparkSession, membership: DataFrame,
         F.sum(F.when((F.col("now") == 1) & (F.col("before") == 0), 1).otherwise(0)).alias("joined"),
         F.sum(F.when((F.col("now") == 0) & (F.col("before") == 1), 1).otherwise(0)).alias("departed"))
     grid = cohort_grid(spark, lo, hi, strategies, risk_levels)
-    n_rows = day_count(lo, hi) * len(strategies) * len(risk_levels)
-    out = _onto_grid(grid, cells, n_rows)
+    out = _onto_grid(grid, cells)
     return out.select("strategy", "risk_level", "dt",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTS])
 
@@ -228,7 +221,8 @@ FROM grid g LEFT JOIN slices s ON s.strategy = g.strategy AND s.risk_level = g.r
 GROUP BY g.dt, g.strategy, g.risk_level"""
 
 COHORT_MEMBERSHIP_CHANGES_SQL = f"""WITH {MEMBERSHIP_CTE},
-b AS (SELECT min(dt) + 1 AS lo, max(dt) AS hi FROM membership),
+b AS (SELECT min(TRY_CAST(d AS DATE)) + 1 AS lo, max(TRY_CAST(d AS DATE)) AS hi FROM ml_parsed
+      WHERE s <> '' AND TRY_CAST(r AS INTEGER) IS NOT NULL),
 grid AS (
   SELECT s.strategy, r.risk_level, CAST(d.dt AS DATE) AS dt
   FROM (VALUES ('Core'), ('Core Plus'), ('Active')) s(strategy),

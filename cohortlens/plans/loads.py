@@ -7,27 +7,20 @@ partitions with the same rows, and merges keep one row per key.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..operators.deposits import txn_ingest
-from ..sources.tables import SCHEMAS, nan_to_null
+from ..session import work_path
+from ..sources.tables import SCHEMAS, Catalog, Source, nan_to_null, read_delivered, validate_schema
 from .storage import list_names, merge_into, overwrite_partitions, path_exists, touch
 
 PORTFOLIO_COLUMNS = [f.name for f in SCHEMAS["portfolio"].fields]
 
 
-def validate_schema(df: DataFrame, table: str) -> DataFrame:
-    """Select the table's columns with their expected types; a missing column fails here, not downstream."""
-    schema = SCHEMAS[table]
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"{table}: missing columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def clean_twr(twr_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the return feed into clean rows (one per key, NaN as NULL) and rejected rows (NULL key)."""
     rows = validate_schema(twr_raw, "twr")
@@ -114,6 +107,30 @@ def txn_ingest_job(spark: SparkSession, txn_raw: DataFrame, target: str) -> Data
     return spark.read.parquet(target).select(*cols)
 
 
+def control_totals(table: DataFrame, name: str) -> DataFrame:
+    """Columns, rows, and rows beyond the first of each set of equal ones (null equals null, NaN equals NaN)."""
+    sizes = table.groupBy(*(F.col(f"`{c}`") for c in table.columns)).agg(F.count(F.lit(1)).alias("_rows"))
+    rows = F.coalesce(F.sum("_rows"), F.lit(0))
+    return sizes.agg(F.lit(name).alias("table_name"), F.lit(len(table.columns)).alias("column_total"),
+                     rows.alias("row_total"), (rows - F.count(F.lit(1))).alias("repeated_rows"))
+
+
+def publish_tables(spark: SparkSession, source: Source, database: str, names: Iterable[str] = tuple(SCHEMAS)) -> DataFrame:
+    """Publish delivered feeds as tables of ``database``, and return their control totals, read back by name.
+
+    Tables keep the columns, types and rows of the delivery; an earlier table of the
+    name is replaced. Reports read them with ``Catalog(database)``. A database that
+    doesn't exist yet is created below the shared work folder.
+    """
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{work_path(spark, database)}'")
+    totals = []
+    for name in names:
+        read_delivered(spark, source, name).write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+        totals.append(control_totals(read_delivered(spark, Catalog(database), name), name))
+    return reduce(DataFrame.unionByName, totals)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): the tables the loads must end with.
 # ---------------------------------------------------------------------------
@@ -126,3 +143,8 @@ NAV_UPSERT_SQL = """
 SELECT portfolio_id, dt, arg_max(nav, loaded_ts) AS nav, max(loaded_ts) AS loaded_ts FROM nav GROUP BY 1, 2"""
 
 PORTFOLIO_DIM_REFRESH_SQL = "SELECT DISTINCT * FROM portfolio"
+
+WAREHOUSE_REFRESH_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS table_name, {len(schema)} AS column_total, (SELECT count(*) FROM {name}) AS row_total,
+       (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows"""
+                                               for name, schema in SCHEMAS.items())

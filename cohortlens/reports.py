@@ -1,7 +1,7 @@
 """Ready-made reports: one function of ``(spark, tables_dir)`` per report.
 
-Each reads the tables below ``tables_dir`` (one Parquet dataset per table, see
-``sources.tables``), applies the report's default parameters and returns a
+Each reads the tables below ``tables_dir`` (one Parquet dataset per table; a
+``Folder`` of another format or a ``Catalog`` will do too, see ``sources.tables``), applies the report's default parameters and returns a
 DataFrame.  Reports that also write tables or files put them in a fresh folder
 below the session's shared checkpoint folder (``spark.checkpoint.dir``) and
 return what they wrote, read back.
@@ -18,14 +18,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import as_date
-from .functions.predicates import amounts_as_double
 from .operators import (allocations, clients, cohorts, deliveries, deposits, dynamic, lookups, quality, restatements,
                         returns)
 from .plans import loads, reporting
 from .session import work_path
 from .sources.files import write_csv
 from .sources.sql import sql_query
-from .sources.tables import Tables, table_path
+from .sources.tables import Source, Tables
 
 # Default dates of reports whose dates are required arguments.
 PERIOD_START, PERIOD_END = "2022-12-30", "2023-12-29"
@@ -38,7 +37,7 @@ PERIOD_RETURN_SQL = returns.PERIOD_RETURN_SQL_TEMPLATE.format(start=PERIOD_START
 TOPUP_CANDIDATES_SQL = deposits.TOPUP_CANDIDATES_SQL_TEMPLATE.format(report_date=TOPUP_REPORT_DATE)
 
 
-def _t(spark: SparkSession, tables_dir: str) -> Tables:
+def _t(spark: SparkSession, tables_dir: Source) -> Tables:
     return Tables(spark, tables_dir)
 
 
@@ -176,7 +175,7 @@ def member_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dynamic.cohort_membership_changes(spark, _membership(_t(spark, tables_dir)))
+    return dynamic.cohort_membership_changes(spark, _t(spark, tables_dir).member_list())
 
 
 def cohort_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,8 +223,7 @@ def transaction_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "transaction_extract")
     extract.write.parquet(os.path.join(path, "table"))
     result = spark.read.parquet(os.path.join(path, "table"))
-    as_text = result.select(*[c for c in result.columns if c != "amount"], *amounts_as_double("amount"))
-    write_csv(as_text, os.path.join(path, "csv"), single_file=False)
+    write_csv(result, os.path.join(path, "csv"), single_file=False)
     return result
 
 
@@ -430,10 +428,15 @@ def rebalancing_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def twr_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean return table written by month; loading twice gives the same table."""
-    return loads.twr_load(spark, spark.read.parquet(table_path(tables_dir, "twr")), work_path(spark, "twr_load"))
+    return loads.twr_load(spark, _t(spark, tables_dir).raw("twr"), work_path(spark, "twr_load"))
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All delivered feeds as tables of the database ``warehouse``, with control totals."""
+    return loads.publish_tables(spark, tables_dir, "warehouse")
 
 
 def portfolio_dim_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the portfolio delivery into an empty dimension table."""
-    return loads.portfolio_dim_refresh(spark, spark.read.parquet(table_path(tables_dir, "portfolio")),
+    return loads.portfolio_dim_refresh(spark, _t(spark, tables_dir).raw("portfolio"),
                                        work_path(spark, "portfolio_dim"))

@@ -1,18 +1,23 @@
-"""Schemas of the warehouse tables and a schema-pinned Parquet reader.
+"""Schemas of the warehouse tables, and readers for folders and catalogs.
 
-Reading with an explicit schema skips footer-based inference on very large
+Reading Parquet with an explicit schema skips footer-based inference on very large
 folders and fixes the types every operator relies on (money is decimal(18,2),
-dates are dates).  Columns not listed are not read, so scans stay pruned.
+dates are dates).  Columns not listed are not read, so scans stay pruned.  Tables of
+other formats and of a catalog are brought to the same columns and types.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import calendar_day
+
 MONEY = T.DecimalType(18, 2)
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -92,14 +97,54 @@ COPY_KEYS: dict[str, list[str]] = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` below ``tables_dir`` (one Parquet dataset per table)."""
-    return os.path.join(tables_dir, f"{name}.parquet")
+@dataclass(frozen=True)
+class Folder:
+    """Tables below a folder: one dataset ``<name>.<format>`` each, in any format that Spark reads."""
+
+    path: str
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """Tables of one database of the session's catalog, under their own names."""
+
+    database: str
+
+
+Source = str | Folder | Catalog  # a text is a folder of Parquet tables
+
+
+def validate_schema(df: DataFrame, table: str) -> DataFrame:
+    """Select the table's columns with their expected types; a missing column fails here, not downstream.
+
+    Days may be given as dates, timestamps or ISO text.
+    """
+    schema = SCHEMAS[table]
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{table}: missing columns {missing}")
+    return df.select(*[calendar_day(F.col(f.name)).alias(f.name)
+                       if f.dataType == T.DateType() and df.schema[f.name].dataType != T.DateType()
+                       else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_delivered(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table with whatever columns and types it was delivered with."""
+    if isinstance(source, Catalog):
+        return spark.table(f"`{source.database}`.`{name}`")
+    folder = Folder(source) if isinstance(source, str) else source
+    return spark.read.format(folder.format).options(**folder.options).load(
+        os.path.join(folder.path, f"{name}.{folder.format}"))
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table with its pinned schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table with its pinned schema."""
+    folder = Folder(source) if isinstance(source, str) else source
+    if isinstance(folder, Folder) and folder.format == "parquet":
+        return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder.path, f"{name}.parquet"))
+    return validate_schema(read_delivered(spark, source, name), name)
 
 
 def nan_to_null(column: str) -> Column:
@@ -114,14 +159,14 @@ def distinct_copies(df: DataFrame, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one folder, cleaned the way most reports need them."""
+    """Lazy accessor for the tables of one folder or database, cleaned the way most reports need them."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self.tables_dir = tables_dir
+        self.source = source
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        return read_table(self.spark, self.source, name)
 
     def portfolio(self) -> DataFrame:
         """One row per portfolio_id."""
