@@ -144,7 +144,7 @@ def dynamic_cohort_run(spark: SparkSession, member_dir: str, daily_return: DataF
     slices = dynamic.cohort_slices(membership, daily_return, nav, portfolio, start, end, min_nav)
     slices_path = os.path.join(out_dir, "slices")
     write_cohort_slices(slices, slices_path, slice_keys)
-    slices = spark.read.parquet(slices_path)
+    slices = spark.read.schema(slices.schema).parquet(slices_path)
     result = dynamic.dynamic_cohort_returns(spark, membership, daily_return, nav, portfolio, start, end, min_nav,
                                             slices=slices)
     table = os.path.join(out_dir, "dynamic_cohort_returns")

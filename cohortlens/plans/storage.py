@@ -70,13 +70,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], cl
     an empty frame into a missing table, so a table folder always holds data
     files once it exists.
     """
-    if not path_exists(df.sparkSession, path) and df.isEmpty():
+    exists = path_exists(df.sparkSession, path)
+    if not exists and df.isEmpty():
         return
     if cluster:
         tasks = max(df.sparkSession.sparkContext.defaultParallelism * 4, 1)
         df = df.repartition(tasks, *partition_cols)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
+    # a new table has nothing to replace, so its files needn't be moved into place one partition at a time
+    write = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") if exists else df.write
+    write.partitionBy(*partition_cols).parquet(path)
 
 
 def append_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -90,7 +92,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The columns of ``schema`` from a written table, or no rows where nothing was written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)  # no file is opened to infer types
 
 
 def record_batch(rows: DataFrame, store: str, keys: list[str], partition: str, batch_id: int) -> DataFrame:
