@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .blocks import Keys, bucket_count, coded, finish, pack, totals
 from .documents import document_ids, read_documents
-from .hashing import BYTE, Text, between, covered, per_row, running, text_of, within
+from .hashing import BYTE, Text, between, covered, mix, per_row, running, text_of, within
 
 ANCHORS_PER_BYTE = 0.08
 
@@ -84,7 +84,8 @@ def remove_shared_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         at = np.arange(len(total) - gram)
         least = smallest_in_run(between(total, at, at + gram), length - gram + 1)[start]
         new = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (np.diff(start) > 1)])
-        return Runs(start[new], np.diff(np.r_[new, len(start)]), least[new],
+        # least hashes are small numbers, which would crowd in the first buckets
+        return Runs(start[new], np.diff(np.r_[new, len(start)]), mix(least[new]),
                     np.searchsorted(text.offsets, start[new], "right") - 1)
 
     def run_names(total: np.ndarray, runs: Runs) -> np.ndarray:
