@@ -185,18 +185,25 @@ def snapshot_file_summary(records: DataFrame, snapshot_dt=None) -> DataFrame:
         F.count("*").alias("records"), F.count("reason").alias("invalid"))
 
 
-def rebalancing_trades(snaps: DataFrame, portfolio: DataFrame, id_label: DataFrame) -> DataFrame:
-    """Amount to buy (positive) or sell per class to give each portfolio its model's weights.
+def model_followers(portfolio: DataFrame, id_label: DataFrame) -> DataFrame:
+    """(portfolio_id, model_id) for each portfolio that has a model.
 
     The label ``Model <strategy> <risk level>`` of a portfolio id makes that portfolio
-    the model for all others of the strategy and risk level. Weights are taken from the
-    payloads once, for both sides.
+    the model for all others of the strategy and risk level.
     """
-    weights = materialise(class_weights(snaps))
     models = id_label.where(F.col("id_kind") == "portfolio_id").select("label", F.col("id_value").alias("model_id"))
     label = F.concat(F.lit("Model "), F.col("strategy"), F.lit(" "), F.col("risk_level").cast("string"))
-    followers = portfolio.select("portfolio_id", label.alias("label")).distinct().join(models, "label") \
+    return portfolio.select("portfolio_id", label.alias("label")).distinct().join(models, "label") \
         .where(F.col("portfolio_id") != F.col("model_id")).drop("label")
+
+
+def rebalancing_trades(snaps: DataFrame, portfolio: DataFrame, id_label: DataFrame) -> DataFrame:
+    """Amount to buy (positive) or sell per class to give each portfolio its model's weights.
+
+    Weights are taken from the payloads once, for both sides.
+    """
+    weights = materialise(class_weights(snaps))
+    followers = model_followers(portfolio, id_label)
     targets = weights.select("snapshot_dt", F.col("portfolio_id").alias("model_id"), F.col("classes").alias("target"))
     rows = weights.join(followers, "portfolio_id").join(targets, ["snapshot_dt", "model_id"]).select(
         "snapshot_dt", "portfolio_id", "root_value",

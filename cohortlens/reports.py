@@ -18,8 +18,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import as_date
-from .operators import (allocations, clients, cohorts, deliveries, deposits, dynamic, lookups, quality, restatements,
-                        returns)
+from .operators import (allocations, clients, cohorts, deliveries, deposits, dynamic, lookups, money_trail, monitoring,
+                        quality, restatements, returns)
 from .plans import loads, reporting
 from .session import work_path
 from .sources.files import write_csv
@@ -424,6 +424,26 @@ def rebalancing_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return allocations.rebalancing_trades(_snapshots(spark, tables_dir), t.portfolio(), t.id_label())
 
 
+# --- notices and money trails ---------------------------------------------------------------------
+
+def loss_threshold_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.loss_threshold_notices(_t(spark, tables_dir).twr())
+
+
+def model_portfolio_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return monitoring.model_portfolio_tracking(t.twr(), t.portfolio(), t.id_label())
+
+
+def withdrawal_source_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return money_trail.withdrawal_source_trace(_t(spark, tables_dir).raw("txn"))
+
+
+def connected_client_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return money_trail.connected_client_check(t.portfolio(), t.raw("txn"), t.crm_account())
+
+
 # --- loads ----------------------------------------------------------------------------------------
 
 def twr_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from cohortlens.operators import deliveries as DL
 from cohortlens.operators import deposits as D
 from cohortlens.operators import dynamic as DY
 from cohortlens.operators import lookups as L
+from cohortlens.operators import money_trail as M
+from cohortlens.operators import monitoring as MO
 from cohortlens.operators import quality as Q
 from cohortlens.operators import restatements as RS
 from cohortlens.operators import returns as RT
@@ -89,6 +91,10 @@ CASES = [
     (R.snapshot_file_summary, A.SNAPSHOT_FILE_SUMMARY_SQL),
     (R.rebalancing_trades, A.REBALANCING_TRADES_SQL),
     (R.deposit_dates_asof, R.DEPOSIT_DATES_SQL),
+    (R.loss_threshold_notices, MO.LOSS_THRESHOLD_NOTICES_SQL),
+    (R.model_portfolio_tracking, MO.MODEL_PORTFOLIO_TRACKING_SQL),
+    (R.withdrawal_source_trace, M.WITHDRAWAL_SOURCE_TRACE_SQL),
+    (R.connected_client_check, M.CONNECTED_CLIENT_CHECK_SQL),
 ]
 
 IDS = [fn.__name__ for fn, _ in CASES]
@@ -108,7 +114,8 @@ ODD = ["business_day_returns", "cohort_report_from_table", "cohort_eligibility",
        "max_drawdown", "eligible_returns", "member_universe", "twr_daily_consistency", "nav_gap_report",
        "client_factsheet_returns", "client_quarterly_statement", "cohort_report_by_nav_weight",
        "cohort_restatement_audit", "feed_delivery_calendar", "unmatched_member_ids", "fund_exposure",
-       "snapshot_file_summary", "rebalancing_trades", "deposit_dates_asof"]
+       "snapshot_file_summary", "rebalancing_trades", "deposit_dates_asof", "loss_threshold_notices",
+       "model_portfolio_tracking", "withdrawal_source_trace", "connected_client_check"]
 
 
 @pytest.mark.parametrize("report,sql", [c for c in CASES if c[0].__name__ in ODD],
