@@ -1,5 +1,7 @@
 """Tool calls: links, order, checks and canonical JSON, on chats made up for the tests."""
 
+import random
+
 from cohortlens.llm.tool_calls import link_tool_calls
 
 SCHEMA = "conv_id long, turn long, kind string, call_id string, tool string, arguments string, needs array<string>, " \
@@ -33,3 +35,39 @@ def test_calls(spark):
 
 def test_empty_table(spark):
     assert link_tool_calls(spark.createDataFrame([], SCHEMA), TOOLS).collect() == []
+
+
+def test_equal_numbers_are_written_alike(spark):
+    same = [["1", "1.0", "1e0", "10E-1", "0.1e+1"], ["100", "1E2", "100.00"], ["0", "-0", "0.0", "-0e5"], ["-2.5", "-25e-1"],
+            ["0.001", "1e-3"], ["12345678901234567890.5", "1.23456789012345678905e19"], ["1e40", "1" + "0" * 40, "10.0E39"],
+            ["1e-50", "0.1e-49"]]
+    texts = [n for group in same for n in group]
+    broken = ["1.", "1.0.5", "01", "1e", "--1", "+1", "1e5e5", ".5"]
+    long = "x1.0\\\\ \\\" 1e0 " * 50_000
+    rows = [(1, 1, "call", n, "ping", f'{{"n": [{n}, "1.0 \\" 1e0"]}}', None, None, "") for n in texts + broken]
+    rows.append((1, 1, "call", "long", "ping", f'{{"n": 1.0, "t": "{long}"}}', None, None, ""))
+    got = {r.call_id: r.arguments for r in link_tool_calls(spark.createDataFrame(rows, SCHEMA), TOOLS).collect()}
+    assert all(got[n] is None for n in broken)
+    assert got["long"] == f'{{"n":1,"t":"{long}"}}'
+    assert [len({got[n] for n in group}) for group in same] == [1] * len(same)
+    assert len({got[group[0]] for group in same}) == len(same)
+    assert got["1e0"] == '{"n":[1,"1.0 \\" 1e0"]}' and got["1e-3"] == '{"n":[0.001,"1.0 \\" 1e0"]}'
+
+
+def longest_paths(needs):
+    """Steps by going through all calls again and again; None for those that can't be met."""
+    steps = {}
+    for _ in needs:
+        steps |= {c: 1 + max((steps[n] for n in need), default=-1) for c, need in needs.items() if all(n in steps for n in need)}
+    return {c: steps.get(c) for c in needs}
+
+
+def test_steps_of_long_chains_and_made_up_graphs(spark):
+    rng = random.Random(3)
+    chats = {1: {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(40)}}
+    for chat in range(2, 30):  # mostly earlier calls, sometimes a later or a missing one
+        chats[chat] = {f"c{i}": [f"c{rng.randrange(i) if rng.random() < 0.97 else rng.randrange(14)}"
+                                 for _ in range(rng.choice([0, 1, 1, 1, 2, 3]))] if i else [] for i in range(12)}
+    rows = [(chat, 1, "call", c, "ping", "{}", need, None, "") for chat, calls in chats.items() for c, need in calls.items()]
+    got = {(r.conv_id, r.call_id): r.step for r in link_tool_calls(spark.createDataFrame(rows, SCHEMA), TOOLS).collect()}
+    assert got == {(chat, c): step for chat, calls in chats.items() for c, step in longest_paths(calls).items()}
