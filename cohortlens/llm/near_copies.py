@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.components import components
 from cohortlens.session import ensure_checkpoint_dir
 
 from .blocks import pack, unpack
-from .components import components
 from .documents import LARGEST, read_documents
 from .hashing import between, lower_ascii, mix, powers, running, text_of, windows, word_hashes, words_of
 

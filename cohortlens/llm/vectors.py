@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.components import components
 from cohortlens.session import ensure_checkpoint_dir
 
-from .components import components
 from .documents import read_table
 
 NEIGHBOURS = 16
