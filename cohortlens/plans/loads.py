@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_start
+from ..functions.dates import calendar_day, month_start, utc_day
 from ..operators.deposits import txn_ingest
 from ..session import work_path
+from ..sources.files import read_text_table
 from ..sources.tables import SCHEMAS, Catalog, Source, nan_to_null, read_delivered, validate_schema
 from .storage import list_names, merge_into, overwrite_partitions, path_exists, touch
 
@@ -107,6 +108,38 @@ def txn_ingest_job(spark: SparkSession, txn_raw: DataFrame, target: str) -> Data
     return spark.read.parquet(target).select(*cols)
 
 
+def typed_ledger(delivered: DataFrame) -> DataFrame:
+    """A delivered ledger with the ledger's types, and the ``reason`` why a line can't be used.
+
+    ``txn_dt`` is the day as written, whatever hour or offset follows it; of a timestamp, the
+    day in UTC. ``loaded_ts`` is in UTC unless it names an offset.
+    """
+    day, loaded = F.col("txn_dt"), F.col("loaded_ts")
+    day = utc_day(day) if delivered.schema["txn_dt"].dataType.typeName() == "timestamp" else calendar_day(day)
+    if delivered.schema["loaded_ts"].dataType.typeName() == "string":
+        loaded = F.when(loaded.rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$"), loaded).otherwise(F.concat(loaded, F.lit("Z")))
+    values = {"txn_dt": day, "loaded_ts": loaded}
+    types = {f.name: f.dataType for f in SCHEMAS["txn"].fields}
+    typed = {name: values.get(name, F.col(name)).try_cast(kind) for name, kind in types.items()}
+    unread = [F.when(F.col(name).isNotNull() & typed[name].isNull(), f"{name}: can't be read") for name in ("amount", "loaded_ts")]
+    reason = F.coalesce(F.when(typed["txn_dt"].isNull(), "txn_dt: no real date"),
+                        F.when(typed["txn_id"].isNull(), "txn_id: no number"), *unread)
+    return delivered.select(*(value.alias(name) for name, value in typed.items()), reason.alias("reason"),
+                            F.to_json(F.struct(*types), {"ignoreNullFields": "false"}).alias("line"))
+
+
+def ledger_file_import(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load a ledger delivered as text files into the new folder ``target``, each txn_id once.
+
+    Lines that can't be used go to ``<target>_quarantine`` as they were delivered, with the
+    reason; they never displace a good line of the same txn_id.
+    """
+    rows = typed_ledger(read_text_table(spark, path))
+    rows.where("reason IS NOT NULL").select("reason", "line").write.parquet(f"{target}_quarantine")
+    rows.where("reason IS NULL").drop("reason", "line").dropDuplicates(["txn_id"]).write.parquet(target)
+    return spark.read.schema(SCHEMAS["txn"]).parquet(target)
+
+
 def control_totals(table: DataFrame, name: str) -> DataFrame:
     """Columns, rows, and rows beyond the first of each set of equal ones (null equals null, NaN equals NaN)."""
     sizes = table.groupBy(*(F.col(f"`{c}`") for c in table.columns)).agg(F.count(F.lit(1)).alias("_rows"))
@@ -142,6 +175,8 @@ FROM twr WHERE portfolio_id IS NOT NULL AND dt IS NOT NULL"""
 NAV_UPSERT_SQL = """
 SELECT portfolio_id, dt, arg_max(nav, loaded_ts) AS nav, max(loaded_ts) AS loaded_ts FROM nav GROUP BY 1, 2"""
 
+LEDGER_FILE_IMPORT_SQL = "SELECT DISTINCT * FROM txn"
+
 PORTFOLIO_DIM_REFRESH_SQL = "SELECT DISTINCT * FROM portfolio"
 
 WAREHOUSE_REFRESH_SQL = "\nUNION ALL\n".join(f"""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .functions.dates import as_date
 from .operators import (allocations, clients, cohorts, deliveries, deposits, dynamic, lookups, money_trail, monitoring,
                         quality, restatements, returns)
-from .plans import loads, reporting
+from .plans import erasure, loads, reporting
 from .session import work_path
 from .sources.files import write_csv
 from .sources.sql import sql_query
@@ -451,6 +451,11 @@ def twr_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.twr_load(spark, _t(spark, tables_dir).raw("twr"), work_path(spark, "twr_load"))
 
 
+def client_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All tables written without former clients, with counts of what went."""
+    return erasure.erase_clients(spark, tables_dir, work_path(spark, "client_erasure"))
+
+
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All delivered feeds as tables of the database ``warehouse``, with control totals."""
     return loads.publish_tables(spark, tables_dir, "warehouse")

@@ -148,3 +148,14 @@ def damaged_snapshot_files(spark: SparkSession, files: str | list[str], loaded:
 
     opened = spark.read.format("binaryFile").load(silent).select(source_file_name().alias("file_name"), "content")
     return opened.mapInPandas(examine, schema).where("problem IS NOT NULL")
+
+
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """A text table (CSV with a header) with every field exactly as written, all as text.
+
+    Quoted fields may hold separators, quotes (doubled) and line breaks. An empty field is
+    null, an empty pair of quotes an empty text. As lines can't be told from line breaks in
+    fields, each file is read by one task: deliver a large table in several files.
+    """
+    return spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="\0",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -15,6 +15,7 @@ from cohortlens.operators import monitoring as MO
 from cohortlens.operators import quality as Q
 from cohortlens.operators import restatements as RS
 from cohortlens.operators import returns as RT
+from cohortlens.plans import erasure as ER
 from cohortlens.plans import loads as LD
 from tests.support import assert_same_rows, duck
 
@@ -94,6 +95,7 @@ CASES = [
     (R.loss_threshold_notices, MO.LOSS_THRESHOLD_NOTICES_SQL),
     (R.model_portfolio_tracking, MO.MODEL_PORTFOLIO_TRACKING_SQL),
     (R.withdrawal_source_trace, M.WITHDRAWAL_SOURCE_TRACE_SQL),
+    (R.client_erasure, ER.CLIENT_ERASURE_SQL),
     (R.connected_client_check, M.CONNECTED_CLIENT_CHECK_SQL),
 ]
 
@@ -115,7 +117,8 @@ ODD = ["business_day_returns", "cohort_report_from_table", "cohort_eligibility",
        "client_factsheet_returns", "client_quarterly_statement", "cohort_report_by_nav_weight",
        "cohort_restatement_audit", "feed_delivery_calendar", "unmatched_member_ids", "fund_exposure",
        "snapshot_file_summary", "rebalancing_trades", "deposit_dates_asof", "loss_threshold_notices",
-       "model_portfolio_tracking", "withdrawal_source_trace", "connected_client_check"]
+       "model_portfolio_tracking", "withdrawal_source_trace", "connected_client_check",
+       "client_erasure"]
 
 
 @pytest.mark.parametrize("report,sql", [c for c in CASES if c[0].__name__ in ODD],
