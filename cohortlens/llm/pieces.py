@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,11 @@ from sentencepiece import SentencePieceProcessor
 from .documents import add_columns, read_documents
 from .tokens import read_tokenizer
 
-MOST_UNITS = 600_000
+MOST_BYTES = 160 << 20  # of remembered units
+MOST_PAIRS = 500_000
+WINDOW = 1 << 16
 UNIT = re.compile("▁*[^▁]+|▁+")
+PROBE = "  The ﬁrst  Ａ①² cafe\u0301\tis\u00a0OPEN,\u200b unbelievably…\n 12345 "  # what normalisers like to change
 
 
 class PieceTransducer:
@@ -27,7 +31,10 @@ class PieceTransducer:
     elsewhere. In the tropical semiring, the shortest path through the composition
     with a text is then the model's own segmentation, and no other path is finite.
     Pieces never go on past a "▁" within, so a text's units are solved on their own
-    and remembered, up to a number that bounds memory.
+    and remembered. What is remembered is bounded in bytes, and a long unit is solved in
+    windows, so memory stays the same however long a text goes on without a space.
+
+    Models with another normaliser, or of another kind, are refused.
     """
 
     def __init__(self, model: bytes):
@@ -42,6 +49,10 @@ class PieceTransducer:
         self.ends = {piece[i:] for piece in self.ids for i in range(len(piece))}
         self.follows: dict[tuple[str, str], bool] = {}
         self.units: dict[str, bytes] = {}
+        self.held = 0
+        self.longest = max(map(len, self.ids))
+        if len(self.bytes) != 256 or self.encode(PROBE).tolist() != found.encode(PROBE):
+            raise ValueError("not a byte-pair model with byte fallback that leaves texts as they are")
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether joining the best neighbours again and again ends in just these two pieces."""
@@ -53,42 +64,64 @@ class PieceTransducer:
                 return parts == [left, right]
             parts[-best[1]:2 - best[1]] = ["".join(parts[-best[1]:2 - best[1]])]
 
-    def _shortest_path(self, unit: str) -> bytes:
-        """Ids along the one finite path; ``last`` holds the piece that it takes to each place."""
-        ids, ends, follows, last = self.ids, self.ends, self.follows, [""]
-        for end in range(1, len(unit) + 1):
-            start, piece = end - 1, unit[end - 1]
+    def _walk(self, text: str, last: list[str]) -> None:
+        """Go on to the end of ``text``; ``last`` holds the piece that the one finite path takes to each place."""
+        ids, ends, follows = self.ids, self.ends, self.follows
+        for end in range(len(last), len(text) + 1):
+            start, piece = end - 1, text[end - 1]
             while True:
                 if piece in ids or start == end - 1:
                     before = last[start]
                     free = not before or follows.get((before, piece))
                     if free is None:
+                        if len(follows) >= MOST_PAIRS:
+                            follows.clear()
                         free = follows[before, piece] = self._apart(before, piece)
                     if free:
                         last.append(piece)
                         break
                 start -= 1
-                piece = unit[start:end]
+                piece = text[start:end]
                 if start < 0 or piece not in ends:
-                    raise ValueError(f"no path through {unit[:end]!r}")
-        path, end = [], len(unit)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        ids = []
-        for piece in reversed(path):
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+                    raise ValueError(f"no path through {text[:end]!r}")
+
+    def _shortest_path(self, unit: str) -> bytes:
+        """Ids along the one finite path, fixed window by window as far as all ways onward share it."""
+        found, last, begin = [], [""], 0
+        for upto in range(WINDOW, len(unit) + WINDOW, WINDOW):
+            text = unit[begin:upto]
+            self._walk(text, last)
+            end = len(text)
+            if upto < len(unit):
+                places = set(range(max(0, end - self.longest), end + 1))
+                while len(places) > 1:
+                    end = max(places)
+                    places.remove(end)
+                    places.add(end - len(last[end]))
+                end = places.pop()
+            path, place = [], end
+            while place:
+                path.append(last[place])
+                place -= len(last[place])
+            ids = []
+            for piece in reversed(path):
+                ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
+            found.append(array("i", ids).tobytes())
+            last, begin = last[end:], begin + end
+        return b"".join(found)
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
         units = UNIT.findall("▁" + text.replace(" ", "▁"))
-        if len(self.units) > MOST_UNITS:
-            self.units.clear()
         for unit in set(units).difference(self.units):
-            self.units[unit] = self._shortest_path(unit)
-        return np.frombuffer(b"".join(map(self.units.__getitem__, units)), np.int32)
+            path = self.units[unit] = self._shortest_path(unit)
+            self.held += 200 + 4 * len(unit) + len(path)
+        ids = np.frombuffer(b"".join(map(self.units.__getitem__, units)), np.int32)
+        if self.held > MOST_BYTES:
+            self.units.clear()
+            self.held = 0
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.text.__getitem__, ids.tolist())).decode(errors="replace")[1:]
