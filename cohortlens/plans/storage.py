@@ -39,6 +39,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """Number of files below a folder (or below all folders that a pattern matches)."""
+    p, fs = _fs_path(spark, path)
+    return sum(fs.getContentSummary(st.getPath()).getFileCount() for st in fs.globStatus(p) or [])
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record finished batches)."""
     p, fs = _fs_path(spark, path)
@@ -154,19 +160,24 @@ def merge_into(spark: SparkSession, updates: DataFrame, target: str, keys: list[
 
 
 def replace_rows(spark: SparkSession, new_rows: DataFrame, target: str, scope: DataFrame, scope_keys: list[str],
-                 partition_cols: list[str], scope_from: tuple[str, str] | None = None, cluster: bool = False) -> None:
+                 partition_cols: list[str], scope_from: tuple[str, str] | None = None, cluster: bool = False,
+                 span: Column | None = None) -> None:
     """Replace every target row in ``scope`` by ``new_rows``, rewriting only the partitions involved.
 
     A target row is in scope when its ``scope_keys`` appear in ``scope`` and,
     with ``scope_from = (column, from_column)``, its ``column`` is on or after
     the scope row's ``from_column``.  Rows in scope that are missing from
     ``new_rows`` disappear, so stale results do not survive a recomputation.
+    ``span``, a condition on the partition columns that all rows in scope and all new
+    rows meet, keeps other partitions from being read.
     """
     cols = new_rows.columns
     if not path_exists(spark, target):
         overwrite_partitions(new_rows, target, partition_cols, cluster)
         return
     current = spark.read.parquet(target).select(*cols)
+    if span is not None:
+        current = current.where(span)
     if scope_from:
         column, from_column = scope_from
         sc = scope.select(*scope_keys, F.col(from_column).alias("_from"))
