@@ -2,10 +2,11 @@
 
 Member lists and daily returns arrive as two file streams, unioned into one
 query (one checkpoint) with a ``kind`` column.  A micro-batch appends unseen
-rows to the membership and return stores, then recomputes every cohort cell
-of the dates it touched and overwrites those date partitions of the output.
-The output is seeded with the full grid (every cohort and day, count 0), so
-each date partition always holds all 30 cells and the final table equals the
+rows to the membership and return stores, then recomputes the cohort cells of
+the months it touched and overwrites those months of the output.  Tables are
+partitioned by month, as folders of single days would hold little but file
+overhead.  The output is seeded with the full grid (every cohort and day, count
+0), so each month always holds all its cells and the final table equals the
 batch report.
 """
 
@@ -16,10 +17,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_lit
-from ..functions.labels import RISK_LEVELS, STRATEGIES
+from ..functions.dates import date_lit, month_start
 from ..operators import dynamic
-from ..plans.storage import materialise, overwrite_partitions, path_exists, record_batch
+from ..plans.storage import materialise, overwrite_partitions, path_exists, read_or_empty, record_batch
 from ..sources.tables import SCHEMAS, nan_to_null
 from .common import file_stream, run_until_caught_up
 
@@ -42,40 +42,34 @@ class DynamicCohortStream:
         grid = dynamic.cohort_grid(self.spark, self.start, self.end)
         empty = grid.select("dt", "strategy", "risk_level", F.lit(None).cast("double").alias("avg_return"),
                             F.lit(0).cast("long").alias("row_count"))
-        overwrite_partitions(empty, self.output, ["dt"], cluster=True)
+        self._write(empty)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         s, e = date_lit(self.start), date_lit(self.end)
         members = dynamic.membership_load(batch.where(F.col("kind") == "members").select("file_name", "external_id"))
-        members = members.where(F.col("dt").between(s, e))
+        members = members.where(F.col("dt").between(s, e)).select("*", month_start(F.col("dt")).alias("month"))
         rets = (batch.where((F.col("kind") == "returns") & F.col("dt").between(s, e))
-                     .select("portfolio_id", "dt", "daily_return").dropDuplicates(["portfolio_id", "dt"]))
-        new_m = record_batch(members, self.members, ["strategy", "risk_level", "dt", "external_id"], "dt", batch_id)
-        new_r = record_batch(rets, self.returns, ["portfolio_id", "dt"], "dt", batch_id)
-        dates = new_m.select("dt").unionByName(new_r.select("dt")).distinct()
-        dates = materialise(dates)
-        if dates.isEmpty():
+                     .select("portfolio_id", "dt", "daily_return", month_start(F.col("dt")).alias("month"))
+                     .dropDuplicates(["portfolio_id", "dt"]))
+        new_m = record_batch(members, self.members, ["strategy", "risk_level", "dt", "external_id"], "month", batch_id)
+        new_r = record_batch(rets, self.returns, ["portfolio_id", "dt"], "month", batch_id)
+        months = [r.month for r in new_m.select("month").unionByName(new_r.select("month")).distinct().collect()]
+        if not months:
             return
-        # The touched span bounds every read, so the range filter reaches each Parquet scan.
-        lo, hi = dates.agg(F.min("dt"), F.max("dt")).first()
-        span = F.col("dt").between(F.lit(lo), F.lit(hi))
-        membership = self._read(self.members).where(span).join(dates, "dt", "left_semi")
-        daily = self._read(self.returns).where(span).join(dates, "dt", "left_semi")
-        navs = self.nav.where(span).join(dates, "dt", "left_semi")
-        slices = dynamic.cohort_slices(membership, daily, navs, self.portfolio, self.start, self.end, self.min_nav)
-        cells = slices.groupBy("strategy", "risk_level", "dt").agg(
-            F.avg("daily_return").alias("avg_return"), F.count(F.lit(1)).alias("row_count"))
-        grid = dates.select("dt", F.explode(F.array(*[F.struct(F.lit(st).alias("strategy"),
-                                                                F.lit(int(r)).alias("risk_level"))
-                                                      for st in STRATEGIES for r in RISK_LEVELS])).alias("c")) \
-                    .select("dt", "c.strategy", "c.risk_level")
-        out = grid.join(cells, ["strategy", "risk_level", "dt"], "left").select(
-            "dt", "strategy", "risk_level", "avg_return",
-            F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
-        overwrite_partitions(materialise(out), self.output, ["dt"], cluster=True)
+        touched = month_start(F.col("dt")).isin(months)
+        # The touched span bounds the read of dated rows, so the range filter reaches the scan.
+        span = F.col("dt").between(F.lit(min(months)), F.last_day(F.lit(max(months))))
+        cells = dynamic.dynamic_cohort_returns(
+            self.spark, self._read(self.members, members, months), self._read(self.returns, rets, months),
+            self.nav.where(span & touched), self.portfolio, self.start, self.end, self.min_nav)
+        self._write(materialise(cells.where(touched)))
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def _read(self, path: str, like: DataFrame, months: list) -> DataFrame:
+        return read_or_empty(self.spark, path, like.schema).where(F.col("month").isin(months)).drop("month")
+
+    def _write(self, cells: DataFrame) -> None:
+        overwrite_partitions(cells.select("*", month_start(F.col("dt")).alias("month")), self.output, ["month"],
+                             cluster=True)
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.output).select("dt", "strategy", "risk_level", "avg_return", "row_count")

@@ -35,3 +35,23 @@ def test_waiting_snapshot_files_are_loaded_several_at_a_time(spark, scratch):
     loaded = snapshots.snapshot_stream_load(spark, drop, os.path.join(scratch, "out"), checkpoint)
     assert sorted(r.portfolio_id for r in loaded.collect()) == [f"P{i}" for i in range(FILES)]
     assert 1 < _batches(checkpoint) <= CATCH_UP_BATCHES
+
+
+def test_cohort_cells_of_a_month_are_kept_together(spark, scratch):
+    listed = [("members", f"members_Core_10_2023-01-{day}.csv", "x", None, None, None) for day in ("03", "04")]
+    paid = [("returns", None, None, "p", D(2023, 1, day), day / 100) for day in (3, 4)]
+    portfolio = spark.createDataFrame([("p", "x")], "portfolio_id string, external_id string")
+    nav = spark.sql("SELECT 'p' AS portfolio_id, explode(sequence(DATE'2023-01-01', DATE'2023-02-28')) AS dt, "
+                    "CAST(50000 AS DECIMAL(18,2)) AS nav")
+    job = DynamicCohortStream(spark, nav, portfolio, scratch, start="2023-01-01", end="2023-02-28")
+    job.seed()
+    job.process(spark.createDataFrame([listed[0], *paid], EVENT_SCHEMA), 0)
+    job.process(spark.createDataFrame(listed[1:], EVENT_SCHEMA), 1)  # a list that comes late
+    members = spark.createDataFrame([(row[1], "x") for row in listed], "file_name string, external_id string")
+    daily = spark.createDataFrame([row[3:] for row in paid], "portfolio_id string, dt date, daily_return double")
+    want = dynamic.dynamic_cohort_returns(spark, dynamic.membership_load(members), daily, nav, portfolio,
+                                          "2023-01-01", "2023-02-28")
+    assert want.where("row_count = 1").count() == 2
+    assert_same_rows(job.result().toPandas(), want.toPandas())
+    folders = [name for name in list_names(spark, job.output) if "=" in name]
+    assert folders == ["month=2023-01-01", "month=2023-02-01"]
