@@ -5,7 +5,8 @@ A micro-batch appends the rows it has not seen, then recomputes the
 business-day returns of the portfolios it touched, from the folded date of
 each portfolio's earliest new row on (a row only changes its own return and
 the next observed row's), and replaces exactly those output rows.  Returns of
-other portfolios and of earlier dates are not rewritten.
+other portfolios and of earlier dates are not rewritten.  Of the time before the
+batch's earliest row, only the last value of each portfolio is needed.
 """
 
 from __future__ import annotations
@@ -37,12 +38,19 @@ class BusinessDayReturnStream:
         if rows.isEmpty():
             return
         scope = rows.groupBy("portfolio_id").agg(fold_weekend(F.min("dt")).alias("_from"))
-        history = spark.read.parquet(self.store).join(scope.select("portfolio_id"), "portfolio_id", "left_semi")
-        fresh = business_day_returns(history.select("portfolio_id", "dt", "twr"))
+        scope = materialise(scope)
+        first = F.lit(scope.agg(F.min("_from")).first()[0])
+        span = F.col("month") >= month_start(first)
+        stored = spark.read.parquet(self.store).select("portfolio_id", "dt", "twr", "month")
+        before = stored.where((F.col("month") <= month_start(first)) & (F.col("dt") < first))
+        before = before.groupBy("portfolio_id").agg(F.max_by(F.struct("dt", "twr"), "dt").alias("_last"))
+        history = stored.where(span & (F.col("dt") >= first)).select("portfolio_id", "dt", "twr").unionByName(
+            before.select("portfolio_id", "_last.dt", "_last.twr"))
+        fresh = business_day_returns(history.join(scope, "portfolio_id", "left_semi"))
         fresh = (fresh.join(scope, "portfolio_id").where(F.col("dt") >= F.col("_from"))
                       .select("portfolio_id", "dt", "business_day_return", month_start(F.col("dt")).alias("month")))
         replace_rows(spark, materialise(fresh), self.output, scope=scope, scope_keys=["portfolio_id"],
-                     partition_cols=["month"], scope_from=("dt", "_from"))
+                     partition_cols=["month"], scope_from=("dt", "_from"), span=span)
 
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.output):

@@ -37,6 +37,19 @@ def test_waiting_snapshot_files_are_loaded_several_at_a_time(spark, scratch):
     assert 1 < _batches(checkpoint) <= CATCH_UP_BATCHES
 
 
+def test_a_batch_of_returns_needs_one_earlier_row_a_portfolio(spark, scratch, monkeypatch):
+    twr = spark.sql("SELECT p AS portfolio_id, dt, dayofyear(dt) / 1000D AS twr FROM "
+                    "(SELECT explode(sequence(DATE'2023-01-02', DATE'2023-03-10')) AS dt), VALUES ('p'), ('q') AS t(p)")
+    late = (F.col("dt") == D(2023, 3, 4)) | (F.col("dt") > D(2023, 3, 8))  # a Saturday that comes with the last days
+    job, read = returns.BusinessDayReturnStream(spark, scratch), []
+    monkeypatch.setattr(returns, "business_day_returns", lambda rows: read.append(rows.count()) or business_day_returns(rows))
+    job.process(twr.where(~late), 0)
+    job.process(twr.where(late & (F.col("portfolio_id") == "p")), 1)
+    assert read[1] == 9  # 2 March, and all from Friday 3 March on
+    job.process(twr.where(late), 2)
+    assert_same_rows(job.result().toPandas(), business_day_returns(twr).toPandas())
+
+
 def test_cohort_cells_of_a_month_are_kept_together(spark, scratch):
     listed = [("members", f"members_Core_10_2023-01-{day}.csv", "x", None, None, None) for day in ("03", "04")]
     paid = [("returns", None, None, "p", D(2023, 1, day), day / 100) for day in (3, 4)]
