@@ -37,6 +37,28 @@ def test_waiting_snapshot_files_are_loaded_several_at_a_time(spark, scratch):
     assert 1 < _batches(checkpoint) <= CATCH_UP_BATCHES
 
 
+@pytest.fixture
+def ledger_drop(spark, scratch):
+    """A delivery file for each of some weeks, with a deposit each; the last file also repeats the first row."""
+    rows = [(i, "p", "b", D(2022, 10, 20) + datetime.timedelta(days=7 * i), "Deposit", "Wealth") for i in range(FILES)]
+    drop = os.path.join(scratch, "drop")
+    txn = spark.createDataFrame(rows, "txn_id long, portfolio_id string, bank_number string, txn_dt date, "
+                                      "txn_type string, product_line string")
+    txn = txn.withColumns({"amount": F.lit(100).cast("decimal(18,2)"), "booking_text": F.lit("made up"),
+                           "loaded_ts": F.col("txn_dt").cast("timestamp")}).select(SCHEMAS["txn"].names)
+    for i in range(FILES):
+        txn.where(F.col("txn_id").isin(i, 0 if i == FILES - 1 else i)).coalesce(1).write.mode("append").parquet(drop)
+    return drop, txn
+
+
+def test_waiting_ledger_files_are_ingested_several_at_a_time(spark, scratch, ledger_drop):
+    drop, txn = ledger_drop
+    checkpoint = os.path.join(scratch, "checkpoint")
+    got = ledger.txn_stream_ingest(spark, drop, os.path.join(scratch, "ledger"), checkpoint)
+    assert_same_rows(got.toPandas(), deposits.txn_ingest(txn)[0].toPandas())
+    assert 1 < _batches(checkpoint) <= CATCH_UP_BATCHES
+
+
 def test_a_batch_of_returns_needs_one_earlier_row_a_portfolio(spark, scratch, monkeypatch):
     twr = spark.sql("SELECT p AS portfolio_id, dt, dayofyear(dt) / 1000D AS twr FROM "
                     "(SELECT explode(sequence(DATE'2023-01-02', DATE'2023-03-10')) AS dt), VALUES ('p'), ('q') AS t(p)")
