@@ -82,11 +82,11 @@ class TopupCheckStream:
         fresh = record_batch(flows, self.seen, ["txn_id"], "month", batch_id)
         if fresh.isEmpty():
             return
-        groups = fresh.groupBy("portfolio_id", "bank_number").agg(F.min("txn_dt").alias("_from"))
+        groups = materialise(fresh.groupBy("portfolio_id", "bank_number").agg(F.min("txn_dt").alias("_from")))
         # Recompute the touched groups from all their flows, which a replayed batch finds unchanged.
-        history = join_null_safe(spark.read.parquet(self.seen), groups, ["portfolio_id", "bank_number"], "left_semi")
-        history = deposits.ledger_weeks(history.select("portfolio_id", "bank_number", "txn_dt",
-                                                       (F.col("txn_type") == "Deposit").alias("is_dep"), "amount"))
+        flows = spark.read.parquet(self.seen).select("portfolio_id", "bank_number", "txn_dt",
+                                                     (F.col("txn_type") == "Deposit").alias("is_dep"), "amount")
+        history = join_null_safe(deposits.ledger_weeks(flows), groups, ["portfolio_id", "bank_number"], "left_semi")
         first_touched = groups.agg(F.min("_from")).first()[0]
         start = max(as_date(self.start), first_touched)
         cands = deposits.candidates_from_weeks(history, start, self.end)
@@ -98,7 +98,8 @@ class TopupCheckStream:
             F.col("report_date") >= F.col("_from")).drop("_from")
         checks = materialise(checks)
         replace_rows(spark, checks, self.report, scope=groups, scope_keys=["portfolio_id", "bank_number"],
-                     partition_cols=["report_date"], scope_from=("report_date", "_from"), cluster=True)
+                     partition_cols=["report_date"], scope_from=("report_date", "_from"), cluster=True,
+                     span=F.col("report_date") >= F.lit(first_touched))
 
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.report):

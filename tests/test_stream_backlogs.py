@@ -59,6 +59,22 @@ def test_waiting_ledger_files_are_ingested_several_at_a_time(spark, scratch, led
     assert 1 < _batches(checkpoint) <= CATCH_UP_BATCHES
 
 
+def test_waiting_ledger_files_are_checked_several_at_a_time(spark, scratch, ledger_drop):
+    drop, txn = ledger_drop
+    portfolio = spark.createDataFrame([("p", "a", D(2022, 10, 10), "Wealth", 9000)],
+                                      "portfolio_id string, account_id string, created_dt date, product_line string, "
+                                      "current_nav int")
+    account = spark.sql("SELECT 'a' AS account_id, CAST(5 AS DECIMAL(18,2)) AS declared_assets")
+    nav = spark.sql("SELECT 'p' AS portfolio_id, explode(sequence(DATE'2022-10-01', DATE'2023-02-01')) AS dt, "
+                    "CAST(9000 AS DECIMAL(18,2)) AS nav")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    got = ledger.topup_check_stream(spark, drop, portfolio, account, nav, os.path.join(scratch, "out"), checkpoint)
+    want = deposits.weekly_topup_check(txn, portfolio, account, nav).toPandas()
+    assert len(want) == FILES - 1
+    assert_same_rows(got.toPandas(), want)
+    assert 1 < _batches(checkpoint) <= CATCH_UP_BATCHES
+
+
 def test_a_batch_of_returns_needs_one_earlier_row_a_portfolio(spark, scratch, monkeypatch):
     twr = spark.sql("SELECT p AS portfolio_id, dt, dayofyear(dt) / 1000D AS twr FROM "
                     "(SELECT explode(sequence(DATE'2023-01-02', DATE'2023-03-10')) AS dt), VALUES ('p'), ('q') AS t(p)")
