@@ -46,11 +46,8 @@ def strip_space(c: Column) -> Column:
 
 def canonical_txn_type(txn_type: Column) -> Column:
     """Canonical spelling of a transaction type, ignoring case and surrounding space; NULL if unknown."""
-    key = F.lower(strip_space(txn_type))
-    out = F.lit(None).cast("string")
-    for name in reversed(TXN_TYPES):
-        out = F.when(key == name.lower(), F.lit(name)).otherwise(out)
-    return out
+    names = F.create_map(*[F.lit(x) for name in TXN_TYPES for x in (name.lower(), name)])
+    return names[F.lower(strip_space(txn_type))]  # a CASE would strip the text anew for each name
 
 
 def is_txn_type(txn_type: Column, *names: str) -> Column:

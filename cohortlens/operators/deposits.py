@@ -230,21 +230,23 @@ def transaction_extract(txn: DataFrame, portfolio: DataFrame, product_line: str
     return rows.join(links, "portfolio_id").select(*TXN_COLUMNS, "external_id")
 
 
-def txn_quarantine_reason():
-    canon = canonical_txn_type(F.col("txn_type"))
+def txn_quarantine_reason(canon):
     return (F.when(F.col("amount").isNull(), F.lit("null amount"))
              .when(canon.isNull(), F.lit("unknown transaction type"))
              .when((canon == "Withdrawal") & (F.col("amount") > 0), F.lit("positive withdrawal")))
 
 
+def checked_txn(txn: DataFrame) -> DataFrame:
+    """Each txn_id once, with its canonical type and ``reason``; a row with a reason can't be used and is as delivered."""
+    rows = once_per_txn(txn).select(*TXN_COLUMNS, canonical_txn_type(F.col("txn_type")).alias("_type"))
+    rows = rows.withColumn("reason", txn_quarantine_reason(F.col("_type")))
+    return rows.withColumn("txn_type", F.when(F.col("reason").isNull(), F.col("_type")).otherwise(F.col("txn_type"))).drop("_type")
+
+
 def txn_ingest(txn: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the ledger into clean rows (canonical type, each txn_id once) and quarantined rows with a reason."""
-    rows = once_per_txn(txn).select("*", txn_quarantine_reason().alias("reason"))
-    clean = rows.where(F.col("reason").isNull()).select(
-        *[canonical_txn_type(F.col("txn_type")).alias("txn_type") if c == "txn_type" else F.col(c)
-          for c in TXN_COLUMNS])
-    quarantined = rows.where(F.col("reason").isNotNull()).select(*TXN_COLUMNS, "reason")
-    return clean, quarantined
+    rows = checked_txn(txn)
+    return rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")
 
 
 # ---------------------------------------------------------------------------

@@ -31,25 +31,24 @@ from .common import file_stream, run_until_caught_up
 TXN_COLUMNS = deposits.TXN_COLUMNS
 
 
-def _new_transactions(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
-    """Rows of ``rows`` (one per txn_id, with a ``month`` column) whose txn_id is not yet in ``store``."""
+def _new_transactions(spark: SparkSession, rows: DataFrame, store: str, low, high) -> DataFrame:
+    """Rows of ``rows`` (one per txn_id, months from ``low`` to ``high``) whose txn_id is not yet in ``store``."""
     if not path_exists(spark, store):
         return rows
-    low, high = rows.agg(F.min("month"), F.max("month")).first()
-    seen = spark.read.parquet(store).select("txn_id", "month").where(F.col("month").between(F.lit(low), F.lit(high)))
-    return rows.join(seen, ["txn_id", "month"], "left_anti")
+    seen = spark.read.parquet(store).where(F.col("month").between(F.lit(low), F.lit(high))).select("txn_id")
+    return rows.join(seen, "txn_id", "left_anti")
 
 
 def ingest_ledger_batch(spark: SparkSession, batch: DataFrame, ledger: str) -> None:
     """Append the valid, not yet ingested transactions of one delivery; quarantine the invalid ones."""
-    clean, quarantined = deposits.txn_ingest(batch)
-    clean = materialise(clean.select(*TXN_COLUMNS, month_start(F.col("txn_dt")).alias("month")))
-    fresh = _new_transactions(spark, clean, ledger)
-    append_partitions(fresh, ledger, ["month"])
-    q = materialise(quarantined.select("*", month_start(F.col("txn_dt")).alias("month")))
-    q_store = f"{ledger}_quarantine"
-    fresh_q = _new_transactions(spark, q, q_store)
-    append_partitions(fresh_q, q_store, ["month"])
+    rows = deposits.checked_txn(batch).withColumn("month", month_start(F.col("txn_dt"))).persist()
+    try:
+        span = rows.agg(F.min("month"), F.max("month")).first()
+        clean, quarantined = rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")
+        for part, store in ((clean, ledger), (quarantined, f"{ledger}_quarantine")):
+            append_partitions(_new_transactions(spark, part, store, *span), store, ["month"])
+    finally:
+        rows.unpersist()
 
 
 def txn_stream_ingest(spark: SparkSession, source_dir: str, ledger: str, checkpoint: str) -> DataFrame:

@@ -59,6 +59,25 @@ def test_waiting_ledger_files_are_ingested_several_at_a_time(spark, scratch, led
     assert 1 < _batches(checkpoint) <= CATCH_UP_BATCHES
 
 
+def test_a_ledger_batch_is_read_and_sorted_out_once(spark, scratch, ledger_drop):
+    _, txn = ledger_drop
+    read, store = spark.sparkContext.accumulator(0), os.path.join(scratch, "ledger")
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    unusable = F.when(F.col("txn_id") != 3, F.col("amount")).alias("amount")
+    batch = txn.select(*(unusable if c == "amount" else c for c in txn.columns)).mapInArrow(counted, SCHEMAS["txn"])
+    ledger.ingest_ledger_batch(spark, batch, store)
+    assert read.value == FILES
+    ledger.ingest_ledger_batch(spark, batch, store)  # a delivery that comes again
+    assert read.value == 2 * FILES
+    assert sorted(r.txn_id for r in spark.read.parquet(store).collect()) == [i for i in range(FILES) if i != 3]
+    assert [(r.txn_id, r.reason) for r in spark.read.parquet(f"{store}_quarantine").collect()] == [(3, "null amount")]
+
+
 def test_waiting_ledger_files_are_checked_several_at_a_time(spark, scratch, ledger_drop):
     drop, txn = ledger_drop
     portfolio = spark.createDataFrame([("p", "a", D(2022, 10, 10), "Wealth", 9000)],
