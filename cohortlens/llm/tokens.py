@@ -8,6 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 MOST_WORDS = 400_000
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'"
 
 
 class WordEncoder:
@@ -29,38 +30,47 @@ class WordEncoder:
         self.older: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)  # without places in the text
+        return [np.array(one.ids, np.uint32) for one in found]
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         if len(self.parts) > MOST_WORDS:
             self.parts.clear()
-        split = {}
-        for word in words:
-            text = word.decode()
-            letters = text.rstrip("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'")
+        self.parts[""] = b""
+        parts, split, whole, new = self.parts, [], [], {}
+        for word, text in zip(words, b" ".join(words).decode().split(" ")):
+            letters = text.rstrip(SIGNS)
             if letters.isalpha():
-                split[word] = (letters.lower() if letters.isascii() else letters, text[len(letters):])
+                rest = text[len(letters):]
+                if letters.isascii():
+                    letters = letters.lower()
+                if letters not in parts:
+                    new[letters] = None
+                if rest not in parts:
+                    new[rest] = None
+                split.append((word, letters, rest))
             else:
-                self.known[word] = self._encode(text).tobytes()
-        new = list({part for pair in split.values() for part in pair if part and part not in self.parts})
-        ids = self._encode(" ".join(new)) if new else np.zeros(0, np.uint32)
-        cuts = np.flatnonzero(self.ends[ids]) + 1
-        found = [x.tobytes() for x in np.split(ids, cuts[:-1])] if len(cuts) == len(new) \
-            else [self._encode(part).tobytes() for part in new]
-        self.parts.update(zip(new, found))
-        self.parts[""] = b""
-        for word, (letters, rest) in split.items():
-            self.known[word] = self.parts[letters] + self.parts[rest]
+                whole.append((word, text))
+        if new:
+            ids, = self._encode([" ".join(new)])
+            cuts, data = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), ids.tobytes()
+            found = [data[a:b] for a, b in zip([0, *cuts], cuts)] if len(cuts) == len(new) \
+                else [own.tobytes() for own in self._encode(list(new))]
+            parts.update(zip(new, found))
+        for word, letters, rest in split:
+            self.known[word] = parts[letters] + parts[rest]
+        for (word, _), own in zip(whole, self._encode([text for _, text in whole])):
+            self.known[word] = own.tobytes()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         words = [text.split() for text in texts]
         if len(self.known) > MOST_WORDS:
             self.known, self.older = {}, self.known
         missing = set().union(*words).difference(self.known)
-        again = missing.intersection(self.older)
+        again = missing & self.older.keys()  # looks up the few missing words, not all older ones
         self.known.update((word, self.older[word]) for word in again)
-        self._learn(missing - again)
+        self._learn(list(missing - again))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in words]
 
 

@@ -29,6 +29,19 @@ def test_word_by_word_gives_the_ids_of_whole_texts():
     assert [x.tolist() for x in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_new_words_are_encoded_together():
+    encoder, calls = WordEncoder(tokenizer_definition(NAME)), []
+
+    class Counted:
+        def __getattr__(self, name, whole=encoder.tokenizer):
+            calls.append(name)
+            return getattr(whole, name)
+
+    encoder.tokenizer = Counted()
+    encoder.encode([b"3.5 x_y 12a3 10-20 1999 The sea"])
+    assert len(calls) == 2  # plain words, and all others
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     rng = random.Random(7)
     texts = odd_texts() + [None, "sea " * 5000] + ["of the sea " * rng.randrange(200) for _ in range(200)]
