@@ -128,7 +128,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int = 0) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shared.value)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20, 4096):
+            for part in slices(batch, "text", 4 << 20, 4096):
                 text = text_of(pa.chunked_array([part.column("text")]))
                 data, ends, out = text.data.tobytes(), text.offsets.tolist(), []
                 ids = encoder.encode([data[a:b] for a, b in zip(ends[:-1], ends[1:])])

@@ -5,20 +5,37 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from .hashing import text_of
+
 MOST_WORDS = 400_000
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'"
 
 
+def in_parts(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Letters in front and the ASCII punctuation behind them; any other word is whole, with nothing behind it."""
+    letters = pc.utf8_rtrim(words, SIGNS)
+    plain = pc.utf8_is_alpha(letters)
+    first = pc.if_else(plain, pc.ascii_lower(letters), words)
+    size, kept = pc.binary_length(words).to_numpy(), pc.binary_length(first).to_numpy()
+    whole = text_of(pa.chunked_array([words]))
+    behind = np.arange(len(whole.data)) >= np.repeat(whole.offsets[:-1] + kept, size)
+    ends = np.r_[0, np.cumsum(size - kept)]
+    return first, pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(ends), pa.py_buffer(whole.data[behind]))
+
+
 class WordEncoder:
     """Ids of whole texts, each distinct word encoded once.
 
     For tokenizers that drop white space and never join what it separates, the ids of
     a text are those of its words in a row. Letters with ASCII punctuation behind them
     are split once more, as such tokenizers do, so that "word," and "Word" share the
-    ids of "word". When many words are known, those not met since the last time are
-    forgotten, so that memory is bounded and frequent words stay.
+    ids of "word". Known words and their ids stand in two columns, which take a few
+    bytes a word. When there are many, only those that came up again are kept, so that
+    memory is bounded and frequent words stay.
     """
 
     def __init__(self, definition: str):
@@ -26,52 +43,52 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.known, self.ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self.again = np.ones(1, bool)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)  # without places in the text
         return [np.array(one.ids, np.uint32) for one in found]
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.parts) > MOST_WORDS:
-            self.parts.clear()
-        self.parts[""] = b""
-        parts, split, whole, new = self.parts, [], [], {}
-        for word, text in zip(words, b" ".join(words).decode().split(" ")):
-            letters = text.rstrip(SIGNS)
-            if letters.isalpha():
-                rest = text[len(letters):]
-                if letters.isascii():
-                    letters = letters.lower()
-                if letters not in parts:
-                    new[letters] = None
-                if rest not in parts:
-                    new[rest] = None
-                split.append((word, letters, rest))
-            else:
-                whole.append((word, text))
-        if new:
-            ids, = self._encode([" ".join(new)])
+    def _learn(self, new: pa.Array) -> None:
+        """Add words that are not known yet: those of one kind of characters in one text, others each on its own."""
+        simple = pc.or_(pc.utf8_is_alpha(new), pc.equal(pc.binary_length(pc.utf8_ltrim(new, SIGNS)), 0))
+        plain, others = new.filter(simple).to_pylist(), new.filter(pc.invert(simple)).to_pylist()
+        found = []
+        if plain:
+            ids, = self._encode([" ".join(plain)])
             cuts, data = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), ids.tobytes()
-            found = [data[a:b] for a, b in zip([0, *cuts], cuts)] if len(cuts) == len(new) \
-                else [own.tobytes() for own in self._encode(list(new))]
-            parts.update(zip(new, found))
-        for word, letters, rest in split:
-            self.known[word] = parts[letters] + parts[rest]
-        for (word, _), own in zip(whole, self._encode([text for _, text in whole])):
-            self.known[word] = own.tobytes()
+            found = [data[a:b] for a, b in zip([0, *cuts], cuts)] if len(cuts) == len(plain) \
+                else [own.tobytes() for own in self._encode(plain)]
+        if others:
+            found += [own.tobytes() for own in self._encode(others)]
+        self.known = pa.concat_arrays([self.known, pa.array(plain + others, pa.large_string())])
+        self.ids = pa.concat_arrays([self.ids, pa.array(found, pa.large_binary())])
+        self.again = np.r_[self.again, np.zeros(len(found), bool)]
+
+    def _forget(self) -> None:
+        kept = np.flatnonzero(self.again)[:MOST_WORDS // 2]
+        self.known, self.ids = self.known.take(pa.array(kept)), self.ids.take(pa.array(kept))
+        self.again = np.arange(len(kept)) == 0
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        words = [text.split() for text in texts]
         if len(self.known) > MOST_WORDS:
-            self.known, self.older = {}, self.known
-        missing = set().union(*words).difference(self.known)
-        again = missing & self.older.keys()  # looks up the few missing words, not all older ones
-        self.known.update((word, self.older[word]) for word in again)
-        self._learn(list(missing - again))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in words]
+            self._forget()
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        first, behind = in_parts(words.dictionary)
+        parts = pa.concat_arrays([first, behind]).dictionary_encode()
+        at = pc.index_in(parts.dictionary, value_set=self.known)
+        self.again[at.drop_null().to_numpy()] = True
+        if at.null_count:
+            self._learn(parts.dictionary.filter(at.is_null()))
+            at = pc.index_in(parts.dictionary, value_set=self.known)
+        ids = self.ids.take(at).take(parts.indices)
+        ids = pc.binary_join_element_wise(ids[:len(first)], ids[len(first):], pa.scalar(b"", pa.large_binary()))
+        _, ends, data = ids.take(words.indices).buffers()
+        found = np.frombuffer(data or b"", np.uint32)
+        bounds = (np.frombuffer(ends, np.int64)[split.offsets.to_numpy()] // 4).tolist()
+        return [found[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -2,12 +2,15 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from cohortlens.llm import tokens
 from cohortlens.llm.packing import best_fit, exchanged, pack_documents, portions
 from cohortlens.llm.tokens import WordEncoder, tokenizer_definition
 
@@ -42,6 +45,29 @@ def test_new_words_are_encoded_together():
     assert len(calls) == 2  # plain words, and all others
 
 
+def test_known_words_take_few_bytes():
+    encoder = WordEncoder(tokenizer_definition(NAME))
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(20_000)]  # made up for the test
+    text = " ".join(w + sign for w in words for sign in ("", ".", ",", "!")).encode()
+    held = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode([text])
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - held
+    tracemalloc.stop()
+    assert taken < 100 * len(words)
+
+
+def test_frequent_words_stay_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_WORDS", 40)
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], NAME))
+    encoder = WordEncoder(tokenizer_definition(NAME))
+    for i in range(20):
+        text = f"The sea, {' '.join(f'x{i}y{k}' for k in range(15))}"
+        assert encoder.encode([text.encode()])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 60 and {"the", "sea", ","} <= set(encoder.known.to_pylist())
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     rng = random.Random(7)
     texts = odd_texts() + [None, "sea " * 5000] + ["of the sea " * rng.randrange(200) for _ in range(200)]
