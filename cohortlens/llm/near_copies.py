@@ -93,7 +93,11 @@ def colliding(sketches: np.ndarray, postings: np.ndarray, coordinate: int, enoug
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one that links lead to; a link is an overlap of ``percent`` of the union or more."""
+    """For each set the first one that links lead to; a link is an overlap of ``percent`` of the union or more.
+
+    Some sets at a time are compared with all behind them, so that only links are held
+    for every pair, not sizes of overlaps.
+    """
     n, sizes = len(sets), np.array([len(s) for s in sets])
     every, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
     order = np.argsort(every, kind="stable")
@@ -104,24 +108,28 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     place = np.cumsum(common) - 1
     use = common[column]
     column, owner = place[column[use]], owner[use]
-    shared = np.zeros((n, n), np.float32)
-    width = max(1, (1 << 24) // n)
-    cuts = np.searchsorted(column, np.arange(0, int(place[-1]) + 1 + width, width))
-    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if a < b:
-            held = np.zeros((n, width), np.float32)
-            held[owner[a:b], column[a:b] - i * width] = 1
-            shared += held @ held.T
+    columns = int(place[-1]) + 1
+    link, step, width = np.zeros((n, n), bool), max(1, (1 << 20) // n), max(1, min(columns, (1 << 22) // n))
+    cuts = np.searchsorted(column, np.arange(0, columns + width, width))
+    for low in range(0, n, step):
+        shared = np.zeros((min(step, n - low), n - low), np.float32)
+        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            behind = owner[a:b] >= low
+            if behind.any():
+                held = np.zeros((n - low, width), np.float32)
+                held[owner[a:b][behind] - low, column[a:b][behind] - i * width] = 1
+                shared += held[:step] @ held.T
+        link[low:low + step, low:] = 100 * shared >= percent * (sizes[low:low + step, None] + sizes[low:] - shared)
+        link[low:, low:low + step] |= link[low:low + step, low:].T
     root = np.full(n, -1)
     for start in range(n):
         if root[start] >= 0:
             continue
         root[start], wave = start, [start]
         while wave:
-            i = wave.pop()
-            link = (100 * shared[i] >= percent * (sizes + sizes[i] - shared[i])) & (root < 0)
-            root[link] = start
-            wave += np.flatnonzero(link).tolist()
+            found = np.flatnonzero(link[wave.pop()] & (root < 0))
+            root[found] = start
+            wave += found.tolist()
     return root
 
 

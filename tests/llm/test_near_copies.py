@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from cohortlens.llm import near_copies as module
@@ -54,6 +56,19 @@ def test_groups_match_brute_force(spark, monkeypatch, longest):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == groups_by_hand(rows)
 
 
+@pytest.mark.parametrize("n, most", [(2, 1), (1500, 50)])
+def test_links_of_a_list_take_little_memory(n, most):
+    rng = np.random.default_rng(n)
+    common = rng.integers(0, 1 << 62, 300, dtype=np.uint64)
+    sets = [np.unique(np.r_[common, rng.integers(0, 1 << 62, 9, dtype=np.uint64)]) for _ in range(n)]
+    tracemalloc.start()
+    found = module.linked([*sets, common[:200]], 85)
+    taken = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [0] * n + [n]
+    assert taken < most << 20
+
+
 def test_limits_follow_the_percentage():
     assert listed_and_enough(85) == (8, 40) and listed_and_enough(80) == (9, 36)
     assert listed_and_enough(100) == (1, 64)
