@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.session import ensure_checkpoint_dir
 
-from .blocks import Keys, bucket_count, coded, pack, read_keys, totals, unpack
-from .documents import read_documents
-from .hashing import BYTE, Text, Words, between, mix, running, text_of, windows, within, word_hashes, words_of
+from .blocks import bucket_count
+from .documents import read_documents, slices
+from .hashing import BYTE, Text, Words, between, mix, running, text_of, words_of
 
-RUNS_PER_BYTE = 0.2
-BLOCK_BYTES = 4 << 20
+WINDOWS_PER_BYTE = 0.1
+BLOCK_BYTES = 8 << 20
+TOGETHER_BYTES = 4 << 20
+SPREAD = 16
+PARTS = pa.schema({"lang": pa.string(), "bucket": pa.int32(), "windows": pa.int32(), "size": pa.int32(),
+                   "words": pa.binary(), "numbers": pa.binary(), "times": pa.binary()})
 CANDIDATES_TOGETHER = 1 << 17
 BREAK = 0x0A
 # A-Z in lower case; each sign that ends a piece as a line feed
@@ -32,95 +40,184 @@ def words_in_pieces(rows: pa.Table) -> tuple[Text, Words, np.ndarray]:
     return text, words, breaks[words.start] + words.row
 
 
-def language_hashes(rows: pa.Table) -> np.ndarray:
-    names = text_of(rows.column("lang"))
-    return between(running(BYTE[names.data]), names.offsets[:-1], names.offsets[1:])
+class Windows(NamedTuple):
+    """Distinct windows of words: a column of numbers for each place in the window, and how often each occurs.
+
+    The numbers count ``words``, each of which has a line feed behind it; 0 is padding.
+    """
+
+    words: pa.Array
+    columns: list[np.ndarray]
+    times: np.ndarray
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    text = text_of(pa.chunked_array([strings]))
+    return between(running(BYTE[text.data]), text.offsets[:-1], text.offsets[1:])
+
+
+def listed(text: bytes) -> pa.Array:
+    """The words of a text in which each has a line feed behind it."""
+    ends = np.flatnonzero(np.frombuffer(text, np.uint8) == BREAK) + 1
+    return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(np.r_[0, ends]), pa.py_buffer(text))
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers below 2^32, compressed with their bytes of equal weight side by side."""
+    planes = values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def numbered(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct combination of the columns' small numbers first stands, and how often it does."""
+def unsqueeze(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel().astype(np.int64)
+
+
+def summed(columns: list[np.ndarray], times: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of columns of small numbers, in order, and the sum of ``times`` for each."""
     codes = columns[0]
     for column in columns[1:]:
-        _, codes = np.unique(codes, return_inverse=True)
-        codes = codes * (int(column.max(initial=0)) + 1) + column
-    _, first, times = np.unique(codes, return_index=True, return_counts=True)
-    return first, times
+        width = int(column.max()) + 1
+        if (int(codes.max()) + 1) * width >= 1 << 63:
+            _, codes = np.unique(codes, return_inverse=True)
+        codes = codes * width + column
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    return [column[order[first]] for column in columns], np.add.reduceat(times[order], first)
+
+
+def merged(found: list[Windows]) -> Windows:
+    words = pa.concat_arrays([some.words for some in found]).dictionary_encode()
+    number = words.indices.to_numpy().astype(np.int64)
+    starts = np.cumsum([0, *(len(some.words) for some in found)])
+    columns = [number[np.concatenate([column + start for column, start in zip(same, starts)])]
+               for same in zip(*(some.columns for some in found))]
+    return Windows(words.dictionary, *summed(columns, np.concatenate([some.times for some in found])))
+
+
+def cut_rare(found: Windows, least: int) -> Windows:
+    """Each window, in order of its numbers, cut back to the longest start that occurs ``least`` times or more.
+
+    The first word always stays.
+    """
+    first, *others = found.columns
+    new, columns = np.r_[True, first[1:] != first[:-1]], [first]
+    for column in others:
+        new = new | np.r_[True, column[1:] != column[:-1]]
+        starts = np.flatnonzero(new)
+        often = np.add.reduceat(found.times, starts) >= least
+        columns.append(np.where(np.repeat(often, np.diff(np.r_[starts, len(new)])), column, 0))
+    return Windows(found.words, *summed(columns, found.times))
+
+
+def windows_of(rows: pa.Table, longest: int) -> tuple[np.ndarray, Windows]:
+    """The distinct windows of some texts, and the number of the language of each; words are in order."""
+    text, words, piece = words_in_pieces(rows)
+    n = len(words.start)
+    inside = np.zeros(len(text.data) + 1, np.int8)
+    inside[words.start] += 1
+    inside[words.end] -= 1
+    letters = text.data[np.cumsum(inside[:-1], dtype=np.int8) > 0]
+    offsets = np.r_[0, np.cumsum(words.end - words.start)]
+    written = pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+    order = pc.sort_indices(written.dictionary).to_numpy()
+    distinct = pa.concat_arrays([pa.array([""], pa.large_string()), written.dictionary.take(pa.array(order))])
+    distinct = pc.binary_join_element_wise(distinct, *pa.array(["", chr(BREAK)], pa.large_string()))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(1, len(order) + 1)
+    number = place[written.indices.to_numpy()]
+    columns = [rows.column("lang").to_numpy()[words.row], number]
+    for i in range(1, longest):
+        column = np.zeros(n, np.int64)
+        column[:-i] = np.where(piece[i:] == piece[:-i], number[i:], 0)
+        columns.append(column)
+    (spoken, *columns), times = summed(columns, np.ones(n, np.int64)) if n else (columns, np.zeros(0, np.int64))
+    return spoken, Windows(distinct, columns, times)
+
+
+def parts_of(rows: pa.Table, longest: int, buckets: int) -> Iterator[dict]:
+    """The distinct windows of some texts as compressed lists, one for each language and bucket.
+
+    The first word names a bucket and the second shifts it a little: so a common word
+    fills several buckets, and a word is never in more than ``SPREAD`` of them.
+    """
+    language = rows.column("lang").combine_chunks().dictionary_encode()
+    rows = pa.table({"lang": language.indices.cast(pa.int64()), "text": rows.column("text")})
+    spoken, found = windows_of(rows, longest)
+    hashes, many = string_hashes(found.words), np.uint64(buckets)
+    bucket = mix(string_hashes(language.dictionary)[spoken] ^ hashes[found.columns[0]]) % many
+    bucket = (bucket + hashes[found.columns[1]] % np.uint64(SPREAD)) % many
+    place = spoken * buckets + bucket.astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    place, times, columns = place[order], found.times[order], [column[order] for column in found.columns]
+    cuts = np.flatnonzero(np.r_[True, place[1:] != place[:-1], True]).tolist() if len(place) else []
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        used, numbers = np.unique(np.concatenate([[0], *(column[low:high] for column in columns)]), return_inverse=True)
+        words = text_of(pa.chunked_array([found.words.take(pa.array(used))])).data
+        name, bucket = divmod(int(place[low]), buckets)
+        yield {"lang": language.dictionary[name].as_py(), "bucket": bucket, "windows": high - low, "size": len(words),
+               "words": pa.compress(words.tobytes(), "zstd", asbytes=True),
+               "numbers": squeeze(numbers[1:]), "times": squeeze(times[low:high])}
+
+
+def read_part(part: dict, longest: int) -> Windows:
+    numbers = unsqueeze(part["numbers"], longest * part["windows"])
+    return Windows(listed(pa.decompress(part["words"], part["size"], "zstd", asbytes=True)),
+                   np.split(numbers, longest), unsqueeze(part["times"], part["windows"]))
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of about ``BLOCK_BYTES`` of text."""
+    waiting, size = [], 0
+    for batch in batches:
+        for part in slices(batch, "text", BLOCK_BYTES, batch.num_rows):
+            more = pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
+            if waiting and size + more > BLOCK_BYTES:
+                yield pa.Table.from_batches(waiting)
+                waiting, size = [], 0
+            waiting.append(part)
+            size += more
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def count_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, w1, w2, ..., n): how often a window of words starts with ``w1``; short ones are padded with ''.
 
     Every word starts one window, which ends with its piece or after ``longest`` words.
-    Most such windows are unique, and nobody asks for what is rare. So hashes are
-    counted first, and a window is cut back to the longest run from its start that the
-    language has ``least`` times or more; a rare word leaves padding alone. Runs of more
-    than two words are looked at only if the two runs inside them are frequent. Each
-    block of texts counts its own windows before it sends them.
+    Most windows are rare, and a row for each would take many times the room of the
+    text. So texts are counted in blocks, which send their distinct windows as
+    compressed lists. Windows that start with the same two words meet in one bucket.
+    There they are summed and cut back to the longest start that the language has
+    ``least`` times or more, as nobody asks for what is rare. The first word always
+    stays, since other buckets may hold more of it. A bucket reads its lists bit by bit
+    and keeps only distinct windows in memory.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    buckets = bucket_count(docs, RUNS_PER_BYTE)
-    packed = pack(docs, block_bytes=BLOCK_BYTES)
+    buckets = bucket_count(docs, WINDOWS_PER_BYTE)
     names = [f"w{i + 1}" for i in range(longest)]
 
-    def runs(rows: pa.Table, lengths: list[int]) -> tuple[Text, Words, list[tuple[np.ndarray, np.ndarray]]]:
-        """Start and key of each run of so many words."""
-        text, words, piece = words_in_pieces(rows)
-        spoken, hashes, found = language_hashes(rows)[words.row], word_hashes(text, words), []
-        for length in lengths:
-            start, keys = windows(hashes, piece, length)
-            found.append((start, coded(mix(keys ^ spoken[start]), buckets)))
-        return text, words, found
-
-    def post_short(rows: pa.Table, _: None) -> Keys:
-        *_, found = runs(rows, [1, 2])
-        return Keys(*np.unique(np.concatenate([keys for _, keys in found]), return_counts=True))
-
-    def post_longer(length: int):
-        def post(rows: pa.Table, heard: Keys) -> Keys:
-            _, words, ((inner, known), (start, keys)) = runs(rows, [length - 1, length])
-            frequent = np.zeros(len(words.start) + 1, bool)
-            frequent[inner[within(known, heard.keys)]] = True
-            return Keys(*np.unique(keys[frequent[start] & frequent[start + 1]], return_counts=True))
-        return post
-
-    def is_frequent(own: Keys, total: Keys) -> np.ndarray:
-        return total.counts >= least
-
-    def count(key: tuple, block: pa.Table, heard: pa.Table) -> pa.Table:
-        rows = unpack(block)
-        text, words, found = runs(rows, list(range(1, longest + 1)))
-        n, known = len(words.start), read_keys(heard, True).keys
-        size = words.end - words.start
-        inside = np.zeros(len(text.data) + 1, np.int8)
-        inside[words.start] += 1
-        np.subtract.at(inside, words.end, 1)
-        letters = text.data[np.cumsum(inside[:-1], dtype=np.int8) > 0]
-        offsets = np.r_[0, np.cumsum(size)]
-        written = pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
-        distinct = pa.concat_arrays([pa.array([""], pa.large_string()), written.dictionary])
-        number = np.r_[written.indices.to_numpy() + 1, np.zeros(longest, np.int64)].astype(np.int64)
-        columns, reaches = [], np.ones(n, bool)
-        for i, (start, keys) in enumerate(found):
-            frequent = np.zeros(n, bool)
-            frequent[start[within(keys, known)]] = True
-            reaches &= frequent
-            columns.append(np.where(reaches, number[i:n + i], 0))
-        language = rows.column("lang").combine_chunks().dictionary_encode()
-        spoken = language.indices.to_numpy()[words.row].astype(np.int64)
-        first, times = numbered([spoken, *columns])
-        return pa.table({
-            "lang": language.dictionary.take(pa.array(spoken[first])).cast(pa.string()),
-            **{name: distinct.take(pa.array(column[first])).cast(pa.string()) for name, column in zip(names, columns)},
-            "n": pa.array(times.astype(np.int64)),
-        })
-
-    longer = frequent = totals(packed, post_short, is_frequent, buckets, short=True)
-    for length in range(3, longest + 1):
-        longer = totals(packed, post_longer(length), is_frequent, buckets, short=True, answers=longer, answers_short=True)
-        frequent = frequent.unionByName(longer)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(batches):
+            parts = list(parts_of(rows, longest, buckets))
+            if parts:
+                yield pa.RecordBatch.from_pylist(parts, PARTS)
+
+    def add_up(key: tuple[pa.Scalar, ...], sent: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for batch in sent:
+            for parts in slices(batch, "numbers", TOGETHER_BYTES, batch.num_rows):
+                found = [merged([*found, *(read_part(part, longest) for part in parts.to_pylist())])]
+        words, columns, times = cut_rare(found[0], least)
+        words = pc.utf8_rtrim(words, chr(BREAK))
+        columns = [words.take(pa.array(column)).cast(pa.string()) for column in columns]
+        yield pa.RecordBatch.from_arrays([pa.repeat(key[0], len(times)), *columns, pa.array(times)], ["lang", *names, "n"])
+
     schema = ", ".join(["lang string", *(f"{name} string" for name in names), "n long"])
-    return packed.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(
-        lambda key, block, heard: count(key, block, heard), schema)
+    parts = docs.mapInArrow(send, "lang string, bucket int, windows int, size int, "
+                                  "words binary, numbers binary, times binary")
+    return parts.groupBy("lang", "bucket").applyInArrow(add_up, schema)
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:

@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm import collocations
-from cohortlens.llm.collocations import mine_phrases
+from cohortlens.llm.collocations import count_windows, merged, mine_phrases, parts_of, read_part, summed
 
 
 def lower(text):
@@ -54,6 +56,30 @@ def test_phrases_match_a_plain_count(spark, longest, monkeypatch):
     assert got == expected(rows, longest, 10, 40)
 
 
+def test_a_phrase_is_one_row_however_many_partitions_hold_it(spark):
+    rows = [("en", f"the old sea is wide, once{i} only{i}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(6)
+    found = [tuple(r)[1:] for r in count_windows(docs, 3, least=10).where("w2 != ''").collect()]
+    assert sorted(found) == [("is", "wide", "", 60), ("old", "sea", "is", 60), ("sea", "is", "wide", 60),
+                             ("the", "old", "sea", 60)]
+
+
+def test_parts_give_the_same_sums_in_one_step_or_several():
+    texts = [["a b c a b c", "É b c. a"], ["b c a", None, "c c c c"], ["a b c"]]
+    parts = [read_part(part, 3) for some in texts
+             for part in parts_of(pa.table({"lang": ["en"] * len(some), "text": some}), 3, 1)]
+    once, steps = merged(parts), merged([merged(parts[:2]), *parts[2:]])
+    assert once.words.equals(steps.words)
+    assert np.array_equal([*once.columns, once.times], [*steps.columns, steps.times])
+    assert once.times.sum() == 20
+
+
+def test_rows_of_numbers_too_large_for_one_code_are_summed():
+    large = np.array([1 << 40, 5, 1 << 40, 5])
+    columns, times = summed([large, large, large], np.array([1, 2, 3, 4]))
+    assert [c.tolist() for c in columns] == [[5, 1 << 40]] * 3 and times.tolist() == [6, 4]
+
+
 def test_products_may_pass_64_bits(spark):
     rows = [("en", "a b", 2, 3 * 10**10), ("en", "a", 1, 4 * 10**10), ("en", "b", 1, 5 * 10**12)]
     counts = spark.createDataFrame(rows, "lang string, phrase string, words int, f long")
